@@ -73,11 +73,18 @@ def reject_reason(date: Column, amounts) -> Column:
             .when(any_negative, "negative_amount"))
 
 
+def keep_raw(rows: DataFrame, columns) -> DataFrame:
+    """Copy text columns to ``raw_<name>`` so a quarantine shows what was submitted."""
+    return rows.withColumns({f"raw_{c}": F.col(c) for c in columns if c in rows.columns})
+
+
 def validate_expenses(rows: DataFrame) -> DataFrame:
     """Parse and check text expense submissions; adds ``reject_reason``.
 
-    All-zero rows, back-dated rows and repeats are accepted like any other row.
+    All-zero rows, back-dated rows and repeats are accepted like any other row. The
+    submitted text of the date and amounts is kept in ``raw_*`` columns.
     """
+    rows = keep_raw(rows, ("expense_date", *CATEGORIES))
     parsed = conform_categories(parse_dates(typed_ids(rows)))
     if "description" in parsed.columns:
         parsed = parsed.withColumn("description", clean_description(F.col("description")))
@@ -103,6 +110,7 @@ def validate_daily_budgets(rows: DataFrame) -> DataFrame:
 
     A submission whose form is neither daily nor weekly is rejected as ``unknown_form``.
     """
+    rows = keep_raw(rows, ("entry_date", "budget_amount"))
     parsed = parse_dates(typed_ids(_budget_form(rows, DAILY_FORM)), "entry_date", "budget_date")
     parsed = parsed.withColumn("budget_amount", LF.parse_amount(F.col("budget_amount")))
     reason = F.when(F.col("form") != DAILY_FORM, "unknown_form").otherwise(
@@ -112,6 +120,7 @@ def validate_daily_budgets(rows: DataFrame) -> DataFrame:
 
 def validate_weekly_budgets(rows: DataFrame) -> DataFrame:
     """Weekly-plan submissions with ``week_start`` (any weekday), amounts and reason."""
+    rows = keep_raw(rows, ("entry_date", *WEEKLY_AMOUNTS))
     parsed = parse_dates(typed_ids(_budget_form(rows, WEEKLY_FORM)), "entry_date", "week_start")
     parsed = parsed.withColumns({c: LF.parse_amount(F.col(c)) for c in WEEKLY_AMOUNTS})
     reason = reject_reason(F.col("week_start"), [F.col(c) for c in WEEKLY_AMOUNTS])
