@@ -17,10 +17,12 @@ def parse_iso_date(c: Column) -> Column:
     """A real calendar date written ``yyyy-MM-dd`` after trimming, else null.
 
     Other layouts (``01/05/2024``, ``2024-5-1``, a time part) and impossible days
-    (``2024-02-30``) give null rather than an error or a guess.
+    (``2024-02-30``, or year 0000, which the calendar does not have) give null rather
+    than an error or a guess.
     """
     text = strip_space(c)
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    valid = text.rlike(ISO_DATE_TEXT) & ~text.startswith("0000")
+    return F.when(valid, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def weekday(c: Column) -> Column:

@@ -9,7 +9,7 @@ WITH t AS (
     FROM expense_submissions),
 p AS (
     SELECT submission_id, account_id, entry_id, expense_date AS date_text,
-           CASE WHEN regexp_matches(d_txt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(d_txt, '%Y-%m-%d') AS DATE) END AS expense_date,
+           CASE WHEN regexp_matches(d_txt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND NOT starts_with(d_txt, '0000') THEN CAST(try_strptime(d_txt, '%Y-%m-%d') AS DATE) END AS expense_date,
            CASE WHEN transport IS NULL OR t_txt = '' THEN 0 WHEN regexp_matches(t_txt, '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(round(CAST(t_txt AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END AS transport,
            CASE WHEN food IS NULL OR f_txt = '' THEN 0 WHEN regexp_matches(f_txt, '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(round(CAST(f_txt AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END AS food,
            CASE WHEN data IS NULL OR a_txt = '' THEN 0 WHEN regexp_matches(a_txt, '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(round(CAST(a_txt AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END AS data,
