@@ -3,6 +3,10 @@
 Flags use the unrounded z against ``sensitivity / 5``; severity uses the z rounded to
 two decimals, so a z of 3.004 is Medium. Days filled with 0 can be anomalies with no
 entries behind them.
+
+The series carries each date's entry count and category sums, so the details, entry
+counts and top categories of a flagged date need no second pass over the ledger; only
+the entries and descriptions behind a date go back to the rows.
 """
 
 from __future__ import annotations
@@ -11,46 +15,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import functions as LF
-from ledgerlens.config import CATEGORIES
+from ledgerlens.config import CATEGORIES, DEFAULT_SENSITIVITY
 from ledgerlens.operators.prepare import with_row_total
-from ledgerlens.operators.settings import with_settings
-from ledgerlens.operators.timeseries import daily_rollup, fill_daily_gaps
-
+from ledgerlens.operators.timeseries import daily_rollup, fill_gaps
 
-def daily_zscores(df: DataFrame, keys=("account_id",)) -> DataFrame:
-    """z of each date's total within the account's gap-filled series.
 
-    ``sd`` is the sample deviation of the series, or 1 when it is 0 or undefined.
-    """
-    return zscores_from_daily(daily_rollup(df, keys), keys)
+def daily_series(daily: DataFrame, keys=("account_id",)) -> DataFrame:
+    """A daily rollup gap-filled from first to last observed date, zeros on empty dates."""
+    cols = [c for c in ("total", *CATEGORIES) if c in daily.columns]
+    counts = [c for c in ("entries",) if c in daily.columns]
+    return fill_gaps(daily.select(*keys, "expense_date", *cols, *counts), "expense_date", 1, keys,
+                     values=cols, counts=counts)
 
 
-def zscores_from_daily(daily: DataFrame, keys=("account_id",)) -> DataFrame:
-    """``daily_zscores`` from a daily rollup (or any per-date ``total``)."""
-    series = fill_daily_gaps(daily.select(*keys, "expense_date", "total"), keys)
+def with_zscores(series: DataFrame, keys=("account_id",)) -> DataFrame:
+    """Add ``mean``, ``sd`` (1 when 0 or undefined) and ``z`` over each account's series."""
     w = Window.partitionBy(*keys)
-    stats = series.select(*keys, "expense_date", "total",
-                          F.count(F.lit(1)).over(w).alias("_n"),
-                          F.sum("total").over(w).alias("_s"),
-                          F.sum(F.col("total") * F.col("total")).over(w).alias("_ss"))
+    stats = series.withColumns({"_n": F.count(F.lit(1)).over(w), "_s": F.sum("total").over(w),
+                                "_ss": F.sum(F.col("total") * F.col("total")).over(w)})
     n, s = F.col("_n"), F.col("_s")
     raw_sd = LF.sample_sd(n, s, F.col("_ss"))
-    sd = F.when(raw_sd > 0, raw_sd).otherwise(F.lit(1.0))
-    return (stats.withColumn("sd", sd)
-            .select(*keys, "expense_date", "total", (LF.to_double(s) / n).alias("mean"), "sd",
-                    LF.zscore(F.col("total"), n, s, F.col("sd")).alias("z")))
+    return (stats.withColumns({"mean": LF.to_double(s) / n, "sd": F.when(raw_sd > 0, raw_sd).otherwise(F.lit(1.0))})
+            .withColumn("z", LF.zscore(F.col("total"), n, s, F.col("sd")))
+            .drop("_n", "_s", "_ss"))
+
+
+def zscores_from_daily(daily: DataFrame, keys=("account_id",)) -> DataFrame:
+    """``daily_zscores`` from a daily rollup (or any per-date ``total``)."""
+    return with_zscores(daily_series(daily, keys), keys)
+
+
+def daily_zscores(df: DataFrame, keys=("account_id",)) -> DataFrame:
+    """z of each date's total within the account's gap-filled series."""
+    z = zscores_from_daily(daily_rollup(df, keys), keys)
+    return z.select(*keys, "expense_date", "total", "mean", "sd", "z")
+
+
+def with_flags(z: DataFrame, settings: DataFrame | None = None, sensitivity=None,
+               keys=("account_id",)) -> DataFrame:
+    """Add ``threshold = sensitivity / 5`` and ``is_anomaly = |z| > threshold``.
+
+    A fixed ``sensitivity`` applies to every account; otherwise the account's settings
+    row is used (5 without one).
+    """
+    if sensitivity is not None or settings is None:
+        value = DEFAULT_SENSITIVITY if sensitivity is None else int(sensitivity)
+        flagged = z.withColumn("threshold", F.lit(value / 5.0))
+    else:
+        s = settings.select(*keys, F.col("sensitivity").alias("_sens"))
+        flagged = (z.join(s, list(keys), "left")
+                   .withColumn("threshold", F.coalesce("_sens", F.lit(DEFAULT_SENSITIVITY)) / 5.0)
+                   .drop("_sens"))
+    return flagged.withColumn("is_anomaly", F.abs(F.col("z")) > F.col("threshold"))
 
 
 def flag_anomalies(df: DataFrame, settings: DataFrame | None = None, sensitivity=None,
                    keys=("account_id",)) -> DataFrame:
-    """Mark dates whose absolute z exceeds the account's ``sensitivity / 5``."""
-    z = daily_zscores(df, keys)
-    per_account = z.select(*keys).distinct()
-    thresholds = with_settings(per_account, settings, keys, sensitivity=sensitivity)
-    thresholds = thresholds.select(*keys, (F.col("sensitivity") / 5.0).alias("threshold"))
-    return (z.join(thresholds, list(keys))
-            .select(*keys, "expense_date", "total", "z", "threshold",
-                    (F.abs(F.col("z")) > F.col("threshold")).alias("is_anomaly")))
+    """Every series date with its z, threshold and flag, plus the date's entries and sums."""
+    return with_flags(zscores_from_daily(daily_rollup(df, keys), keys), settings, sensitivity, keys)
 
 
 def anomalous_days(flags: DataFrame) -> DataFrame:
@@ -64,40 +86,41 @@ def anomaly_details(anomalies: DataFrame, keys=("account_id",)) -> DataFrame:
                 .when(F.abs(F.col("z_rounded")) > 2, "Medium").otherwise("Low"))
     rank_w = Window.partitionBy(*keys).orderBy(F.abs(F.col("z_rounded")).desc(), "expense_date")
     return (anomalies.withColumn("z_rounded", zr)
-            .select(*keys, "expense_date", "total", "z_rounded", severity.alias("severity"),
-                    F.row_number().over(rank_w).alias("rank")))
-
-
-def _flagged_keys(anomalies: DataFrame, keys) -> DataFrame:
-    return anomalies.select(*keys, "expense_date")
+            .withColumns({"severity": severity, "rank": F.row_number().over(rank_w)}))
 
 
 def anomaly_entries(df: DataFrame, anomalies: DataFrame, keys=("account_id",)) -> DataFrame:
     """The range rows of each anomalous date, with their own and the date's total.
 
-    The anomalous dates are at most one row per account and day and carry the day's
-    total; adaptive execution broadcasts them when they are small and splits skewed
-    join partitions otherwise.
+    The anomalous dates are at most one row per account and day; adaptive execution
+    broadcasts them when they are small and splits skewed join partitions otherwise.
     """
     days = anomalies.select(*keys, "expense_date", F.col("total").alias("day_total"))
     return with_row_total(df).join(days, [*keys, "expense_date"], "inner")
 
 
-def anomaly_top_categories(df: DataFrame, anomalies: DataFrame, k: int = 2,
-                           keys=("account_id",)) -> DataFrame:
-    """The two largest category sums of each anomalous date with rows, and a label."""
-    daily = daily_rollup(df, keys).join(_flagged_keys(anomalies, keys), [*keys, "expense_date"], "left_semi")
-    # Order by amount descending, then by category position ascending.
+def with_top_categories(anomalies: DataFrame) -> DataFrame:
+    """Add the two largest category sums of each date and their label.
+
+    Ties go to the earlier of transport, food, data, other; a 0 can be second.
+    """
     cells = F.array(*[F.struct(F.col(c).alias("amount"), F.lit(-i).alias("neg_pos"),
                                F.lit(c).alias("category")) for i, c in enumerate(CATEGORIES)])
     top = F.sort_array(cells, asc=False)
     first, second = top.getItem(0), top.getItem(1)
     label = F.concat(first["category"], F.lit(": ₵"), first["amount"].cast("string"), F.lit(", "),
                      second["category"], F.lit(": ₵"), second["amount"].cast("string"))
-    return daily.select(*keys, "expense_date",
-                        first["category"].alias("first_category"), first["amount"].alias("first_amount"),
-                        second["category"].alias("second_category"), second["amount"].alias("second_amount"),
-                        label.alias("label"))
+    return anomalies.withColumns({
+        "first_category": first["category"], "first_amount": first["amount"],
+        "second_category": second["category"], "second_amount": second["amount"],
+        "label": F.when(F.col("entries") > 0, label)})
+
+
+def anomaly_top_categories(anomalies: DataFrame, keys=("account_id",)) -> DataFrame:
+    """The two largest category sums of each anomalous date with rows, and a label."""
+    return (with_top_categories(anomalies.filter(F.col("entries") > 0))
+            .select(*keys, "expense_date", "first_category", "first_amount", "second_category",
+                    "second_amount", "label"))
 
 
 def anomaly_descriptions(df: DataFrame, anomalies: DataFrame, k: int = 3,
@@ -105,10 +128,11 @@ def anomaly_descriptions(df: DataFrame, anomalies: DataFrame, k: int = 3,
     """The first ``k`` distinct non-null descriptions of each anomalous date, in saving order.
 
     Descriptions compare exactly (case, spaces and Unicode form matter). Each distinct
-    text is placed by the smallest entry id carrying it.
+    text is placed by the smallest entry id carrying it; the per-date limit runs before
+    the shuffle, so a busy date never gathers more than ``k`` texts per partition.
     """
     rows = (df.filter(F.col("description").isNotNull())
-            .join(_flagged_keys(anomalies, keys), [*keys, "expense_date"], "left_semi"))
+            .join(anomalies.select(*keys, "expense_date"), [*keys, "expense_date"], "left_semi"))
     firsts = rows.groupBy(*keys, "expense_date", "description").agg(F.min("entry_id").alias("_first"))
     w = Window.partitionBy(*keys, "expense_date").orderBy("_first", "description")
     kept = firsts.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k)
@@ -119,15 +143,9 @@ def anomaly_descriptions(df: DataFrame, anomalies: DataFrame, k: int = 3,
 
 def anomaly_report(df: DataFrame, anomalies: DataFrame, keys=("account_id",)) -> DataFrame:
     """Each anomalous date with severity, rank, entry count, top categories and descriptions."""
-    details = anomaly_details(anomalies, keys)
-    counts = (daily_rollup(df, keys).select(*keys, "expense_date", "entries")
-              .join(_flagged_keys(anomalies, keys), [*keys, "expense_date"], "left_semi"))
-    tops = anomaly_top_categories(df, anomalies, keys=keys).select(
-        *keys, "expense_date", F.col("label").alias("top_categories"))
+    details = with_top_categories(anomaly_details(anomalies, keys))
     descs = anomaly_descriptions(df, anomalies, keys=keys)
-    on = [*keys, "expense_date"]
-    out = details.join(counts, on, "left").join(tops, on, "left").join(descs, on, "left")
-    return out.select(*keys, "expense_date", "total", "z_rounded", "severity", "rank",
-                      F.coalesce("entries", F.lit(0).cast("bigint")).alias("entries"),
-                      "top_categories",
+    out = details.join(descs, [*keys, "expense_date"], "left")
+    return out.select(*keys, "expense_date", "total", "z_rounded", "severity", "rank", "entries",
+                      F.col("label").alias("top_categories"),
                       F.coalesce("descriptions", F.array().cast("array<string>")).alias("descriptions"))

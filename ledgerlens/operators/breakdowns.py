@@ -8,28 +8,26 @@ from pyspark.sql import functions as F
 
 from ledgerlens import functions as LF
 from ledgerlens.config import CATEGORIES
-from ledgerlens.operators.timeseries import daily_rollup, unpivot_categories
-from ledgerlens.schema import MONEY
+from ledgerlens.operators.timeseries import daily_rollup, rollup, unpivot_categories
 
 
 
+def weekday_name(day_of_week):
+    """Full English name of a weekday number (Monday 0)."""
+    # 2024-01-01 is a Monday: adding the weekday number gives a date with that name.
+    return LF.day_name(F.date_add(F.lit("2024-01-01").cast("date"), day_of_week))
+
+
 def weekday_profile(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """Per account and observed weekday: entries, total and mean over rows, Monday first."""
-    daily = daily_rollup(df, keys)
-    return (daily.withColumn("day_of_week", LF.weekday(F.col("expense_date")))
-            .groupBy(*keys, "day_of_week")
-            .agg(F.first(LF.day_name(F.col("expense_date"))).alias("day_name"),
-                 F.sum("entries").alias("entries"),
-                 LF.money(F.sum("total")).alias("total"))
-            .withColumn("mean", LF.to_double(F.col("total")) / F.col("entries"))
-            .select(*keys, "day_of_week", "day_name", "entries", "total", "mean"))
+    days = rollup(df, [("day_of_week", LF.weekday(F.col("expense_date")))], keys)
+    return days.select(*keys, "day_of_week", weekday_name(F.col("day_of_week")).alias("day_name"), "entries",
+                       "total", (LF.to_double(F.col("total")) / F.col("entries")).alias("mean"))
 
 
 def category_sums(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """One wide row per account: each category's sum and the total."""
-    daily = daily_rollup(df, keys)
-    return daily.groupBy(*keys).agg(*[LF.money(F.sum(c)).alias(c) for c in CATEGORIES],
-                                    LF.money(F.sum("total")).alias("total"))
+    return rollup(df, (), keys).select(*keys, *CATEGORIES, "total")
 
 
 def category_totals(df: DataFrame, keys=("account_id",)) -> DataFrame:
@@ -77,12 +75,25 @@ def daily_spend_histogram(df: DataFrame, bins: int = 20, keys=("account_id",)) -
                           LF.to_double(stop).alias("bin_end"), "days")
 
 
-def _heatmap_cells(df: DataFrame, keys) -> DataFrame:
-    daily = daily_rollup(df, keys)
-    return (daily.withColumns({"day_of_week": LF.weekday(F.col("expense_date")),
-                               "week_number": LF.iso_week(F.col("expense_date"))})
-            .groupBy(*keys, "day_of_week", "week_number")
-            .agg(LF.money(F.sum("total")).alias("cell")))
+def _heatmap_accounts(df: DataFrame, keys) -> DataFrame:
+    """One row per account: observed weeks, observed weekdays and a cell map.
+
+    Cells are keyed ``day_of_week * 100 + week_number``; there are at most 7 x 53 of
+    them per account however many rows it has, so the per-account lists are bounded.
+    """
+    cells = rollup(df, [("day_of_week", LF.weekday(F.col("expense_date"))),
+                        ("week_number", LF.iso_week(F.col("expense_date")))], keys)
+    return (cells.groupBy(*keys)
+            .agg(F.array_sort(F.collect_list("week_number")).alias("_weeks"),
+                 F.collect_set("day_of_week").alias("_days"),
+                 F.map_from_entries(F.collect_list(F.struct(F.col("day_of_week") * 100 + F.col("week_number"),
+                                                            F.col("total")))).alias("_cells")))
+
+
+def _cell(day: F.Column, week: F.Column) -> F.Column:
+    """Cell total: 0 when empty on an observed weekday, null for a weekday never used."""
+    value = F.coalesce(F.element_at(F.col("_cells"), day * 100 + week), LF.zero())
+    return F.when(F.array_contains(F.col("_days"), day), value)
 
 
 def calendar_heatmap(df: DataFrame, keys=("account_id",)) -> DataFrame:
@@ -91,25 +102,19 @@ def calendar_heatmap(df: DataFrame, keys=("account_id",)) -> DataFrame:
     Every weekday 0 to 6 appears for each observed week. Empty cells of an observed
     weekday are 0; every cell of a weekday the account never used is null.
     """
-    cells = _heatmap_cells(df, keys)
-    weeks = cells.select(*keys, "week_number").distinct()
-    days = cells.select(*keys, "day_of_week").distinct().withColumn("_seen", F.lit(True))
-    grid = weeks.select(*keys, "week_number", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_of_week"))
-    joined = (grid.join(cells, [*keys, "day_of_week", "week_number"], "left")
-              .join(days, [*keys, "day_of_week"], "left"))
-    total = F.when(F.col("_seen"), F.coalesce(F.col("cell"), LF.zero()))
-    # 2024-01-01 is a Monday: its offsets give the weekday names.
-    name = LF.day_name(F.date_add(F.lit("2024-01-01").cast("date"), F.col("day_of_week")))
-    return joined.select(*keys, F.col("day_of_week").cast("int").alias("day_of_week"),
-                         name.alias("day_name"), F.col("week_number").cast("int").alias("week_number"),
-                         LF.money(total).alias("total"))
+    accounts = _heatmap_accounts(df, keys)
+    grid = (accounts.withColumn("week_number", F.explode(F.array_distinct("_weeks")))
+            .withColumn("day_of_week", F.explode(F.sequence(F.lit(0), F.lit(6)))))
+    return grid.select(*keys, F.col("day_of_week").cast("int").alias("day_of_week"),
+                       weekday_name(F.col("day_of_week")).alias("day_name"),
+                       F.col("week_number").cast("int").alias("week_number"),
+                       LF.money(_cell(F.col("day_of_week"), F.col("week_number"))).alias("total"))
 
 
 def calendar_heatmap_wide(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """The heatmap as seven weekday rows with one column per ISO week, ``week_01`` to ``week_53``."""
-    long = calendar_heatmap(df, keys)
-    weeks = list(range(1, 54))
-    wide = (long.groupBy(*keys, "day_of_week", "day_name")
-            .pivot("week_number", weeks).agg(F.sum("total")))
-    return wide.select(*keys, "day_of_week", "day_name",
-                       *[LF.money(F.col(str(w))).alias(f"week_{w:02d}") for w in weeks])
+    rows = _heatmap_accounts(df, keys).withColumn("day_of_week", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    day = F.col("day_of_week")
+    weeks = [F.when(F.array_contains(F.col("_weeks"), w), LF.money(_cell(day, F.lit(w)))).alias(f"week_{w:02d}")
+             for w in range(1, 54)]
+    return rows.select(*keys, day.cast("int").alias("day_of_week"), weekday_name(day).alias("day_name"), *weeks)

@@ -13,6 +13,7 @@ from ledgerlens import functions as LF
 from ledgerlens.config import CATEGORIES, as_date
 from ledgerlens.operators.breakdowns import category_sums, weekday_profile
 from ledgerlens.operators.metrics import account_figures, with_burn_rate
+from ledgerlens.operators.prepare import with_row_total
 from ledgerlens.operators.settings import with_settings
 from ledgerlens.operators.timeseries import daily_rollup, week_over_week
 
@@ -93,9 +94,9 @@ def weekend_ratio(df: DataFrame, keys=("account_id",)) -> DataFrame:
 
     Without weekday rows the divisor is 1; weekday rows that sum to 0 give a ratio of 0.
     """
-    daily = daily_rollup(df, keys)
+    rows = with_row_total(df)
     weekend = LF.weekday(F.col("expense_date")) >= 5
-    sums = daily.groupBy(*keys).agg(
+    sums = rows.groupBy(*keys).agg(
         LF.money(F.coalesce(F.sum(F.when(weekend, F.col("total"))), F.lit(0))).alias("weekend_spend"),
         LF.money(F.sum(F.when(~weekend, F.col("total")))).alias("weekday_spend"))
     we, wd = LF.to_double(F.col("weekend_spend")), LF.to_double(F.col("weekday_spend"))

@@ -19,15 +19,30 @@ from ledgerlens.schema import MONEY
 
 
 
-def daily_rollup(df: DataFrame, keys=("account_id",), categories=CATEGORIES) -> DataFrame:
-    """Per account and date: ``entries``, ``total``, ``total_sq`` and category sums."""
+def rollup(df: DataFrame, by=(), keys=("account_id",), categories=CATEGORIES) -> DataFrame:
+    """Per key and ``by`` columns: ``entries``, ``total``, ``total_sq`` and category sums.
+
+    ``by`` may name columns of ``df`` or give ``(name, Column)`` pairs computed per row.
+    """
     if "total" not in df.columns:
         df = with_row_total(df, categories)
+    names = []
+    for item in by:
+        if isinstance(item, tuple):
+            df = df.withColumn(item[0], item[1])
+            names.append(item[0])
+        else:
+            names.append(item)
     aggs = [F.count(F.lit(1)).alias("entries"),
             LF.money(F.sum("total")).alias("total"),
             F.sum(F.col("total") * F.col("total")).alias("total_sq")]
     aggs += [LF.money(F.sum(F.coalesce(F.col(c), LF.zero()))).alias(c) for c in categories]
-    return df.groupBy(*keys, "expense_date").agg(*aggs)
+    return df.groupBy(*keys, *names).agg(*aggs)
+
+
+def daily_rollup(df: DataFrame, keys=("account_id",), categories=CATEGORIES) -> DataFrame:
+    """Per account and date: ``entries``, ``total``, ``total_sq`` and category sums."""
+    return rollup(df, ["expense_date"], keys, categories)
 
 
 def daily_totals(df: DataFrame, keys=("account_id",)) -> DataFrame:
@@ -40,20 +55,36 @@ def daily_category_totals(df: DataFrame, keys=("account_id",)) -> DataFrame:
     return daily_rollup(df, keys).select(*keys, "expense_date", *CATEGORIES, "total")
 
 
+def fill_gaps(series: DataFrame, date_col: str, step_days: int, keys=("account_id",),
+              values=("total",), counts=()) -> DataFrame:
+    """Insert the missing dates between each account's observed dates, with zeros.
+
+    Each observed row is expanded to itself plus the empty dates up to the next observed
+    one (found with ``lead``), so the series is filled in one window pass over the
+    account's rows: no calendar table, no join, and the input is read once. Other
+    columns are null on filled rows; ``observed`` tells the two apart.
+    """
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    with_next = series.withColumn("_next", F.lead(date_col).over(w))
+    upto = F.coalesce(F.date_sub(F.col("_next"), step_days), F.col(date_col))
+    steps = F.sequence(F.col(date_col), upto, F.expr(f"interval {step_days} days"))
+    exploded = with_next.withColumn("_d", F.explode(steps)).drop("_next")
+    observed = F.col("_d") == F.col(date_col)
+    cols = {c: F.when(observed, F.col(c)) for c in series.columns if c not in (*keys, date_col)}
+    cols.update({c: F.when(observed, F.col(c)).otherwise(LF.zero()) for c in values})
+    cols.update({c: F.when(observed, F.col(c)).otherwise(F.lit(0).cast("bigint")) for c in counts})
+    cols["observed"] = observed
+    return (exploded.withColumns(cols).drop(date_col).withColumnRenamed("_d", date_col)
+            .select(*keys, date_col, *[c for c in series.columns if c not in (*keys, date_col)], "observed"))
+
+
 def fill_daily_gaps(daily: DataFrame, keys=("account_id",)) -> DataFrame:
     """Every date from an account's first to last observed date, 0 on empty dates.
 
     The calendar spans observed dates, not the requested bounds, so cut the ledger to
     a range first: a mistyped year would otherwise stretch it over centuries.
     """
-    bounds = daily.groupBy(*keys).agg(F.min("expense_date").alias("_lo"),
-                                      F.max("expense_date").alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("expense_date"))
-    observed = daily.select(*keys, "expense_date", "total", F.lit(True).alias("observed"))
-    return (grid.join(observed, [*keys, "expense_date"], "left")
-            .select(*keys, "expense_date",
-                    F.coalesce("total", LF.zero()).alias("total"),
-                    F.coalesce("observed", F.lit(False)).alias("observed")))
+    return fill_gaps(daily.select(*keys, "expense_date", "total"), "expense_date", 1, keys)
 
 
 def _by_date(keys):
@@ -87,23 +118,12 @@ def daily_timeline(df: DataFrame, keys=("account_id",)) -> DataFrame:
 
 
 def _weekly_rollup(df: DataFrame, keys) -> DataFrame:
-    daily = daily_rollup(df, keys)
-    return (daily.withColumn("week_end", LF.week_end(F.col("expense_date")))
-            .groupBy(*keys, "week_end")
-            .agg(LF.money(F.sum("total")).alias("total"),
-                 F.sum("entries").alias("entries"),
-                 *[LF.money(F.sum(c)).alias(c) for c in CATEGORIES]))
+    return rollup(df, [("week_end", LF.week_end(F.col("expense_date")))], keys)
 
 
 def _fill_weeks(weekly: DataFrame, keys, value_cols, count_cols=()) -> DataFrame:
-    bounds = weekly.groupBy(*keys).agg(F.min("week_end").alias("_lo"),
-                                       F.max("week_end").alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("interval 7 days")))
-                         .alias("week_end"))
-    filled = grid.join(weekly, [*keys, "week_end"], "left")
-    return filled.select(*keys, "week_end",
-                         *[F.coalesce(c, LF.zero()).alias(c) for c in value_cols],
-                         *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in count_cols])
+    filled = fill_gaps(weekly, "week_end", 7, keys, values=value_cols, counts=count_cols)
+    return filled.select(*keys, "week_end", *value_cols, *count_cols)
 
 
 def weekly_totals(df: DataFrame, keys=("account_id",)) -> DataFrame:
@@ -152,7 +172,5 @@ def week_over_week(df: DataFrame, keys=("account_id",)) -> DataFrame:
 
 def monthly_totals(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """Spend and entries per account and calendar month with rows."""
-    daily = daily_rollup(df, keys)
-    return (daily.withColumn("month_start", LF.month_start(F.col("expense_date")))
-            .groupBy(*keys, "month_start")
-            .agg(LF.money(F.sum("total")).alias("total"), F.sum("entries").alias("entries")))
+    monthly = rollup(df, [("month_start", LF.month_start(F.col("expense_date")))], keys)
+    return monthly.select(*keys, "month_start", "total", "entries")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.config import DEFAULT_END, DEFAULT_START
 from ledgerlens.operators import anomalies as AN
 from ledgerlens.schema import LEDGER_COLUMNS
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_ledger, read_settings
 
 S, E = DEFAULT_START, DEFAULT_END
@@ -23,11 +24,13 @@ def daily_zscores(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
 
 
 def flag_anomalies(spark: SparkSession, root: str, start=S, end=E, sensitivity=None) -> DataFrame:
-    return _flags(spark, root, start, end, sensitivity)[2]
+    flags = _flags(spark, root, start, end, sensitivity)[2]
+    return flags.select("account_id", "expense_date", "total", "z", "threshold", "is_anomaly")
 
 
 def anomaly_details(spark: SparkSession, root: str, start=S, end=E, sensitivity=None) -> DataFrame:
-    return AN.anomaly_details(_flags(spark, root, start, end, sensitivity)[1])
+    details = AN.anomaly_details(_flags(spark, root, start, end, sensitivity)[1])
+    return details.select("account_id", "expense_date", "total", "z_rounded", "severity", "rank")
 
 
 def anomaly_entries(spark: SparkSession, root: str, start=S, end=E, sensitivity=None) -> DataFrame:
@@ -36,8 +39,7 @@ def anomaly_entries(spark: SparkSession, root: str, start=S, end=E, sensitivity=
 
 
 def anomaly_top_categories(spark: SparkSession, root: str, start=S, end=E, sensitivity=None) -> DataFrame:
-    df, anomalies, _ = _flags(spark, root, start, end, sensitivity)
-    return AN.anomaly_top_categories(df, anomalies)
+    return AN.anomaly_top_categories(_flags(spark, root, start, end, sensitivity)[1])
 
 
 def anomaly_descriptions(spark: SparkSession, root: str, start=S, end=E, sensitivity=None) -> DataFrame:
@@ -46,5 +48,7 @@ def anomaly_descriptions(spark: SparkSession, root: str, start=S, end=E, sensiti
 
 
 def anomaly_report(spark: SparkSession, root: str, start=S, end=E, sensitivity=None) -> DataFrame:
+    """The anomalies view. The flagged dates (a small set) are checkpointed once, so the
+    series is computed a single time although the report reads the dates twice."""
     df, anomalies, _ = _flags(spark, root, start, end, sensitivity)
-    return AN.anomaly_report(df, anomalies)
+    return AN.anomaly_report(df, materialize(anomalies))

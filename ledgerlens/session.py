@@ -57,3 +57,18 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/ledgerlens/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a small intermediate is read by several branches of one plan: it is
+    computed once, and the written copy survives the loss of the executors that made it.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    written = df.checkpoint(eager=True)
+    # Fresh column ids, so the copy can be joined back to the frames it came from.
+    return written.select(*[written[c].alias(c) for c in written.columns])

@@ -160,7 +160,7 @@ def test_anomaly_drilldowns(df):
         (D(2024, 1, 6), 4.99, "High", 1), (D(2024, 1, 31), 1.27, "Low", 2)]
     entries = sorted(r["entry_id"] for r in one(AN.anomaly_entries(df, anomalies)))
     assert entries == [7, 8, 9, 10, 11, 16]
-    tops = {r["expense_date"]: r["label"] for r in one(AN.anomaly_top_categories(df, anomalies))}
+    tops = {r["expense_date"]: r["label"] for r in one(AN.anomaly_top_categories(anomalies))}
     assert tops == {D(2024, 1, 6): "food: ₵170.00, transport: ₵60.00",
                     D(2024, 1, 31): "food: ₵45.00, other: ₵30.00"}
     descs = {r["expense_date"]: r["descriptions"] for r in one(AN.anomaly_descriptions(df, anomalies))}
