@@ -66,10 +66,7 @@ def latest_entries(rows: DataFrame, n: int, columns, keys=("account_id",)) -> Da
 def weekly_burn_history(df: DataFrame, settings: DataFrame | None = None, weekly_budget=None,
                         keys=("account_id",)) -> DataFrame:
     """Each week's spend as a percentage of the account's weekly budget setting."""
-    weeks = weekly_totals(df, keys)
-    per_account = weeks.select(*keys).distinct()
-    budgets = with_settings(per_account, settings, keys, weekly_budget=weekly_budget)
-    joined = weeks.join(budgets, list(keys))
+    joined = with_settings(weekly_totals(df, keys), settings, keys, weekly_budget=weekly_budget)
     burn = LF.guarded_ratio(F.col("total"), F.col("weekly_budget")) * 100
     return joined.select(*keys, "week_end", "total", "weekly_budget", burn.alias("burn_rate"),
                          (burn > 100).alias("over_budget"))

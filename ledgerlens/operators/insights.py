@@ -13,13 +13,10 @@ from ledgerlens import functions as LF
 from ledgerlens.config import CATEGORIES, as_date
 from ledgerlens.operators.breakdowns import category_sums, weekday_profile
 from ledgerlens.operators.metrics import account_figures, with_burn_rate
-from ledgerlens.operators.prepare import with_row_total
+from ledgerlens.operators.prepare import current_week_bounds, in_range, with_row_total
 from ledgerlens.operators.settings import with_settings
 from ledgerlens.operators.timeseries import daily_rollup, week_over_week
 
-FINDING_COLUMNS = ["message", "suggestion"]
-
-
 def dominant_category(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """The top category when it holds strictly more than 40% of a positive spend."""
     wide = category_sums(df, keys).filter(F.col("total") > 0)
@@ -31,8 +28,7 @@ def dominant_category(df: DataFrame, keys=("account_id",)) -> DataFrame:
                         share.alias("share")).filter(F.col("share") > 40)
     return found.select(
         *keys, "category", "amount", "share",
-        F.concat(LF.initial_cap(F.col("category")), F.lit(" is "), LF.format_fixed(F.col("share"), 0),
-                 F.lit("% of spending")).alias("message"),
+        _category_message(F.col("category"), F.col("share")).alias("message"),
         F.concat(F.lit("Set a budget for "), F.col("category")).alias("suggestion"))
 
 
@@ -53,18 +49,16 @@ def budget_alert(df: DataFrame, start, end, as_of, settings: DataFrame | None =
         *keys, "burn_rate", F.lit(days_left).alias("days_left"),
         (LF.to_double(budget - F.col("total_spend")) / days_left).alias("daily_limit"),
         overspend.alias("overspend"),
-        F.concat(LF.format_fixed(F.col("burn_rate"), 0), F.lit("% of the weekly budget is spent")).alias("message"),
-        F.concat(F.lit("Over by ₵"), overspend.cast("string"), F.lit(f" with {days_left} days left")).alias("suggestion"))
+        _budget_message(F.col("burn_rate")).alias("message"),
+        _budget_suggestion(overspend, days_left).alias("suggestion"))
 
 
 def trend_insight(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """A week-over-week change larger than 10% in either direction."""
     wow = week_over_week(df, keys).filter(F.abs(F.col("change_pct")) > 10)
-    direction = F.when(F.col("change_pct") > 0, "increased").otherwise("decreased")
     return wow.select(
-        *keys, "change_pct", direction.alias("direction"),
-        F.concat(F.lit("Spending "), direction, F.lit(" "), LF.format_fixed(F.abs(F.col("change_pct")), 0),
-                 F.lit("% week over week")).alias("message"),
+        *keys, "change_pct", _direction(F.col("change_pct")).alias("direction"),
+        _trend_message(F.col("change_pct")).alias("message"),
         F.lit("Check what changed").alias("suggestion"))
 
 
@@ -109,18 +103,77 @@ def weekend_ratio(df: DataFrame, keys=("account_id",)) -> DataFrame:
 
 def insights(df: DataFrame, start, end, as_of, settings: DataFrame | None = None,
              weekly_budget=None, keys=("account_id",)) -> DataFrame:
-    """Up to three findings per account, numbered in the order category, budget, trend."""
-    parts = [
-        dominant_category(df, keys).select(*keys, F.lit(1).alias("_order"), F.lit("category").alias("type"),
-                                           *FINDING_COLUMNS),
-        budget_alert(df, start, end, as_of, settings, weekly_budget, keys).select(
-            *keys, F.lit(2).alias("_order"), F.lit("budget").alias("type"), *FINDING_COLUMNS),
-        trend_insight(df, keys).select(*keys, F.lit(3).alias("_order"), F.lit("trend").alias("type"),
-                                       *FINDING_COLUMNS),
-    ]
-    found = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    w = Window.partitionBy(*keys).orderBy("_order")
-    return found.select(*keys, F.row_number().over(w).alias("position"), "type", *FINDING_COLUMNS)
+    """Up to three findings per account, numbered in the order category, budget, trend.
+
+    All three rules are read off one row per account, built in a single pass over the
+    daily rollup (a window finds the account's last week, then one grouped aggregate
+    takes category sums, the week's spend and the last two weeks' totals).
+    """
+    daily = daily_rollup(df, keys)
+    w = Window.partitionBy(*keys)
+    daily = daily.withColumns({"_last": LF.week_end(F.max("expense_date").over(w)),
+                               "_first": LF.week_end(F.min("expense_date").over(w)),
+                               "_week": LF.week_end(F.col("expense_date"))})
+    r = in_range(start, end)
+    monday, sunday = current_week_bounds(as_of)
+    zero = LF.zero()
+    per = daily.groupBy(*keys).agg(
+        *[LF.money(F.sum(c)).alias(c) for c in CATEGORIES],
+        LF.money(F.sum(F.when(r, F.col("total")))).alias("total_spend"),
+        LF.money(F.coalesce(F.sum(F.when(r & in_range(monday, sunday), F.col("total"))), zero)).alias("weekly_spend"),
+        LF.money(F.coalesce(F.sum(F.when(F.col("_week") == F.col("_last"), F.col("total"))), zero)).alias("_last_total"),
+        LF.money(F.coalesce(F.sum(F.when(F.col("_week") == F.date_sub(F.col("_last"), 7), F.col("total"))), zero))
+        .alias("_previous_total"),
+        F.max(F.datediff(F.col("_last"), F.col("_first"))).alias("_span"))
+    per = with_burn_rate(with_settings(per, settings, keys, weekly_budget=weekly_budget))
+
+    # category: the top category above 40% of a positive spend
+    cells = F.array(*[F.struct(F.col(c).alias("amount"), F.lit(-i).alias("neg_pos"),
+                               F.lit(c).alias("category")) for i, c in enumerate(CATEGORIES)])
+    top = F.array_max(cells)
+    total = F.col("total_spend")
+    share = LF.to_double(top["amount"]) / LF.to_double(total) * 100
+    category = F.struct(((total > 0) & (share > 40)).alias("found"), F.lit("category").alias("type"),
+                        _category_message(top["category"], share).alias("message"),
+                        F.concat(F.lit("Set a budget for "), top["category"]).alias("suggestion"))
+    # budget: the week's spend above the weekly budget
+    days_left = days_left_in_week(as_of)
+    overspend = LF.money(F.col("weekly_spend") - F.col("weekly_budget").cast("decimal(18,2)"))
+    budget = F.struct((F.col("burn_rate") > 100).alias("found"), F.lit("budget").alias("type"),
+                      _budget_message(F.col("burn_rate")).alias("message"),
+                      _budget_suggestion(overspend, days_left).alias("suggestion"))
+    # trend: last week against the week before, with three or more weeks
+    prev = F.col("_previous_total")
+    change = F.when(prev > 0, LF.to_double(F.col("_last_total") - prev) / LF.to_double(prev) * 100).otherwise(F.lit(0.0))
+    trend = F.struct(((F.col("_span") >= 14) & (F.abs(change) > 10)).alias("found"), F.lit("trend").alias("type"),
+                     _trend_message(change).alias("message"), F.lit("Check what changed").alias("suggestion"))
+
+    found = F.filter(F.array(category, budget, trend), lambda x: x["found"])
+    numbered = F.transform(found, lambda x, i: F.struct((i + 1).alias("position"), x["type"].alias("type"),
+                                                        x["message"].alias("message"),
+                                                        x["suggestion"].alias("suggestion")))
+    return per.select(*keys, F.inline(numbered))
+
+
+def _category_message(category, share):
+    return F.concat(LF.initial_cap(category), F.lit(" is "), LF.format_fixed(share, 0), F.lit("% of spending"))
+
+
+def _budget_message(burn):
+    return F.concat(LF.format_fixed(burn, 0), F.lit("% of the weekly budget is spent"))
+
+
+def _budget_suggestion(overspend, days_left: int):
+    return F.concat(F.lit("Over by ₵"), overspend.cast("string"), F.lit(f" with {days_left} days left"))
+
+
+def _direction(change):
+    return F.when(change > 0, "increased").otherwise("decreased")
+
+
+def _trend_message(change):
+    return F.concat(F.lit("Spending "), _direction(change), F.lit(" "), LF.format_fixed(F.abs(change), 0),
+                    F.lit("% week over week"))
 
 
 def days_left_in_week(as_of) -> int:

@@ -103,12 +103,13 @@ def default_range(as_of) -> tuple[dt.date, dt.date]:
     return day - dt.timedelta(days=PRESET_DAYS[DEFAULT_PRESET]), day
 
 
-def resolve_date_range(settings: DataFrame, as_of, keys=("account_id",)) -> DataFrame:
+def resolve_date_range(settings: DataFrame, as_of, keys=("account_id",), keep: bool = False) -> DataFrame:
     """Each settings row's range from its date preset, ending at ``as_of``.
 
     Presets count back 30, 90 or 180 days from ``as_of``, or start on 1 January; a
     ``Custom`` range uses its stored bounds when both are set and otherwise falls back
-    to the last 30 days, as does an unknown preset.
+    to the last 30 days, as does an unknown or missing preset. ``keep`` keeps the other
+    columns of ``settings`` beside the range.
     """
     day = as_date(as_of)
     end = F.lit(day)
@@ -120,6 +121,8 @@ def resolve_date_range(settings: DataFrame, as_of, keys=("account_id",)) -> Data
     has_custom = (preset == CUSTOM) & F.col("custom_start").isNotNull() & F.col("custom_end").isNotNull()
     start = F.when(has_custom, F.col("custom_start")).otherwise(F.coalesce(start, fallback))
     stop = F.when(has_custom, F.col("custom_end")).otherwise(end)
+    if keep:
+        return settings.withColumns({"start_date": start, "end_date": stop})
     return settings.select(*keys, "date_preset", start.alias("start_date"), stop.alias("end_date"))
 
 

@@ -20,8 +20,8 @@ def with_settings(per_account: DataFrame, settings: DataFrame | None, keys=("acc
 
     Pass each wanted setting as a keyword: a number applies to every account, ``None``
     takes the account's settings row, and accounts without one get the defaults
-    (budget 1000, sensitivity 5). The join is on the key only, one row per account on
-    each side, so it cannot fan out.
+    (budget 1000, sensitivity 5). Settings hold one row per account, so the left join
+    on the key never adds rows.
     """
     wanted = {name: value for name, value in fixed.items() if name in SETTINGS}
     lookup = [name for name, value in wanted.items() if value is None]

@@ -56,13 +56,14 @@ def daily_category_totals(df: DataFrame, keys=("account_id",)) -> DataFrame:
 
 
 def fill_gaps(series: DataFrame, date_col: str, step_days: int, keys=("account_id",),
-              values=("total",), counts=()) -> DataFrame:
+              values=("total",), counts=(), carry=()) -> DataFrame:
     """Insert the missing dates between each account's observed dates, with zeros.
 
     Each observed row is expanded to itself plus the empty dates up to the next observed
     one (found with ``lead``), so the series is filled in one window pass over the
-    account's rows: no calendar table, no join, and the input is read once. Other
-    columns are null on filled rows; ``observed`` tells the two apart.
+    account's rows: no calendar table, no join, and the input is read once. ``carry``
+    columns keep their value on filled rows (per-account constants); other columns are
+    null there; ``observed`` tells the two apart.
     """
     w = Window.partitionBy(*keys).orderBy(date_col)
     with_next = series.withColumn("_next", F.lead(date_col).over(w))
@@ -70,7 +71,7 @@ def fill_gaps(series: DataFrame, date_col: str, step_days: int, keys=("account_i
     steps = F.sequence(F.col(date_col), upto, F.expr(f"interval {step_days} days"))
     exploded = with_next.withColumn("_d", F.explode(steps)).drop("_next")
     observed = F.col("_d") == F.col(date_col)
-    cols = {c: F.when(observed, F.col(c)) for c in series.columns if c not in (*keys, date_col)}
+    cols = {c: F.when(observed, F.col(c)) for c in series.columns if c not in (*keys, date_col, *carry)}
     cols.update({c: F.when(observed, F.col(c)).otherwise(LF.zero()) for c in values})
     cols.update({c: F.when(observed, F.col(c)).otherwise(F.lit(0).cast("bigint")) for c in counts})
     cols["observed"] = observed

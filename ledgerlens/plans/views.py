@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PRESET, DEFAULT_START
+from ledgerlens.config import (DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PRESET, DEFAULT_SENSITIVITY, DEFAULT_START,
+                               DEFAULT_WEEKLY_BUDGET)
 from ledgerlens.operators import breakdowns as B
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import prepare as P
 from ledgerlens.operators import timeseries as TS
-from ledgerlens.operators.anomalies import zscores_from_daily
-from ledgerlens.operators.settings import with_settings
+from ledgerlens import functions as LF
+from ledgerlens.operators.anomalies import with_zscores
 from ledgerlens.sources.tables import read_ledger, read_settings
 
 S, E, A = DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF
@@ -149,18 +150,6 @@ def calendar_heatmap_wide(spark: SparkSession, root: str, start=S, end=E) -> Dat
     return B.calendar_heatmap_wide(ranged(spark, root, start, end))
 
 
-def _with_range(daily: DataFrame, settings: DataFrame, as_of) -> DataFrame:
-    """Each ledger account's own range; accounts without settings use the default preset."""
-    accounts = daily.select("account_id").distinct()
-    ranges = P.resolve_date_range(settings, as_of)
-    d_start, d_end = P.default_range(as_of)
-    return (accounts.join(ranges, "account_id", "left")
-            .select("account_id",
-                    F.coalesce("date_preset", F.lit(DEFAULT_PRESET)).alias("date_preset"),
-                    F.coalesce("start_date", F.lit(d_start)).alias("start_date"),
-                    F.coalesce("end_date", F.lit(d_end)).alias("end_date")))
-
-
 def _envelope(settings: DataFrame, as_of):
     """Earliest start and latest end over every account's range (one tiny aggregate)."""
     lo, hi = P.resolve_date_range(settings, as_of).agg(F.min("start_date"), F.max("end_date")).first()
@@ -168,41 +157,65 @@ def _envelope(settings: DataFrame, as_of):
     return (d_lo if lo is None else min(lo, d_lo)), (d_hi if hi is None else max(hi, d_hi))
 
 
-def own_range_daily(spark: SparkSession, root: str, as_of):
-    """Daily rollup of each account's rows inside its own preset range, with the range."""
+def own_range_daily(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Daily rollup of each account's rows inside its own preset range.
+
+    The ledger is read once, cut to the envelope of all ranges; each daily row is joined
+    to its account's settings row (one per account, so the join cannot fan out) and kept
+    when its date lies in that account's range. Accounts without settings use the
+    defaults.
+    """
     settings = read_settings(spark, root)
     lo, hi = _envelope(settings, as_of)
-    ledger = read_ledger(spark, root, lo, hi)
-    daily = TS.daily_rollup(ledger)
-    ranges = _with_range(daily, settings, as_of)
-    joined = daily.join(ranges, "account_id")
-    return joined.filter(F.col("expense_date").between(F.col("start_date"), F.col("end_date"))), settings
+    daily = TS.daily_rollup(read_ledger(spark, root, lo, hi))
+    wanted = settings.select("account_id", "date_preset", "custom_start", "custom_end",
+                             "budget_per_week", "sensitivity")
+    joined = daily.join(wanted, "account_id", "left")
+    ranged_ = P.resolve_date_range(joined, as_of, keep=True).withColumns({
+        "date_preset": F.coalesce("date_preset", F.lit(DEFAULT_PRESET)),
+        "weekly_budget": F.coalesce("budget_per_week", F.lit(DEFAULT_WEEKLY_BUDGET)).cast("int"),
+        "sensitivity": F.coalesce("sensitivity", F.lit(DEFAULT_SENSITIVITY)).cast("int"),
+    })
+    return ranged_.filter(F.col("expense_date").between(F.col("start_date"), F.col("end_date")))
 
 
 def filter_date_preset(spark: SparkSession, root: str, as_of=A) -> DataFrame:
     """Each account's saved preset resolved to a range ending at ``as_of``, with its rows and spend."""
-    daily, _ = own_range_daily(spark, root, as_of)
+    daily = own_range_daily(spark, root, as_of)
     return (daily.groupBy("account_id", "date_preset", "start_date", "end_date")
             .agg(F.sum("entries").alias("entries"), F.sum("total").cast("decimal(18,2)").alias("total_spend")))
 
 
 def account_dashboards(spark: SparkSession, root: str, as_of=A) -> DataFrame:
-    """Every account's headline over its own preset range, budget and sensitivity."""
-    daily, settings = own_range_daily(spark, root, as_of)
-    figures = M.account_figures(daily, F.col("start_date"), F.col("end_date"), as_of,
-                                keys=("account_id", "start_date", "end_date"))
-    figures = M.with_burn_rate(with_settings(figures, settings, weekly_budget=None))
+    """Every account's headline over its own preset range, budget and sensitivity.
+
+    One pass: the per-account daily rows are gap-filled and scored in a window over the
+    account, and every figure, including the anomaly count, is then one grouped
+    aggregate over the same partitions.
+    """
+    carry = ["start_date", "end_date", "weekly_budget", "sensitivity"]
+    daily = own_range_daily(spark, root, as_of).select("account_id", "expense_date", "entries", "total",
+                                                       "total_sq", *carry)
+    series = TS.fill_gaps(daily, "expense_date", 1, values=("total",), counts=("entries",), carry=carry)
+    scored = with_zscores(series)
+    monday, sunday = P.current_week_bounds(as_of)
+    observed = F.col("observed")
+    figures = scored.groupBy("account_id").agg(
+        *[F.max(c).alias(c) for c in carry],
+        LF.money(F.sum("total")).alias("total_spend"),
+        F.sum("entries").alias("transactions_count"),
+        F.count(F.when(observed, F.lit(1))).alias("total_days"),
+        F.sum("total_sq").alias("_total_sq"),
+        LF.money(F.coalesce(F.sum(F.when(P.in_range(monday, sunday), F.col("total"))), LF.zero())).alias("weekly_spend"),
+        F.count(F.when(F.abs(F.col("z")) > F.col("sensitivity") / 5.0, F.lit(1))).alias("anomaly_days"))
+    n, s = F.col("transactions_count"), F.col("total_spend")
+    figures = figures.withColumns({"avg_daily": LF.to_double(s) / F.col("total_days"),
+                                   "volatility": LF.sample_sd(n, s, F.col("_total_sq"))})
+    figures = M.with_burn_rate(figures)
     figures = figures.withColumn("profile", M.profile_label(F.col("burn_rate"), F.col("volatility"),
                                                             F.col("avg_daily")))
-    z = zscores_from_daily(daily.select("account_id", "expense_date", "total"))
-    sens = with_settings(z.select("account_id").distinct(), settings, sensitivity=None)
-    flagged = (z.join(sens, "account_id")
-               .groupBy("account_id")
-               .agg(F.count(F.when(F.abs(F.col("z")) > F.col("sensitivity") / 5.0, F.lit(1))).alias("anomaly_days")))
-    return figures.join(flagged, "account_id", "left").select(
-        "account_id", "start_date", "end_date", "total_spend", "transactions_count", "total_days",
-        "avg_daily", "volatility", "weekly_spend", "burn_rate", "profile",
-        F.coalesce("anomaly_days", F.lit(0).cast("bigint")).alias("anomaly_days"))
+    return figures.select("account_id", "start_date", "end_date", "total_spend", "transactions_count", "total_days",
+                          "avg_daily", "volatility", "weekly_spend", "burn_rate", "profile", "anomaly_days")
 
 
 def dashboard_figures(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
