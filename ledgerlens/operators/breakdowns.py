@@ -114,7 +114,9 @@ def calendar_heatmap(df: DataFrame, keys=("account_id",)) -> DataFrame:
 def calendar_heatmap_wide(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """The heatmap as seven weekday rows with one column per ISO week, ``week_01`` to ``week_53``."""
     rows = _heatmap_accounts(df, keys).withColumn("day_of_week", F.explode(F.sequence(F.lit(0), F.lit(6))))
-    day = F.col("day_of_week")
-    weeks = [F.when(F.array_contains(F.col("_weeks"), w), LF.money(_cell(day, F.lit(w)))).alias(f"week_{w:02d}")
+    rows = rows.withColumn("day_name", weekday_name(F.col("day_of_week")))
+    # One SQL expression per week column: the same cell rule as ``_cell``, stated once.
+    weeks = [f"CASE WHEN array_contains(_weeks, {w}) AND array_contains(_days, day_of_week) "
+             f"THEN CAST(coalesce(element_at(_cells, day_of_week * 100 + {w}), 0) AS DECIMAL(18,2)) END AS week_{w:02d}"
              for w in range(1, 54)]
-    return rows.select(*keys, day.cast("int").alias("day_of_week"), weekday_name(day).alias("day_name"), *weeks)
+    return rows.selectExpr(*keys, "CAST(day_of_week AS INT) AS day_of_week", "day_name", *weeks)

@@ -25,15 +25,20 @@ def _missing(error: AnalysisException) -> bool:
     return (error.getCondition() or "") == "PATH_NOT_FOUND"
 
 
-def _read_parquet(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` or, failing that, ``<root>/<name>``."""
+def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` or, failing that, ``<root>/<name>``.
+
+    With a ``schema`` the files are read by column name without inferring a schema
+    from their footers; partition columns of the folder layout are still added.
+    """
     base = root.rstrip("/")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return spark.read.parquet(f"{base}/{name}.parquet")
+        return reader.parquet(f"{base}/{name}.parquet")
     except AnalysisException as error:
         if not _missing(error):
             raise
-    return spark.read.parquet(f"{base}/{name}")
+    return reader.parquet(f"{base}/{name}")
 
 
 def conform(df: DataFrame, schema: T.StructType, keep=()) -> DataFrame:
@@ -60,7 +65,7 @@ def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     """
     schema = schema or TABLES[name]
     if fmt == "parquet":
-        raw = _read_parquet(spark, root, name)
+        raw = _read_parquet(spark, root, name, schema)
     elif fmt == "csv":
         raw = spark.read.options(**CSV_READ).csv(f"{root.rstrip('/')}/{name}")
     else:
@@ -88,13 +93,7 @@ def load_tables(spark: SparkSession, root: str, start=None, end=None):
     partitioned by ``expense_month`` then reads only the months that overlap the range.
     The budget tables are read whole; one that does not exist yet is empty.
     """
-    raw = _read_parquet(spark, root, "daily_expenses")
-    if start is not None and end is not None:
-        s, e = as_date(start), as_date(end)
-        if EXPENSE_MONTH in raw.columns:
-            raw = raw.filter(F.col(EXPENSE_MONTH).between(F.lit(s.replace(day=1)), F.lit(e.replace(day=1))))
-        raw = raw.filter(F.col("expense_date").between(F.lit(s), F.lit(e)))
-    expenses = conform(raw, TABLES["daily_expenses"])
+    expenses = read_ledger(spark, root, start, end)
     daily_budget = scan_or_empty(spark, root, "daily_budget")
     weekly_budget = scan_or_empty(spark, root, "weekly_budget")
     return expenses, daily_budget, weekly_budget
@@ -102,7 +101,14 @@ def load_tables(spark: SparkSession, root: str, start=None, end=None):
 
 def read_ledger(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """The expense ledger, cut to ``start..end`` with month pruning when both are given."""
-    return load_tables(spark, root, start, end)[0]
+    schema = TABLES["daily_expenses"]
+    raw = _read_parquet(spark, root, "daily_expenses", schema)
+    if start is not None and end is not None:
+        s, e = as_date(start), as_date(end)
+        if EXPENSE_MONTH in raw.columns:
+            raw = raw.filter(F.col(EXPENSE_MONTH).between(F.lit(s.replace(day=1)), F.lit(e.replace(day=1))))
+        raw = raw.filter(F.col("expense_date").between(F.lit(s), F.lit(e)))
+    return raw.select(*[f.name for f in schema.fields])
 
 
 def read_settings(spark: SparkSession, root: str) -> DataFrame:

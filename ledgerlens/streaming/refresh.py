@@ -38,11 +38,14 @@ def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys) ->
         months = [r[0] for r in updates.select(PERIOD_MONTH).distinct().collect()]
         if not months:
             return
-        merged = updates
-        if _exists(spark, table_path):
-            current = spark.read.parquet(table_path).filter(F.col(PERIOD_MONTH).isin(months))
-            kept = current.join(updates.select(*keys), list(keys), "left_anti")
-            merged = kept.unionByName(updates.select(*current.columns))
+        if not _exists(spark, table_path):
+            # First batch: nothing to merge with, so the groups are written as they are.
+            (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PERIOD_MONTH).parquet(table_path))
+            return
+        current = spark.read.parquet(table_path).filter(F.col(PERIOD_MONTH).isin(months))
+        kept = current.join(updates.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(updates.select(*current.columns))
         merged.write.mode("overwrite").partitionBy(PERIOD_MONTH).parquet(staging_path)
         (spark.read.parquet(staging_path).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD_MONTH).parquet(table_path))
