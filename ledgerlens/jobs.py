@@ -68,6 +68,8 @@ JOBS = {
     "weekly_burn_history": budget_views.weekly_burn_history,
     "latest_entries": budget_views.latest_entries,
     "latest_budget_entries": budget_views.latest_budget_entries,
+    "weekly_plan_cashflow": budget_views.weekly_plan_cashflow,
+    "budget_adherence": budget_views.budget_adherence,
     # Ingest
     "parse_dates": ingest_jobs.parse_dates,
     "conform_categories": ingest_jobs.conform_categories,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import functions as LF
+from ledgerlens.operators.prepare import filter_date_range
 from ledgerlens.operators.settings import with_settings
 from ledgerlens.operators.timeseries import daily_rollup, weekly_totals
 
@@ -20,21 +21,27 @@ def latest_by_entry(rows: DataFrame, keys, value_cols) -> DataFrame:
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def weekly_budget_tracking(weekly_budget: DataFrame, ledger: DataFrame, keys=("account_id",)) -> DataFrame:
-    """Spend in each saved plan's seven days (from its ``week_start``) against the plan.
+def plan_spend(plans: DataFrame, ledger: DataFrame, value_cols, keys=("account_id",)) -> DataFrame:
+    """Each plan's values with ``spent``, the ledger spend in its seven days from ``week_start``.
 
-    Plans are expanded to their seven dates and equi-joined with the daily totals, so
-    the range condition never needs a non-equi join.
+    Plans are expanded to their seven dates and equi-joined with the daily totals on
+    ``(account, date)``, so the date-range condition needs no non-equi join and no key
+    is hot: a busy account's days spread over all partitions.
     """
-    plans = latest_by_entry(weekly_budget, [*keys, "week_start"], ["weekly_budget"]) \
-        .withColumnRenamed("weekly_budget", "planned")
-    plan_days = plans.select(*keys, "week_start", "planned",
+    plan_days = plans.select(*keys, "week_start", *value_cols,
                              F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("expense_date"))
     daily = daily_rollup(ledger, keys).select(*keys, "expense_date", "total")
-    spent = (plan_days.join(daily, [*keys, "expense_date"], "left")
-             .groupBy(*keys, "week_start")
-             .agg(F.max("planned").alias("planned"),
-                  LF.money(F.coalesce(F.sum("total"), F.lit(0))).alias("spent")))
+    return (plan_days.join(daily, [*keys, "expense_date"], "left")
+            .groupBy(*keys, "week_start")
+            .agg(*[F.max(c).alias(c) for c in value_cols],
+                 LF.money(F.coalesce(F.sum("total"), F.lit(0))).alias("spent")))
+
+
+def weekly_budget_tracking(weekly_budget: DataFrame, ledger: DataFrame, keys=("account_id",)) -> DataFrame:
+    """Spend in each saved plan's seven days (from its ``week_start``) against the plan."""
+    plans = latest_by_entry(weekly_budget, [*keys, "week_start"], ["weekly_budget"]) \
+        .withColumnRenamed("weekly_budget", "planned")
+    spent = plan_spend(plans, ledger, ["planned"], keys)
     planned, used = F.col("planned"), F.col("spent")
     return spent.select(*keys, "week_start", "planned", "spent",
                         LF.money(planned - used).alias("remaining"),
@@ -70,3 +77,37 @@ def weekly_burn_history(df: DataFrame, settings: DataFrame | None = None, weekly
     burn = LF.guarded_ratio(F.col("total"), F.col("weekly_budget")) * 100
     return joined.select(*keys, "week_end", "total", "weekly_budget", burn.alias("burn_rate"),
                          (burn > 100).alias("over_budget"))
+
+
+def weekly_plan_cashflow(weekly_budget: DataFrame, ledger: DataFrame, keys=("account_id",)) -> DataFrame:
+    """Each saved weekly plan's cash position: money on hand plus expected income, less
+    the spend in the plan's seven days.
+
+    ``funded`` tells whether the money on hand covered the planned budget; both are
+    null when a needed amount is null.
+    """
+    cols = ["money_available", "weekly_budget", "expected_income"]
+    plans = latest_by_entry(weekly_budget, [*keys, "week_start"], cols)
+    spent = plan_spend(plans, ledger, cols, keys)
+    balance = F.col("money_available") + F.col("expected_income") - F.col("spent")
+    return spent.select(*keys, "week_start", "money_available", "expected_income",
+                        F.col("weekly_budget").alias("planned"), "spent",
+                        LF.money(balance).alias("projected_balance"),
+                        (F.col("money_available") >= F.col("weekly_budget")).alias("funded"),
+                        (balance < 0).alias("short"))
+
+
+def budget_adherence(daily_budget: DataFrame, ledger: DataFrame, start, end, keys=("account_id",)) -> DataFrame:
+    """Per account over ``start..end``: budgeted days, days over budget and the share kept.
+
+    A day counts when its latest saved budget is not null; ``adherence_pct`` is the
+    percentage of those days spent within budget.
+    """
+    budgets = filter_date_range(daily_budget, start, end, "budget_date")
+    days = daily_budget_tracking(budgets, filter_date_range(ledger, start, end), keys).filter(F.col("budget").isNotNull())
+    per = days.groupBy(*keys).agg(F.count(F.lit(1)).alias("budget_days"),
+                                  F.count(F.when(F.col("over_budget"), F.lit(1))).alias("over_days"),
+                                  LF.money(F.sum("budget")).alias("budgeted"),
+                                  LF.money(F.sum("spent")).alias("spent"))
+    kept = LF.to_double(F.col("budget_days") - F.col("over_days")) / F.col("budget_days") * 100
+    return per.select(*keys, "budget_days", "over_days", "budgeted", "spent", kept.alias("adherence_pct"))

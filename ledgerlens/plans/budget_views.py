@@ -36,3 +36,14 @@ def latest_budget_entries(spark: SparkSession, root: str, n: int = 6) -> DataFra
 def weekly_burn_history(spark: SparkSession, root: str, start=S, end=E, weekly_budget=None) -> DataFrame:
     """Each week of the range against the account's weekly budget setting."""
     return BU.weekly_burn_history(read_ledger(spark, root, start, end), read_settings(spark, root), weekly_budget)
+
+
+def weekly_plan_cashflow(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved weekly plan's projected balance after the spend in its seven days."""
+    return BU.weekly_plan_cashflow(scan_or_empty(spark, root, "weekly_budget"), read_ledger(spark, root))
+
+
+def budget_adherence(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Per account, how many budgeted days of the range stayed within budget."""
+    return BU.budget_adherence(scan_or_empty(spark, root, "daily_budget"), read_ledger(spark, root, start, end),
+                               start, end)

@@ -113,3 +113,31 @@ def test_csv_round_trip_keeps_any_text(spark, scratch):
     back = scan_table(spark, scratch, "daily_expenses", fmt="csv")
     assert sorted(back.collect(), key=lambda r: r["entry_id"]) == sorted(df.collect(), key=lambda r: r["entry_id"])
     assert sorted(read_csv(spark, f"{scratch}/daily_expenses", EXPENSES).collect()) == sorted(df.collect())
+
+
+def test_weekly_plan_keeps_any_weekday(spark, scratch):
+    rows = [(1, 5, dt.date(2024, 1, 3), Decimal("100.00"), Decimal("70.00"), Decimal("0.00"))]
+    sinks.append_weekly_budgets(spark.createDataFrame(rows, TABLES["weekly_budget"]), scratch)
+    stored = scan_table(spark, scratch, "weekly_budget").collect()
+    assert [r["week_start"] for r in stored] == [dt.date(2024, 1, 3)]
+
+
+def test_bundle_without_current_week_rows_has_no_weekly_analysis(spark, scratch):
+    from ledgerlens.plans.export_jobs import export_report_bundle
+    root = f"{scratch}/root"
+    rows = [(1, 1, dt.date(2024, 1, 2), Decimal("5.00"), Decimal("0"), Decimal("0"), Decimal("0"), None)]
+    spark.createDataFrame(rows, EXPENSES).write.parquet(f"{root}/daily_expenses.parquet")
+    out = {r["dataset"]: r["rows"] for r in export_report_bundle(
+        spark, root, "2024-01-01", "2024-01-31", "2024-01-31", out_dir=f"{scratch}/bundle").collect()}
+    assert out == {"Transactions": 1, "Daily_Summary": 1, "Category_Summary": 4}
+    with_week = export_report_bundle(spark, root, "2024-01-01", "2024-01-31", "2024-01-03", out_dir=f"{scratch}/b2")
+    assert {r["dataset"]: r["rows"] for r in with_week.collect()}["Weekly_Analysis"] == 1
+
+
+def test_snapshot_copies_every_row(spark, data_dir, scratch):
+    from ledgerlens.plans.export_jobs import snapshot_tables
+    root = f"{data_dir}/odd"
+    out = {r["dataset"]: (r["source_table"], r["rows"]) for r in snapshot_tables(spark, root, f"{scratch}/backup").collect()}
+    assert out["daily_expenses"] == ("daily_expenses", spark.read.parquet(f"{root}/daily_expenses.parquet").count())
+    copy = spark.read.parquet(f"{scratch}/backup/Daily_budget")
+    assert sorted(copy.collect()) == sorted(spark.read.parquet(f"{root}/daily_budget.parquet").collect())
