@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens import functions as LF
 from ledgerlens.config import CATEGORIES
 from ledgerlens.operators.prepare import with_row_total
-from ledgerlens.schema import MONEY
 
 
 

@@ -64,3 +64,30 @@ def test_expense_stream_matches_batch_validation(spark, scratch):
     assert got == want and len(got) == 5
     assert {r["reject_reason"] for r in IS.ingested_expenses(spark, out, q).collect()} == \
         {None, "bad_date", "bad_amount", "negative_amount"}
+
+
+def test_budget_stream_routes_forms_and_survives_restart(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    cols = "submission_id long, received_at timestamp_ntz, account_id long, entry_id long, form string, " \
+           "entry_date string, budget_amount string, money_available string, weekly_budget string, expected_income string"
+    ts = dt.datetime(2024, 1, 1, 9)
+    # Made-up budget form posts: a daily budget, a weekly plan, an unknown form and a bad amount.
+    first = spark.createDataFrame([(1, ts, 1, 10, "daily_budget", "2024-01-05", "50", None, None, None),
+                                   (2, ts, 1, 11, "weekly_budget", "2024-01-03", None, "900", "700", "")], cols)
+    second = spark.createDataFrame([(3, ts, 2, 12, "Weekly Budget", "2024-01-08", None, "1", "1", "1"),
+                                    (4, ts, 2, 13, "daily_budget", "2024-01-09", "abc", None, None, None),
+                                    (4, ts, 2, 13, "daily_budget", "2024-01-09", "abc", None, None, None)], cols)
+    out, q, ck = f"{scratch}/tables", f"{scratch}/quarantine", f"{scratch}/checkpoint"
+    land(spark, first, landing, "budget_submissions-1")
+    IS.stream_budget_submissions(spark, landing, out, q, ck, pattern="budget_submissions*.parquet")
+    land(spark, second, landing, "budget_submissions-2")
+    IS.stream_budget_submissions(spark, landing, out, q, ck, pattern="budget_submissions*.parquet")
+    IS.stream_budget_submissions(spark, landing, out, q, ck, pattern="budget_submissions*.parquet")
+    got = sorted((r["submission_id"], r["form"], r["entry_date"], r["reject_reason"])
+                 for r in IS.ingested_budgets(spark, out, q).collect())
+    assert got == [(1, "daily_budget", dt.date(2024, 1, 5), None), (2, "weekly_budget", dt.date(2024, 1, 3), None),
+                   (3, "Weekly Budget", dt.date(2024, 1, 8), "unknown_form"),
+                   (4, "daily_budget", dt.date(2024, 1, 9), "bad_amount"),
+                   (4, "daily_budget", dt.date(2024, 1, 9), "bad_amount")]
+    assert spark.read.parquet(f"{out}/weekly_budget").select("week_start").first()[0] == dt.date(2024, 1, 3)
