@@ -1,21 +1,21 @@
-"""Every job against its reference SQL run by DuckDB over the same tables."""
+"""Every job against its check SQL run by DuckDB over the same tables."""
 
 import pytest
 
 from ledgerlens.jobs import JOBS
-from ledgerlens.plans.sql import reference_sql
+from ledgerlens.plans.sql import check_sql
 from tests.oracle import compare, duck
 
-SQL = reference_sql()
+SQL = check_sql()
 NAMES = sorted(name for name in JOBS if name in SQL)
 
 
-def test_every_job_has_reference_sql():
+def test_every_job_has_check_sql():
     assert set(JOBS) == set(SQL)
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_jobs_match_reference_sql(spark, data_dir, dataset):
+def test_jobs_match_check_sql(spark, data_dir, dataset):
     root = f"{data_dir}/{dataset}"
     con = duck(root)
     failures = []
