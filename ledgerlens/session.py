@@ -15,13 +15,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def cluster_settings(scanned_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a cluster job that reads about ``scanned_bytes`` of ledger data.
+
+    Shuffles start with one partition per ``target_partition_bytes`` of input (adaptive
+    execution then merges small ones and splits skewed ones), scan splits have the same
+    size, and streaming state lives in RocksDB so that large per-day state does not
+    have to fit in executor memory.
+    """
+    partitions = max(200, scanned_bytes // target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(app_name: str = "ledgerlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the operators rely on.
 
     UTC session time, adaptive execution with partition coalescing and skew-join
     splitting, and ANSI mode (the operators use ``try_*`` functions where input may
-    be bad).
+    be bad). ``extra`` adds settings, such as those of ``cluster_settings``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +54,8 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
