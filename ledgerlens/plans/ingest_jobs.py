@@ -22,28 +22,48 @@ EXPENSE_OUTPUT = ["submission_id", "account_id", "entry_id", "expense_date", *CA
 DAILY_OUTPUT = ["submission_id", "account_id", "entry_id", "budget_date", "budget_amount", "reject_reason"]
 WEEKLY_OUTPUT = ["submission_id", "account_id", "entry_id", "week_start", *IG.WEEKLY_AMOUNTS, "reject_reason"]
 
+_IDS = "submission_id bigint, account_id bigint, entry_id bigint"
+EXPENSE_DDL = (f"{_IDS}, expense_date date, " + ", ".join(f"{c} decimal(18,2)" for c in CATEGORIES)
+               + ", description string, note string, reject_reason string")
+DAILY_DDL = f"{_IDS}, budget_date date, budget_amount decimal(18,2), reject_reason string"
+WEEKLY_DDL = (f"{_IDS}, week_start date, " + ", ".join(f"{c} decimal(18,2)" for c in IG.WEEKLY_AMOUNTS)
+              + ", reject_reason string")
+
 
 def _targets(spark: SparkSession, name: str, target_root, quarantine):
     base = None if target_root and quarantine else work_dir(spark, name)
     return target_root or f"{base}/ledger", quarantine or f"{base}/quarantine"
 
 
-def split_write(checked: DataFrame, append, target_root: str, quarantine_path: str, load_id: str) -> None:
+def split_write(checked: DataFrame, append, target_root: str, quarantine_path: str, load_id: str):
     """Append accepted rows with ``append`` and store rejected ones with their reason.
 
     The checked rows are cached for the two writes, so the input is parsed once.
+    Returns the two folders written: ``(accepted, rejected)``.
     """
     checked = checked.persist()
     try:
-        append(checked.filter(F.col("reject_reason").isNull()), target_root, load_id)
-        sinks.write_quarantine(checked.filter(F.col("reject_reason").isNotNull()), quarantine_path, load_id)
+        accepted = append(checked.filter(F.col("reject_reason").isNull()), target_root, load_id)
+        rejected = sinks.write_quarantine(checked.filter(F.col("reject_reason").isNotNull()), quarantine_path, load_id)
     finally:
         checked.unpersist()
+    return accepted, rejected
 
 
-def write_expense_batch(checked: DataFrame, target_root: str, quarantine: str, load_id: str) -> None:
+def write_expense_batch(checked: DataFrame, target_root: str, quarantine: str, load_id: str):
     """Append accepted expense rows to the ledger and quarantine the rejected ones."""
-    split_write(checked, sinks.append_expenses, target_root, f"{quarantine}/expense_submissions", load_id)
+    return split_write(checked, sinks.append_expenses, target_root, f"{quarantine}/expense_submissions", load_id)
+
+
+def written(spark: SparkSession, folders, ddl: str) -> DataFrame:
+    """The rows just stored in an accepted and a rejected folder.
+
+    Both are read with the output schema, so an empty folder reads as no rows and the
+    accepted rows, which store no reason, read with a null ``reject_reason``.
+    """
+    names = [part.strip().split(" ")[0] for part in ddl.split(", ")]
+    accepted, rejected = (spark.read.schema(ddl).parquet(f).select(*names) for f in folders)
+    return accepted.unionByName(rejected)
 
 
 def ingest_expense_submissions(spark: SparkSession, root: str, target_root: str | None = None,
@@ -52,12 +72,12 @@ def ingest_expense_submissions(spark: SparkSession, root: str, target_root: str
 
     Accepted rows go to ``<target_root>/daily_expenses`` partitioned by expense month;
     rejected rows go to ``<quarantine>/expense_submissions`` with ``reject_reason``.
-    Returns every submission row with its parsed values and reason.
+    Returns every submission row with its parsed values and reason, as stored.
     """
     target_root, quarantine = _targets(spark, "ingest_expense_submissions", target_root, quarantine)
     checked = IG.validate_expenses(read_submissions(spark, root, "expense_submissions"))
-    write_expense_batch(checked, target_root, quarantine, sinks.new_load_id())
-    return checked.select(*EXPENSE_OUTPUT)
+    folders = write_expense_batch(checked, target_root, quarantine, sinks.new_load_id())
+    return written(spark, folders, EXPENSE_DDL)
 
 
 def ingest_daily_budgets(spark: SparkSession, root: str, target_root: str | None = None,
@@ -65,9 +85,9 @@ def ingest_daily_budgets(spark: SparkSession, root: str, target_root: str | None
     """Validate daily-budget submissions and append the accepted ones to ``daily_budget``."""
     target_root, quarantine = _targets(spark, "ingest_daily_budgets", target_root, quarantine)
     checked = IG.validate_daily_budgets(read_submissions(spark, root, "budget_submissions"))
-    split_write(checked, sinks.append_daily_budgets, target_root,
-                f"{quarantine}/daily_budget_submissions", sinks.new_load_id())
-    return checked.select(*DAILY_OUTPUT)
+    folders = split_write(checked, sinks.append_daily_budgets, target_root,
+                          f"{quarantine}/daily_budget_submissions", sinks.new_load_id())
+    return written(spark, folders, DAILY_DDL)
 
 
 def ingest_weekly_budgets(spark: SparkSession, root: str, target_root: str | None = None,
@@ -75,9 +95,9 @@ def ingest_weekly_budgets(spark: SparkSession, root: str, target_root: str | Non
     """Validate weekly-plan submissions and append the accepted ones to ``weekly_budget``."""
     target_root, quarantine = _targets(spark, "ingest_weekly_budgets", target_root, quarantine)
     checked = IG.validate_weekly_budgets(read_submissions(spark, root, "budget_submissions"))
-    split_write(checked, sinks.append_weekly_budgets, target_root,
-                f"{quarantine}/weekly_budget_submissions", sinks.new_load_id())
-    return checked.select(*WEEKLY_OUTPUT)
+    folders = split_write(checked, sinks.append_weekly_budgets, target_root,
+                          f"{quarantine}/weekly_budget_submissions", sinks.new_load_id())
+    return written(spark, folders, WEEKLY_DDL)
 
 
 def parse_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest as IG
-from ledgerlens.plans.ingest_jobs import EXPENSE_OUTPUT, split_write, write_expense_batch
+from ledgerlens.plans.ingest_jobs import EXPENSE_DDL, EXPENSE_OUTPUT, split_write, write_expense_batch, written
 from ledgerlens.sources import sinks
 
 
@@ -80,10 +80,7 @@ def stream_budget_submissions(spark: SparkSession, source_dir: str, target_root:
 
 def ingested_expenses(spark: SparkSession, target_root: str, quarantine: str) -> DataFrame:
     """Everything the expense stream has stored: accepted ledger rows and quarantined rows."""
-    accepted = (spark.read.option("mergeSchema", True).parquet(f"{target_root}/daily_expenses")
-                .withColumn("reject_reason", F.lit(None).cast("string")))
-    rejected = spark.read.parquet(f"{quarantine}/expense_submissions")
-    return accepted.select(*EXPENSE_OUTPUT).unionByName(rejected.select(*EXPENSE_OUTPUT))
+    return written(spark, (f"{target_root}/daily_expenses", f"{quarantine}/expense_submissions"), EXPENSE_DDL)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:

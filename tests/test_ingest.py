@@ -141,3 +141,17 @@ def test_snapshot_copies_every_row(spark, data_dir, scratch):
     assert out["daily_expenses"] == ("daily_expenses", spark.read.parquet(f"{root}/daily_expenses.parquet").count())
     copy = spark.read.parquet(f"{scratch}/backup/Daily_budget")
     assert sorted(copy.collect()) == sorted(spark.read.parquet(f"{root}/daily_budget.parquet").collect())
+
+
+def test_ingest_with_every_row_rejected(spark, scratch):
+    from ledgerlens.plans.ingest_jobs import ingest_expense_submissions
+    root = f"{scratch}/root"
+    cols = "submission_id long, received_at timestamp_ntz, account_id long, entry_id long, expense_date string, " \
+           "transport string, food string, data string, other string, description string, note string"
+    # Made-up submissions whose dates are all impossible.
+    rows = [(1, dt.datetime(2024, 1, 1), 1, 1, "2024-02-30", "1", "1", "1", "1", None, None),
+            (2, dt.datetime(2024, 1, 1), 1, 2, "31/01/2024", "1", "1", "1", "1", None, None)]
+    spark.createDataFrame(rows, cols).write.parquet(f"{root}/expense_submissions.parquet")
+    out = ingest_expense_submissions(spark, root, f"{scratch}/ledger", f"{scratch}/quarantine")
+    assert sorted(r["reject_reason"] for r in out.collect()) == ["bad_date", "bad_date"]
+    assert spark.read.schema(EXPENSES).parquet(f"{scratch}/ledger/daily_expenses").count() == 0
