@@ -131,6 +131,7 @@ def union_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accepted_daily_budgets(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted daily-budget submissions as ``daily_budget`` rows."""
     checked = IG.validate_daily_budgets(read_submissions(spark, root, "budget_submissions"))
     columns = [f.name for f in TABLES["daily_budget"].fields]
     return checked.filter(F.col("reject_reason").isNull()).select(*columns)

@@ -56,97 +56,120 @@ def previous_period_entries(spark: SparkSession, root: str, start=S, end=E) -> D
 
 
 def daily_totals(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Spend per account and date with rows in the range."""
     return TS.daily_totals(ranged(spark, root, start, end))
 
 
 def daily_category_totals(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Per account and date: each category's spend (nulls as 0) and the total."""
     return TS.daily_category_totals(ranged(spark, root, start, end))
 
 
 def fill_daily_gaps(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Every date from each account's first to last observed date in the range, 0 where empty."""
     return TS.fill_daily_gaps(TS.daily_totals(ranged(spark, root, start, end)))
 
 
 def cumulative_spend(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Running total of daily spend per account, on dates with rows."""
     return TS.cumulative_spend(TS.daily_totals(ranged(spark, root, start, end)))
 
 
 def moving_average(spark: SparkSession, root: str, start=S, end=E, n: int = 7) -> DataFrame:
+    """Mean of each date's spend and up to ``n - 1`` earlier dates with rows."""
     return TS.moving_average(TS.daily_totals(ranged(spark, root, start, end)), n)
 
 
 def daily_timeline(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """The timeline per account and date: category spend, total, running total, 7-point average."""
     return TS.daily_timeline(ranged(spark, root, start, end))
 
 
 def weekly_totals(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Spend and entries per Monday-to-Sunday week (labelled by its Sunday), empty weeks 0."""
     return TS.weekly_totals(ranged(spark, root, start, end))
 
 
 def weekly_category_totals(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Per week: each category's spend and the total, empty weeks included."""
     return TS.weekly_category_totals(ranged(spark, root, start, end))
 
 
 def weekly_category_trend(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Weekly category spend in long form, four rows per account and week."""
     return TS.weekly_category_trend(ranged(spark, root, start, end))
 
 
 def week_over_week(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Change from the week before the last to the last week, for accounts with 3+ weeks."""
     return TS.week_over_week(ranged(spark, root, start, end))
 
 
 def monthly_totals(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Spend and entries per account and calendar month with rows."""
     return TS.monthly_totals(ranged(spark, root, start, end))
 
 
 def spend_kpis(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Total spend, entries, distinct dates and volatility of entry totals per account."""
     return M.spend_kpis(ranged(spark, root, start, end), start, end)
 
 
 def daily_spend_stats(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Mean, highest and lowest daily spend over the dates with rows."""
     return M.daily_spend_stats(ranged(spark, root, start, end), start, end)
 
 
 def burn_rate(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
+    """Spend in the week of ``as_of`` against each account's weekly budget setting."""
     return M.burn_rate(ranged(spark, root, start, end), start, end, as_of,
                        read_settings(spark, root), weekly_budget)
 
 
 def period_comparison(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """The range's spend against the period just before it, from the whole ledger."""
     return M.period_comparison(read_ledger(spark, root), start, end)
 
 
 def spending_profile(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
+    """Each account's spending-behaviour label with the figures that decide it."""
     return M.spending_profile(ranged(spark, root, start, end), start, end, as_of,
                               read_settings(spark, root), weekly_budget)
 
 
 def dashboard_overview(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
+    """The dashboard's headline row per account."""
     return M.dashboard_overview(read_ledger(spark, root), start, end, as_of,
                                 read_settings(spark, root), weekly_budget)
 
 
 def weekday_profile(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Entries, total and mean entry total per account and observed weekday."""
     return B.weekday_profile(ranged(spark, root, start, end))
 
 
 def category_totals(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """The range's spend in each of the four categories per account, zeros included."""
     return B.category_totals(ranged(spark, root, start, end))
 
 
 def category_share(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Each category's percentage of the account's spend, unrounded and to one decimal."""
     return B.category_share(ranged(spark, root, start, end))
 
 
 def daily_spend_histogram(spark: SparkSession, root: str, start=S, end=E, bins: int = 20) -> DataFrame:
+    """Days per twentieth of each account's daily-spend span."""
     return B.daily_spend_histogram(ranged(spark, root, start, end), bins)
 
 
 def calendar_heatmap(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """Spend by weekday and ISO week number per account, long form."""
     return B.calendar_heatmap(ranged(spark, root, start, end))
 
 
 def calendar_heatmap_wide(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
+    """The weekday-by-ISO-week spend matrix: seven rows per account, one column per week."""
     return B.calendar_heatmap_wide(ranged(spark, root, start, end))
 
 
@@ -219,6 +242,7 @@ def account_dashboards(spark: SparkSession, root: str, as_of=A) -> DataFrame:
 
 
 def dashboard_figures(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
+    """Every headline figure per account, the input of the formatted summaries."""
     return M.dashboard_figures(read_ledger(spark, root), start, end, as_of,
                                read_settings(spark, root), weekly_budget)
 
