@@ -2,6 +2,8 @@
 
     python -m ledgerlens <job> <root> <output> [--format parquet|csv] [--param key=value ...]
 
+The output folder must not exist yet.
+
 Parameters are passed to the job as keyword arguments (dates as ``yyyy-MM-dd``).
 ``python -m ledgerlens --list`` prints the job names.
 """
@@ -40,7 +42,7 @@ def main(argv=None) -> int:
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(f"ledgerlens-{args.job}")
     result = JOBS[args.job](spark, args.root, **{k: _value(v) for k, v in params.items()})
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.options(**CSV_WRITE).csv(args.output)
     else:

@@ -20,6 +20,7 @@ from ledgerlens.schema import TABLES
 from ledgerlens.sources.tables import CSV_READ, CSV_WRITE, EXPENSE_MONTH, conform
 
 LOAD_ID = "load_id"
+STREAM_PREFIX = "stream-"
 
 
 def new_load_id(prefix: str = "batch") -> str:
@@ -27,8 +28,13 @@ def new_load_id(prefix: str = "batch") -> str:
 
 
 def _append(rows: DataFrame, table_path: str, load_id: str, partition_cols=()) -> str:
+    """Write ``rows`` as the table's ``load_id`` folder.
+
+    A new load id makes a new folder; only a stream batch, whose load id is its batch
+    number, may find its own earlier, failed attempt there and replace it.
+    """
     target = f"{table_path.rstrip('/')}/{LOAD_ID}={load_id}"
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite" if load_id.startswith(STREAM_PREFIX) else "errorifexists")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(target)
@@ -70,17 +76,19 @@ def overwrite_table(spark: SparkSession, rows: DataFrame, table_path: str, stagi
     """Replace a table's whole contents with ``rows`` and return the table read back.
 
     ``rows`` may read the table being replaced, so they are first written to
-    ``staging_path`` and the table is then rewritten from that copy. No index or
-    position column is written.
+    ``staging_path`` (a new folder) and the table is then rewritten from that copy. No
+    index or position column is written. Replacing ``table_path`` is the purpose of
+    this function; the staged copy stays, so a failed rewrite can be repeated from it.
     """
     if schema is not None:
         rows = conform(rows, schema)
-    rows.write.mode("overwrite").parquet(staging_path)
+    rows.write.mode("errorifexists").parquet(staging_path)
     spark.read.parquet(staging_path).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
-def write_dataset(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_dataset(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as a Parquet dataset; by default an existing folder is an error."""
     df.write.mode(mode).parquet(path)
     return path
 
@@ -95,8 +103,11 @@ def stamped(path: str, day=None, with_time: bool = False) -> str:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV with a header; any text reads back unchanged with ``read_csv``."""
-    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    """Write ``df`` as CSV with a header; any text reads back unchanged with ``read_csv``.
+
+    An existing folder is an error: exports never replace earlier files.
+    """
+    df.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
     return path
 
 

@@ -25,7 +25,7 @@ def file_stream(spark: SparkSession, source_dir: str, pattern: str | None = None
 
 
 def _batch_load_id(name: str, epoch: int) -> str:
-    return f"stream-{name}-{epoch:012d}"
+    return f"{sinks.STREAM_PREFIX}{name}-{epoch:012d}"
 
 
 def run_stream(query_df: DataFrame, handler, checkpoint: str, once: bool = True,
