@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +34,12 @@ def parse_amount(c: Column) -> Column:
             .when(text.rlike(PLAIN_DECIMAL), text.try_cast(MONEY)))
 
 
+def row_total_sql(categories=CATEGORIES) -> str:
+    """SQL text of a row's total: the category amounts summed, a null amount as 0."""
+    parts = " + ".join(f"coalesce({c}, CAST(0 AS DECIMAL(18,2)))" for c in categories)
+    return f"CAST({parts} AS DECIMAL(18,2))"
+
+
 def row_total(categories=CATEGORIES) -> Column:
     """Sum of the category amounts of a row, a null amount counting as 0."""
-    parts = [F.coalesce(F.col(c), F.lit(0).cast(MONEY)) for c in categories]
-    return money(reduce(lambda a, b: a + b, parts))
+    return F.expr(row_total_sql(categories))

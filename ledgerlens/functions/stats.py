@@ -1,4 +1,9 @@
-"""Numeric expressions: guarded ratios, exact moments and correct rounding."""
+"""Numeric expressions: guarded ratios, exact moments and correct rounding.
+
+The helpers accept a column name or SQL expression text (one parse on the JVM side) or a
+``Column``. Text is preferred on hot paths: building a long expression from ``Column``
+calls costs one gateway round trip per call.
+"""
 
 from __future__ import annotations
 
@@ -15,53 +20,87 @@ def guarded_ratio(a: Column, b: Column) -> Column:
     return F.when(b > 0, to_double(a) / to_double(b)).otherwise(F.lit(0.0))
 
 
-def sample_sd(n: Column, s: Column, ss: Column) -> Column:
+def sample_sd_sql(n: str, s: str, ss: str) -> str:
+    """SQL text of the sample standard deviation from count, sum and sum of squares."""
+    return (f"CASE WHEN {n} > 1 THEN sqrt(greatest(CAST(CAST({n} AS DECIMAL(20,0)) * {ss} - {s} * {s} AS DOUBLE), 0.0)"
+            f" / (CAST({n} AS DOUBLE) * CAST({n} - 1 AS DOUBLE))) END")
+
+
+def sample_sd(n, s, ss) -> Column:
     """Sample standard deviation from the count, sum and sum of squares.
 
     ``n * ss - s * s`` is computed exactly in decimal arithmetic, so the result does
     not depend on how the rows were partitioned, and equal values give exactly 0.
-    Null for fewer than two values.
+    Null for fewer than two values. Arguments are column names (or SQL text) or Columns.
     """
+    if all(isinstance(x, str) for x in (n, s, ss)):
+        return F.expr(sample_sd_sql(n, s, ss))
     numerator = to_double(n.cast("decimal(20,0)") * ss - s * s)
     denominator = to_double(n) * to_double(n - 1)
     return F.when(n > 1, F.sqrt(F.greatest(numerator, F.lit(0.0)) / denominator))
 
 
-def zscore(x: Column, n: Column, s: Column, sd: Column) -> Column:
+def zscore(x, n, s, sd) -> Column:
     """``(x - s / n) / sd``, with the deviation ``n * x - s`` taken exactly."""
+    if all(isinstance(v, str) for v in (x, n, s, sd)):
+        return F.expr(f"CAST(CAST({n} AS DECIMAL(20,0)) * {x} - {s} AS DOUBLE) / (CAST({n} AS DOUBLE) * {sd})")
     return to_double(n.cast("decimal(20,0)") * x - s) / (to_double(n) * sd)
 
 
-def _two_product(a: Column, b: float):
-    """Dekker's exact product: ``a * b == hi + lo`` exactly."""
-    split = 134217729.0
-    hi = a * F.lit(b)
-    ca = a * F.lit(split)
-    a_hi = ca - (ca - a)
-    a_lo = a - a_hi
-    cb = b * split
-    b_hi = cb - (cb - b)
-    b_lo = b - b_hi
-    lo = ((a_hi * F.lit(b_hi) - hi) + a_hi * F.lit(b_lo) + a_lo * F.lit(b_hi)) + a_lo * F.lit(b_lo)
-    return hi, lo
+# Veltkamp's splitting constant, 2**27 + 1, for Dekker's exact product.
+_SPLIT = 134217729.0
+
 
+def round_half_even_sql(x: str, digits: int) -> str:
+    """SQL text rounding the double ``x`` to ``digits`` decimals by its exact binary value.
 
-def round_half_even(x: Column, digits: int) -> Column:
+    With ``hi + lo`` the exact product ``x * 10**digits`` (Dekker), the value is above,
+    below or exactly on the half-way point when ``(hi - floor(hi) - 0.5) + lo`` is
+    positive, negative or zero; exact ties go to the even neighbour.
+    """
+    scale = float(10 ** digits)
+    b_hi = scale * _SPLIT - (scale * _SPLIT - scale)
+    b_lo = scale - b_hi
+    v = f"CAST({x} AS DOUBLE)"
+    hi = f"({v} * {scale!r})"
+    a_hi = f"(({v} * {_SPLIT!r}) - (({v} * {_SPLIT!r}) - {v}))"
+    a_lo = f"({v} - {a_hi})"
+    lo = (f"((({a_hi} * {b_hi!r} - {hi}) + {a_hi} * {b_lo!r} + {a_lo} * {b_hi!r}) + {a_lo} * {b_lo!r})")
+    base = f"CAST(floor({hi}) AS DOUBLE)"
+    excess = f"(({hi} - {base} - 0.5) + {lo})"
+    rounded = (f"CASE WHEN {excess} > 0 THEN {base} + 1.0 WHEN {excess} < 0 THEN {base} "
+               f"WHEN pmod({base}, 2.0) = 0 THEN {base} ELSE {base} + 1.0 END")
+    big = 2.0 ** 52 / scale
+    return (f"CASE WHEN {v} IS NULL OR isnan({v}) OR abs({v}) >= {big!r} THEN {v} "
+            f"ELSE {rounded} / {scale!r} + 0.0 END")
+
+
+def round_half_even(x, digits: int) -> Column:
     """Round a double to ``digits`` decimals by its exact binary value.
 
     Exact ties go to the even digit; every other value goes to the nearer neighbour,
     judged on the exact value rather than on a rounded ``x * 10**digits``. This is
-    the rounding of Python's ``round`` and of C's ``printf``.
+    the rounding of Python's ``round`` and of C's ``printf``. ``x`` is a column name,
+    SQL text or a Column.
     """
-    x = to_double(x)
+    if isinstance(x, str):
+        return F.expr(round_half_even_sql(x, digits))
+    return _round_column(x.cast("double"), digits)
+
+
+def _round_column(x: Column, digits: int) -> Column:
     scale = float(10 ** digits)
-    hi, lo = _two_product(x, scale)
+    hi = x * F.lit(scale)
+    ca = x * F.lit(_SPLIT)
+    a_hi = ca - (ca - x)
+    a_lo = x - a_hi
+    b_hi = scale * _SPLIT - (scale * _SPLIT - scale)
+    b_lo = scale - b_hi
+    lo = ((a_hi * F.lit(b_hi) - hi) + a_hi * F.lit(b_lo) + a_lo * F.lit(b_hi)) + a_lo * F.lit(b_lo)
     base = F.floor(hi).cast("double")
     excess = (hi - base - F.lit(0.5)) + lo
     up = base + F.lit(1.0)
-    even_base = F.pmod(base, F.lit(2.0)) == 0
-    rounded = (F.when(excess > 0, up)
-               .when(excess < 0, base)
-               .otherwise(F.when(even_base, base).otherwise(up)))
+    rounded = (F.when(excess > 0, up).when(excess < 0, base)
+               .otherwise(F.when(F.pmod(base, F.lit(2.0)) == 0, base).otherwise(up)))
     big = F.abs(x) >= F.lit(2.0 ** 52 / scale)
     return F.when(x.isNull() | F.isnan(x), x).when(big, x).otherwise(rounded / F.lit(scale) + F.lit(0.0))

@@ -30,14 +30,13 @@ def daily_series(daily: DataFrame, keys=("account_id",)) -> DataFrame:
 
 def with_zscores(series: DataFrame, keys=("account_id",)) -> DataFrame:
     """Add ``mean``, ``sd`` (1 when 0 or undefined) and ``z`` over each account's series."""
-    w = Window.partitionBy(*keys)
-    stats = series.withColumns({"_n": F.count(F.lit(1)).over(w), "_s": F.sum("total").over(w),
-                                "_ss": F.sum(F.col("total") * F.col("total")).over(w)})
-    n, s = F.col("_n"), F.col("_s")
-    raw_sd = LF.sample_sd(n, s, F.col("_ss"))
-    return (stats.withColumns({"mean": LF.to_double(s) / n, "sd": F.when(raw_sd > 0, raw_sd).otherwise(F.lit(1.0))})
-            .withColumn("z", LF.zscore(F.col("total"), n, s, F.col("sd")))
-            .drop("_n", "_s", "_ss"))
+    over = f"OVER (PARTITION BY {', '.join(keys)})"
+    stats = series.selectExpr("*", f"count(1) {over} AS _n", f"sum(total) {over} AS _s",
+                              f"sum(total * total) {over} AS _ss")
+    raw_sd = LF.sample_sd_sql("_n", "_s", "_ss")
+    scored = stats.selectExpr("*", "CAST(_s AS DOUBLE) / _n AS mean",
+                              f"CASE WHEN {raw_sd} > 0 THEN {raw_sd} ELSE 1.0 END AS sd")
+    return scored.withColumn("z", LF.zscore("total", "_n", "_s", "sd")).drop("_n", "_s", "_ss")
 
 
 def zscores_from_daily(daily: DataFrame, keys=("account_id",)) -> DataFrame:
@@ -81,7 +80,7 @@ def anomalous_days(flags: DataFrame) -> DataFrame:
 
 def anomaly_details(anomalies: DataFrame, keys=("account_id",)) -> DataFrame:
     """Anomalous dates with rounded z, severity and rank by size of deviation."""
-    zr = LF.round_half_even(F.col("z"), 2)
+    zr = LF.round_half_even("z", 2)
     severity = (F.when(F.abs(F.col("z_rounded")) > 3, "High")
                 .when(F.abs(F.col("z_rounded")) > 2, "Medium").otherwise("Low"))
     rank_w = Window.partitionBy(*keys).orderBy(F.abs(F.col("z_rounded")).desc(), "expense_date")

@@ -28,7 +28,7 @@ def dominant_category(df: DataFrame, keys=("account_id",)) -> DataFrame:
                         share.alias("share")).filter(F.col("share") > 40)
     return found.select(
         *keys, "category", "amount", "share",
-        _category_message(F.col("category"), F.col("share")).alias("message"),
+        _category_message("category", "share").alias("message"),
         F.concat(F.lit("Set a budget for "), F.col("category")).alias("suggestion"))
 
 
@@ -44,21 +44,21 @@ def budget_alert(df: DataFrame, start, end, as_of, settings: DataFrame | None =
     figures = with_burn_rate(with_settings(figures, settings, keys, weekly_budget=weekly_budget))
     over = figures.filter(F.col("burn_rate") > 100)
     budget = F.col("weekly_budget").cast("decimal(18,2)")
-    overspend = LF.money(F.col("weekly_spend") - budget)
+    over = over.withColumn("overspend", LF.money(F.col("weekly_spend") - budget))
     return over.select(
         *keys, "burn_rate", F.lit(days_left).alias("days_left"),
         (LF.to_double(budget - F.col("total_spend")) / days_left).alias("daily_limit"),
-        overspend.alias("overspend"),
-        _budget_message(F.col("burn_rate")).alias("message"),
-        _budget_suggestion(overspend, days_left).alias("suggestion"))
+        "overspend",
+        _budget_message("burn_rate").alias("message"),
+        _budget_suggestion("overspend", days_left).alias("suggestion"))
 
 
 def trend_insight(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """A week-over-week change larger than 10% in either direction."""
     wow = week_over_week(df, keys).filter(F.abs(F.col("change_pct")) > 10)
     return wow.select(
-        *keys, "change_pct", _direction(F.col("change_pct")).alias("direction"),
-        _trend_message(F.col("change_pct")).alias("message"),
+        *keys, "change_pct", _direction("change_pct").alias("direction"),
+        _trend_message("change_pct").alias("message"),
         F.lit("Check what changed").alias("suggestion"))
 
 
@@ -74,13 +74,12 @@ def peak_weekday(df: DataFrame, keys=("account_id",)) -> DataFrame:
                                      F.count(F.lit(1)).alias("_days"))
     hi, lo = F.col("_peak.mean"), F.col("_lo")
     ok = (F.col("_days") >= 2) & (hi > 0) & ((lo == 0) | (hi / lo > 2))
-    uplift = F.when(lo != 0, (hi / lo - 1) * 100)
-    message = F.when(uplift.isNull(), F.concat(F.col("_peak.day_name"), F.lit(" is the peak day"))) \
-        .otherwise(F.concat(F.col("_peak.day_name"), F.lit(" is the peak day (+"),
-                            LF.format_fixed(uplift, 0), F.lit("%)")))
-    return per.filter(ok).select(*keys, F.col("_peak.day_of_week").alias("day_of_week"),
-                                 F.col("_peak.day_name").alias("day_name"),
-                                 hi.alias("peak_mean"), uplift.alias("uplift"), message.alias("message"))
+    found = per.filter(ok).withColumn("uplift", F.when(lo != 0, (hi / lo - 1) * 100))
+    message = F.expr("CASE WHEN uplift IS NULL THEN concat(_peak.day_name, ' is the peak day') "
+                     f"ELSE concat(_peak.day_name, ' is the peak day (+', {_fixed('uplift', 0)}, '%)') END")
+    return found.select(*keys, F.col("_peak.day_of_week").alias("day_of_week"),
+                        F.col("_peak.day_name").alias("day_name"),
+                        hi.alias("peak_mean"), "uplift", message.alias("message"))
 
 
 def weekend_ratio(df: DataFrame, keys=("account_id",)) -> DataFrame:
@@ -96,8 +95,7 @@ def weekend_ratio(df: DataFrame, keys=("account_id",)) -> DataFrame:
     we, wd = LF.to_double(F.col("weekend_spend")), LF.to_double(F.col("weekday_spend"))
     ratio = F.when(F.col("weekday_spend").isNull(), we).when(wd == 0, F.lit(0.0)).otherwise(we / wd)
     out = sums.withColumn("ratio", ratio).withColumn("flagged", F.col("ratio") > 1.5)
-    message = F.when(F.col("flagged"), F.concat(F.lit("Weekend spend is "), LF.format_fixed(F.col("ratio"), 1),
-                                                F.lit("x weekday spend")))
+    message = F.expr(f"CASE WHEN flagged THEN concat('Weekend spend is ', {_fixed('ratio', 1)}, 'x weekday spend') END")
     return out.select(*keys, "weekend_spend", "weekday_spend", "ratio", "flagged", message.alias("message"))
 
 
@@ -127,26 +125,28 @@ def insights(df: DataFrame, start, end, as_of, settings: DataFrame | None = None
         F.max(F.datediff(F.col("_last"), F.col("_first"))).alias("_span"))
     per = with_burn_rate(with_settings(per, settings, keys, weekly_budget=weekly_budget))
 
-    # category: the top category above 40% of a positive spend
     cells = F.array(*[F.struct(F.col(c).alias("amount"), F.lit(-i).alias("neg_pos"),
                                F.lit(c).alias("category")) for i, c in enumerate(CATEGORIES)])
-    top = F.array_max(cells)
-    total = F.col("total_spend")
-    share = LF.to_double(top["amount"]) / LF.to_double(total) * 100
-    category = F.struct(((total > 0) & (share > 40)).alias("found"), F.lit("category").alias("type"),
-                        _category_message(top["category"], share).alias("message"),
-                        F.concat(F.lit("Set a budget for "), top["category"]).alias("suggestion"))
+    prev = F.col("_previous_total")
+    per = per.withColumn("_top", F.array_max(cells)).withColumns({
+        "_share": LF.to_double(F.col("_top.amount")) / LF.to_double(F.col("total_spend")) * 100,
+        "_overspend": LF.money(F.col("weekly_spend") - F.col("weekly_budget").cast("decimal(18,2)")),
+        "_change": F.when(prev > 0, LF.to_double(F.col("_last_total") - prev) / LF.to_double(prev) * 100)
+                    .otherwise(F.lit(0.0)),
+    })
+    # category: the top category above 40% of a positive spend
+    category = F.struct(((F.col("total_spend") > 0) & (F.col("_share") > 40)).alias("found"),
+                        F.lit("category").alias("type"), _category_message("_top.category", "_share").alias("message"),
+                        F.concat(F.lit("Set a budget for "), F.col("_top.category")).alias("suggestion"))
     # budget: the week's spend above the weekly budget
     days_left = days_left_in_week(as_of)
-    overspend = LF.money(F.col("weekly_spend") - F.col("weekly_budget").cast("decimal(18,2)"))
     budget = F.struct((F.col("burn_rate") > 100).alias("found"), F.lit("budget").alias("type"),
-                      _budget_message(F.col("burn_rate")).alias("message"),
-                      _budget_suggestion(overspend, days_left).alias("suggestion"))
+                      _budget_message("burn_rate").alias("message"),
+                      _budget_suggestion("_overspend", days_left).alias("suggestion"))
     # trend: last week against the week before, with three or more weeks
-    prev = F.col("_previous_total")
-    change = F.when(prev > 0, LF.to_double(F.col("_last_total") - prev) / LF.to_double(prev) * 100).otherwise(F.lit(0.0))
-    trend = F.struct(((F.col("_span") >= 14) & (F.abs(change) > 10)).alias("found"), F.lit("trend").alias("type"),
-                     _trend_message(change).alias("message"), F.lit("Check what changed").alias("suggestion"))
+    trend = F.struct(((F.col("_span") >= 14) & (F.abs(F.col("_change")) > 10)).alias("found"),
+                     F.lit("trend").alias("type"), _trend_message("_change").alias("message"),
+                     F.lit("Check what changed").alias("suggestion"))
 
     found = F.filter(F.array(category, budget, trend), lambda x: x["found"])
     numbered = F.transform(found, lambda x, i: F.struct((i + 1).alias("position"), x["type"].alias("type"),
@@ -155,25 +155,30 @@ def insights(df: DataFrame, start, end, as_of, settings: DataFrame | None = None
     return per.select(*keys, F.inline(numbered))
 
 
-def _category_message(category, share):
-    return F.concat(LF.initial_cap(category), F.lit(" is "), LF.format_fixed(share, 0), F.lit("% of spending"))
+def _fixed(x: str, digits: int) -> str:
+    return f"format_string('%.{digits}f', {LF.round_half_even_sql(x, digits)})"
+
+
+def _category_message(category: str, share: str) -> F.Column:
+    return F.expr(f"concat(upper(substr({category}, 1, 1)), substr({category}, 2), ' is ', "
+                  f"{_fixed(share, 0)}, '% of spending')")
 
 
-def _budget_message(burn):
-    return F.concat(LF.format_fixed(burn, 0), F.lit("% of the weekly budget is spent"))
+def _budget_message(burn: str) -> F.Column:
+    return F.expr(f"concat({_fixed(burn, 0)}, '% of the weekly budget is spent')")
 
 
-def _budget_suggestion(overspend, days_left: int):
-    return F.concat(F.lit("Over by ₵"), overspend.cast("string"), F.lit(f" with {days_left} days left"))
+def _budget_suggestion(overspend: str, days_left: int) -> F.Column:
+    return F.expr(f"concat('Over by ₵', CAST({overspend} AS STRING), ' with {days_left} days left')")
 
 
-def _direction(change):
-    return F.when(change > 0, "increased").otherwise("decreased")
+def _direction(change: str) -> F.Column:
+    return F.expr(f"CASE WHEN {change} > 0 THEN 'increased' ELSE 'decreased' END")
 
 
-def _trend_message(change):
-    return F.concat(F.lit("Spending "), _direction(change), F.lit(" "), LF.format_fixed(F.abs(change), 0),
-                    F.lit("% week over week"))
+def _trend_message(change: str) -> F.Column:
+    return F.expr(f"concat('Spending ', CASE WHEN {change} > 0 THEN 'increased' ELSE 'decreased' END, ' ', "
+                  f"{_fixed(f'abs({change})', 0)}, '% week over week')")
 
 
 def days_left_in_week(as_of) -> int:

@@ -45,10 +45,9 @@ def account_figures(daily: DataFrame, start, end, as_of=None, keys=("account_id"
     prev = in_range(*previous_bounds(start, end))
     aggs.append(LF.money(F.coalesce(_sum_if(prev, "total"), LF.zero())).alias("previous_spend"))
     figures = daily.groupBy(*keys).agg(*aggs).filter(F.col("total_days") > 0)
-    n, s = F.col("transactions_count"), F.col("total_spend")
     return figures.withColumns({
-        "avg_daily": LF.to_double(s) / F.col("total_days"),
-        "volatility": LF.sample_sd(n, s, F.col("_total_sq")),
+        "avg_daily": F.expr("CAST(total_spend AS DOUBLE) / total_days"),
+        "volatility": LF.sample_sd("transactions_count", "total_spend", "_total_sq"),
     }).drop("_total_sq")
 
 

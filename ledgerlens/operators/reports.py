@@ -15,19 +15,19 @@ def _rows(figures: DataFrame, keys, items) -> DataFrame:
     return figures.select(*keys, F.inline(cells))
 
 
-def _rate(c) -> F.Column:
-    return F.concat(LF.format_fixed(c, 1), F.lit("%"))
+def _rate(name: str) -> F.Column:
+    return F.expr(f"concat(format_string('%.1f', {LF.round_half_even_sql(name, 1)}), '%')")
 
 
 def summary_statistics(figures: DataFrame, keys=("account_id",)) -> DataFrame:
     """Six ordered ``(metric, value)`` text rows per account from the dashboard figures."""
     return _rows(figures, keys, [
-        ("Total Spending", LF.format_money(F.col("total_spend"))),
-        ("Average Daily Spend", LF.format_money(F.col("avg_daily"), exact=False)),
-        ("Number of Transactions", F.col("transactions_count").cast("string")),
-        ("Days with Data", F.col("total_days").cast("string")),
-        ("Highest Daily Spend", LF.format_money(F.col("max_daily"))),
-        ("Weekly Budget Utilization", _rate(F.col("burn_rate"))),
+        ("Total Spending", LF.format_money("total_spend")),
+        ("Average Daily Spend", LF.format_money("avg_daily", exact=False)),
+        ("Number of Transactions", F.expr("CAST(transactions_count AS STRING)")),
+        ("Days with Data", F.expr("CAST(total_days AS STRING)")),
+        ("Highest Daily Spend", LF.format_money("max_daily")),
+        ("Weekly Budget Utilization", _rate("burn_rate")),
     ])
 
 
@@ -36,7 +36,7 @@ def period_summary(figures: DataFrame, start, end, keys=("account_id",)) -> Data
     period = f"{as_date(start).isoformat()} to {as_date(end).isoformat()}"
     return _rows(figures, keys, [
         ("Period", F.lit(period)),
-        ("Total Spend", LF.format_money(F.col("total_spend"))),
-        ("Avg Daily", LF.format_money(F.col("avg_daily"), exact=False)),
-        ("Budget Utilization", _rate(F.col("burn_rate"))),
+        ("Total Spend", LF.format_money("total_spend")),
+        ("Avg Daily", LF.format_money("avg_daily", exact=False)),
+        ("Budget Utilization", _rate("burn_rate")),
     ])

@@ -32,11 +32,9 @@ def rollup(df: DataFrame, by=(), keys=("account_id",), categories=CATEGORIES) ->
             names.append(item[0])
         else:
             names.append(item)
-    aggs = [F.count(F.lit(1)).alias("entries"),
-            LF.money(F.sum("total")).alias("total"),
-            F.sum(F.col("total") * F.col("total")).alias("total_sq")]
-    aggs += [LF.money(F.sum(F.coalesce(F.col(c), LF.zero()))).alias(c) for c in categories]
-    return df.groupBy(*keys, *names).agg(*aggs)
+    aggs = ["count(1) AS entries", "CAST(sum(total) AS DECIMAL(18,2)) AS total", "sum(total * total) AS total_sq"]
+    aggs += [f"CAST(sum(coalesce({c}, CAST(0 AS DECIMAL(18,2)))) AS DECIMAL(18,2)) AS {c}" for c in categories]
+    return df.groupBy(*keys, *names).agg(*[F.expr(a) for a in aggs])
 
 
 def daily_rollup(df: DataFrame, keys=("account_id",), categories=CATEGORIES) -> DataFrame:
@@ -64,18 +62,25 @@ def fill_gaps(series: DataFrame, date_col: str, step_days: int, keys=("account_i
     columns keep their value on filled rows (per-account constants); other columns are
     null there; ``observed`` tells the two apart.
     """
-    w = Window.partitionBy(*keys).orderBy(date_col)
-    with_next = series.withColumn("_next", F.lead(date_col).over(w))
-    upto = F.coalesce(F.date_sub(F.col("_next"), step_days), F.col(date_col))
-    steps = F.sequence(F.col(date_col), upto, F.expr(f"interval {step_days} days"))
-    exploded = with_next.withColumn("_d", F.explode(steps)).drop("_next")
-    observed = F.col("_d") == F.col(date_col)
-    cols = {c: F.when(observed, F.col(c)) for c in series.columns if c not in (*keys, date_col, *carry)}
-    cols.update({c: F.when(observed, F.col(c)).otherwise(LF.zero()) for c in values})
-    cols.update({c: F.when(observed, F.col(c)).otherwise(F.lit(0).cast("bigint")) for c in counts})
-    cols["observed"] = observed
-    return (exploded.withColumns(cols).drop(date_col).withColumnRenamed("_d", date_col)
-            .select(*keys, date_col, *[c for c in series.columns if c not in (*keys, date_col)], "observed"))
+    part = ", ".join(keys)
+    with_next = series.withColumn("_next", F.expr(f"lead({date_col}) OVER (PARTITION BY {part} ORDER BY {date_col})"))
+    others = [c for c in series.columns if c not in (*keys, date_col)]
+    exploded = with_next.selectExpr(
+        *keys, date_col, *others,
+        f"explode(sequence({date_col}, coalesce(date_sub(_next, {step_days}), {date_col}), "
+        f"interval {step_days} days)) AS _d")
+    hit = f"_d = {date_col}"
+
+    def value(c):
+        if c in values:
+            return f"CASE WHEN {hit} THEN {c} ELSE CAST(0 AS DECIMAL(18,2)) END AS {c}"
+        if c in counts:
+            return f"CASE WHEN {hit} THEN {c} ELSE CAST(0 AS BIGINT) END AS {c}"
+        if c in carry:
+            return c
+        return f"CASE WHEN {hit} THEN {c} END AS {c}"
+
+    return exploded.selectExpr(*keys, f"_d AS {date_col}", *[value(c) for c in others], f"{hit} AS observed")
 
 
 def fill_daily_gaps(daily: DataFrame, keys=("account_id",)) -> DataFrame:

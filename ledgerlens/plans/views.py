@@ -231,9 +231,8 @@ def account_dashboards(spark: SparkSession, root: str, as_of=A) -> DataFrame:
         F.sum("total_sq").alias("_total_sq"),
         LF.money(F.coalesce(F.sum(F.when(P.in_range(monday, sunday), F.col("total"))), LF.zero())).alias("weekly_spend"),
         F.count(F.when(F.abs(F.col("z")) > F.col("sensitivity") / 5.0, F.lit(1))).alias("anomaly_days"))
-    n, s = F.col("transactions_count"), F.col("total_spend")
-    figures = figures.withColumns({"avg_daily": LF.to_double(s) / F.col("total_days"),
-                                   "volatility": LF.sample_sd(n, s, F.col("_total_sq"))})
+    figures = figures.withColumns({"avg_daily": F.expr("CAST(total_spend AS DOUBLE) / total_days"),
+                                   "volatility": LF.sample_sd("transactions_count", "total_spend", "_total_sq")})
     figures = M.with_burn_rate(figures)
     figures = figures.withColumn("profile", M.profile_label(F.col("burn_rate"), F.col("volatility"),
                                                             F.col("avg_daily")))
