@@ -51,44 +51,21 @@ def zscore(x, n, s, sd) -> Column:
 _SPLIT = 134217729.0
 
 
-def round_half_even_sql(x: str, digits: int) -> str:
-    """SQL text rounding the double ``x`` to ``digits`` decimals by its exact binary value.
-
-    With ``hi + lo`` the exact product ``x * 10**digits`` (Dekker), the value is above,
-    below or exactly on the half-way point when ``(hi - floor(hi) - 0.5) + lo`` is
-    positive, negative or zero; exact ties go to the even neighbour.
-    """
-    scale = float(10 ** digits)
-    b_hi = scale * _SPLIT - (scale * _SPLIT - scale)
-    b_lo = scale - b_hi
-    v = f"CAST({x} AS DOUBLE)"
-    hi = f"({v} * {scale!r})"
-    a_hi = f"(({v} * {_SPLIT!r}) - (({v} * {_SPLIT!r}) - {v}))"
-    a_lo = f"({v} - {a_hi})"
-    lo = (f"((({a_hi} * {b_hi!r} - {hi}) + {a_hi} * {b_lo!r} + {a_lo} * {b_hi!r}) + {a_lo} * {b_lo!r})")
-    base = f"CAST(floor({hi}) AS DOUBLE)"
-    excess = f"(({hi} - {base} - 0.5) + {lo})"
-    rounded = (f"CASE WHEN {excess} > 0 THEN {base} + 1.0 WHEN {excess} < 0 THEN {base} "
-               f"WHEN pmod({base}, 2.0) = 0 THEN {base} ELSE {base} + 1.0 END")
-    big = 2.0 ** 52 / scale
-    return (f"CASE WHEN {v} IS NULL OR isnan({v}) OR abs({v}) >= {big!r} THEN {v} "
-            f"ELSE {rounded} / {scale!r} + 0.0 END")
-
-
 def round_half_even(x, digits: int) -> Column:
     """Round a double to ``digits`` decimals by its exact binary value.
 
     Exact ties go to the even digit; every other value goes to the nearer neighbour,
     judged on the exact value rather than on a rounded ``x * 10**digits``. This is
     the rounding of Python's ``round`` and of C's ``printf``. ``x`` is a column name,
-    SQL text or a Column.
+    SQL text or a Column. (Built from Column calls on purpose: the shared sub-trees
+    keep the generated code small, which compiles faster than the same rule as text.)
     """
-    if isinstance(x, str):
-        return F.expr(round_half_even_sql(x, digits))
-    return _round_column(x.cast("double"), digits)
+    column = F.expr(x) if isinstance(x, str) else x
+    return _round_column(column.cast("double"), digits)
 
 
 def _round_column(x: Column, digits: int) -> Column:
+    """Dekker's exact product ``x * 10**digits == hi + lo``, then the half-way test."""
     scale = float(10 ** digits)
     hi = x * F.lit(scale)
     ca = x * F.lit(_SPLIT)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CURRENCY
-from ledgerlens.functions.stats import round_half_even, round_half_even_sql
+from ledgerlens.functions.stats import round_half_even
 
 
 def format_money(c, exact: bool = True) -> Column:
@@ -15,17 +15,13 @@ def format_money(c, exact: bool = True) -> Column:
     ``exact`` marks a decimal amount; a double is first rounded to cents. ``c`` is a
     column name (or SQL text) or a Column.
     """
-    if isinstance(c, str):
-        value = c if exact else round_half_even_sql(c, 2)
-        return F.expr(f"concat('{CURRENCY}', format_number({value}, 2))")
+    c = F.expr(c) if isinstance(c, str) else c
     value = c if exact else round_half_even(c, 2)
     return F.concat(F.lit(CURRENCY), F.format_number(value, 2))
 
 
 def format_fixed(c, digits: int) -> Column:
     """A double with exactly ``digits`` decimals and no separators (``125.0``)."""
-    if isinstance(c, str):
-        return F.expr(f"format_string('%.{digits}f', {round_half_even_sql(c, digits)})")
     return F.format_string(f"%.{digits}f", round_half_even(c, digits))
 
 

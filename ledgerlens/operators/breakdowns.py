@@ -40,9 +40,9 @@ def category_share(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """Each category's percentage of the account's spend; null when the spend is 0."""
     wide = category_sums(df, keys)
     long = unpivot_categories(wide, [*keys, "total"])
-    share = "CASE WHEN total != 0 THEN CAST(amount AS DOUBLE) / CAST(total AS DOUBLE) * 100 END"
-    return long.selectExpr(*keys, "category", "amount", f"{share} AS share",
-                           f"{LF.round_half_even_sql(share, 1)} AS share_rounded")
+    share = long.withColumn("share", F.expr("CASE WHEN total != 0 THEN CAST(amount AS DOUBLE) / CAST(total AS DOUBLE) "
+                                            "* 100 END"))
+    return share.select(*keys, "category", "amount", "share", LF.round_half_even("share", 1).alias("share_rounded"))
 
 
 def _cents(c):

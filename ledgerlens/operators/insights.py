@@ -75,8 +75,9 @@ def peak_weekday(df: DataFrame, keys=("account_id",)) -> DataFrame:
     hi, lo = F.col("_peak.mean"), F.col("_lo")
     ok = (F.col("_days") >= 2) & (hi > 0) & ((lo == 0) | (hi / lo > 2))
     found = per.filter(ok).withColumn("uplift", F.when(lo != 0, (hi / lo - 1) * 100))
-    message = F.expr("CASE WHEN uplift IS NULL THEN concat(_peak.day_name, ' is the peak day') "
-                     f"ELSE concat(_peak.day_name, ' is the peak day (+', {_fixed('uplift', 0)}, '%)') END")
+    message = F.when(F.col("uplift").isNull(), F.concat(F.col("_peak.day_name"), F.lit(" is the peak day"))) \
+        .otherwise(F.concat(F.col("_peak.day_name"), F.lit(" is the peak day (+"), LF.format_fixed("uplift", 0),
+                            F.lit("%)")))
     return found.select(*keys, F.col("_peak.day_of_week").alias("day_of_week"),
                         F.col("_peak.day_name").alias("day_name"),
                         hi.alias("peak_mean"), "uplift", message.alias("message"))
@@ -95,7 +96,8 @@ def weekend_ratio(df: DataFrame, keys=("account_id",)) -> DataFrame:
     we, wd = LF.to_double(F.col("weekend_spend")), LF.to_double(F.col("weekday_spend"))
     ratio = F.when(F.col("weekday_spend").isNull(), we).when(wd == 0, F.lit(0.0)).otherwise(we / wd)
     out = sums.withColumn("ratio", ratio).withColumn("flagged", F.col("ratio") > 1.5)
-    message = F.expr(f"CASE WHEN flagged THEN concat('Weekend spend is ', {_fixed('ratio', 1)}, 'x weekday spend') END")
+    message = F.when(F.col("flagged"), F.concat(F.lit("Weekend spend is "), LF.format_fixed("ratio", 1),
+                                                F.lit("x weekday spend")))
     return out.select(*keys, "weekend_spend", "weekday_spend", "ratio", "flagged", message.alias("message"))
 
 
@@ -155,17 +157,12 @@ def insights(df: DataFrame, start, end, as_of, settings: DataFrame | None = None
     return per.select(*keys, F.inline(numbered))
 
 
-def _fixed(x: str, digits: int) -> str:
-    return f"format_string('%.{digits}f', {LF.round_half_even_sql(x, digits)})"
-
-
 def _category_message(category: str, share: str) -> F.Column:
-    return F.expr(f"concat(upper(substr({category}, 1, 1)), substr({category}, 2), ' is ', "
-                  f"{_fixed(share, 0)}, '% of spending')")
+    return F.concat(LF.initial_cap(F.expr(category)), F.lit(" is "), LF.format_fixed(share, 0), F.lit("% of spending"))
 
 
 def _budget_message(burn: str) -> F.Column:
-    return F.expr(f"concat({_fixed(burn, 0)}, '% of the weekly budget is spent')")
+    return F.concat(LF.format_fixed(burn, 0), F.lit("% of the weekly budget is spent"))
 
 
 def _budget_suggestion(overspend: str, days_left: int) -> F.Column:
@@ -177,8 +174,8 @@ def _direction(change: str) -> F.Column:
 
 
 def _trend_message(change: str) -> F.Column:
-    return F.expr(f"concat('Spending ', CASE WHEN {change} > 0 THEN 'increased' ELSE 'decreased' END, ' ', "
-                  f"{_fixed(f'abs({change})', 0)}, '% week over week')")
+    return F.concat(F.lit("Spending "), _direction(change), F.lit(" "), LF.format_fixed(f"abs({change})", 0),
+                    F.lit("% week over week"))
 
 
 def days_left_in_week(as_of) -> int:

@@ -16,7 +16,7 @@ def _rows(figures: DataFrame, keys, items) -> DataFrame:
 
 
 def _rate(name: str) -> F.Column:
-    return F.expr(f"concat(format_string('%.1f', {LF.round_half_even_sql(name, 1)}), '%')")
+    return F.concat(LF.format_fixed(name, 1), F.lit("%"))
 
 
 def summary_statistics(figures: DataFrame, keys=("account_id",)) -> DataFrame:
