@@ -11,7 +11,6 @@ from ledgerlens.config import CATEGORIES
 from ledgerlens.operators.timeseries import daily_rollup, rollup, unpivot_categories
 
 
-
 def weekday_name(day_of_week):
     """Full English name of a weekday number (Monday 0)."""
     # 2024-01-01 is a Monday: adding the weekday number gives a date with that name.

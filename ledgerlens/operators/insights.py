@@ -181,4 +181,3 @@ def _trend_message(change: str) -> F.Column:
 def days_left_in_week(as_of) -> int:
     """Days from ``as_of`` to the end of its Monday-to-Sunday week, ``as_of`` included."""
     return 7 - as_date(as_of).weekday()
-

@@ -17,7 +17,6 @@ from ledgerlens.operators.settings import with_settings
 from ledgerlens.operators.timeseries import daily_rollup
 
 
-
 def _sum_if(cond: Column, c: str) -> Column:
     return F.sum(F.when(cond, F.col(c)))
 

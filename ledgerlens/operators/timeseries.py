@@ -17,7 +17,6 @@ from ledgerlens.config import CATEGORIES
 from ledgerlens.operators.prepare import with_row_total
 
 
-
 def rollup(df: DataFrame, by=(), keys=("account_id",), categories=CATEGORIES) -> DataFrame:
     """Per key and ``by`` columns: ``entries``, ``total``, ``total_sq`` and category sums.
 

@@ -15,7 +15,7 @@ from ledgerlens.operators import timeseries as TS
 from ledgerlens.schema import TABLES
 from ledgerlens.session import work_dir
 from ledgerlens.sources import sinks
-from ledgerlens.sources.tables import load_tables, read_ledger, read_settings, scan_table
+from ledgerlens.sources.tables import load_tables, read_ledger, read_settings, scan_jdbc, scan_table
 
 S, E, A = DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF
 
@@ -99,12 +99,21 @@ SNAPSHOTS = [("Daily_budget", "daily_budget"), ("weekly_budget", "weekly_budget"
              ("daily_expenses", "daily_expenses")]
 
 
-def snapshot_tables(spark: SparkSession, root: str, backup_dir: str | None = None) -> DataFrame:
-    """Copy the three ledger tables unchanged into a backup folder; one count row per copy."""
+def snapshot_tables(spark: SparkSession, root: str, backup_dir: str | None = None,
+                    jdbc_properties: dict | None = None) -> DataFrame:
+    """Copy the three ledger tables unchanged into a backup folder; one count row per copy.
+
+    ``root`` is a ledger root, or a ``jdbc:`` URL whose database holds the three tables
+    (read with ``scan_jdbc``, split by ``entry_id``).
+    """
     base = backup_dir or work_dir(spark, "snapshot_tables")
     written, sources = {}, {}
     for dataset, table in SNAPSHOTS:
-        written[dataset] = sinks.write_dataset(scan_table(spark, root, table), f"{base}/{dataset}")
+        if root.startswith("jdbc:"):
+            rows = scan_jdbc(spark, root, table, TABLES[table], properties=jdbc_properties)
+        else:
+            rows = scan_table(spark, root, table)
+        written[dataset] = sinks.write_dataset(rows, f"{base}/{dataset}")
         sources[dataset] = table
     return sinks.counted(spark, written, sources)
 

@@ -65,4 +65,3 @@ def refresh_weekly_totals(spark: SparkSession, root: str, out_dir: str | None =
     source, pattern = stream_source(spark, root, "daily_expenses")
     _twice(lambda: RF.refresh_weekly_totals(spark, source, f"{base}/weekly_totals", f"{base}/checkpoint", pattern))
     return RF.read_totals(spark, f"{base}/weekly_totals", ["account_id", "week_end", "total", "entries"])
-

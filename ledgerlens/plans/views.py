@@ -244,4 +244,3 @@ def dashboard_figures(spark: SparkSession, root: str, start=S, end=E, as_of=A, w
     """Every headline figure per account, the input of the formatted summaries."""
     return M.dashboard_figures(read_ledger(spark, root), start, end, as_of,
                                read_settings(spark, root), weekly_budget)
-

@@ -148,4 +148,3 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType |
                               upperBound=int(hi) + 1, numPartitions=num_partitions, properties=props)
     raw = raw.toDF(*[c.lower() for c in raw.columns])
     return conform(raw, schema) if schema is not None else raw
-

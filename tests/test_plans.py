@@ -36,3 +36,12 @@ def test_latest_entries_limit_applies_before_the_shuffle(spark, data_dir):
 def test_daily_rollup_combines_before_the_shuffle(spark, data_dir):
     text = plan(JOBS["daily_totals"](spark, f"{data_dir}/sf0.01"))
     assert "partial_sum" in text
+
+
+def test_no_job_gathers_rows_into_one_partition(spark, data_dir):
+    skip = ("stream", "refresh", "ingest", "export", "snapshot", "period_summary", "anomaly_report")
+    for name, job in JOBS.items():
+        if name.startswith(skip):
+            continue
+        text = plan(job(spark, f"{data_dir}/sf0.01"))
+        assert "SinglePartition" not in text, name
