@@ -1,9 +1,11 @@
 """Incremental daily and weekly totals over an appended ledger.
 
 The stream aggregates per account and day (or week) in update mode, so each
-micro-batch emits only the groups it changed, with their new totals. A batch is merged
-into the written totals table one month partition at a time: only the months a batch
-touches are rewritten, through a staged copy and Spark's dynamic partition overwrite.
+micro-batch emits only the groups it changed, with their new totals. The written totals
+table is partitioned by the day (or week label) itself, and a batch is merged one
+partition at a time: only the days it touched are rewritten, through a staged copy and
+Spark's dynamic partition overwrite. Most entries are for recent days, so a batch
+usually rewrites a handful of partitions, and a back-dated entry adds only its own day.
 The merge replaces totals rather than adding to them, so a replayed batch leaves the
 table as it was.
 """
@@ -17,9 +19,6 @@ from ledgerlens import functions as LF
 from ledgerlens.operators.prepare import with_row_total
 from ledgerlens.streaming.ingest_stream import file_stream, run_stream
 
-PERIOD_MONTH = "period_month"
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -30,25 +29,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys) -> None:
-    """Merge changed groups into a totals table partitioned by ``period_month``."""
+def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys, period: str) -> None:
+    """Merge changed groups into a totals table partitioned by the ``period`` column.
+
+    ``keys`` identify a group (and include ``period``): rows of the touched periods whose
+    group was not changed are kept, the changed groups replace their old rows.
+    """
     spark = batch.sparkSession
     updates = batch.persist()
     try:
-        months = [r[0] for r in updates.select(PERIOD_MONTH).distinct().collect()]
-        if not months:
+        touched = [r[0] for r in updates.select(period).distinct().collect()]
+        if not touched:
             return
         if not _exists(spark, table_path):
             # First batch: nothing to merge with, so the groups are written as they are.
             (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PERIOD_MONTH).parquet(table_path))
+             .partitionBy(period).parquet(table_path))
             return
-        current = spark.read.parquet(table_path).filter(F.col(PERIOD_MONTH).isin(months))
+        current = spark.read.parquet(table_path).filter(F.col(period).isin(touched))
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-        merged.write.mode("overwrite").partitionBy(PERIOD_MONTH).parquet(staging_path)
+        merged.write.mode("overwrite").partitionBy(period).parquet(staging_path)
         (spark.read.parquet(staging_path).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD_MONTH).parquet(table_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(period).parquet(table_path))
     finally:
         updates.unpersist()
 
@@ -61,10 +64,9 @@ def _refresh(spark: SparkSession, source_dir: str, table_path: str, checkpoint:
     if with_entries:
         aggs.append(F.count(F.lit(1)).alias("entries"))
     totals = rows.withColumn(key_col, key_expr).groupBy(*keys, key_col).agg(*aggs)
-    totals = totals.withColumn(PERIOD_MONTH, LF.month_start(F.col(key_col)))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        merge_totals(batch, table_path, f"{checkpoint}/staging/{epoch:012d}", [*keys, key_col])
+        merge_totals(batch, table_path, f"{checkpoint}/staging/{epoch:012d}", [*keys, key_col], key_col)
 
     return run_stream(totals, handle, checkpoint, once, output_mode="update")
 

@@ -91,3 +91,24 @@ def test_budget_stream_routes_forms_and_survives_restart(spark, scratch):
                    (4, "daily_budget", dt.date(2024, 1, 9), "bad_amount"),
                    (4, "daily_budget", dt.date(2024, 1, 9), "bad_amount")]
     assert spark.read.parquet(f"{out}/weekly_budget").select("week_start").first()[0] == dt.date(2024, 1, 3)
+
+
+def test_refresh_keeps_unchanged_groups_of_touched_days(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    schema = G.ledger(spark).schema
+    m = G._money
+
+    def rows(*items):
+        return spark.createDataFrame([(a, e, d, m(t), m("0"), m("0"), m("0"), None) for a, e, d, t in items], schema)
+
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    land(spark, rows((1, 1, d1, "5"), (1, 2, d2, "7"), (2, 3, d1, "11")), landing, "daily_expenses-1")
+    table, ck = f"{scratch}/totals", f"{scratch}/checkpoint"
+    RF.refresh_daily_totals(spark, landing, table, ck, pattern="daily_expenses*.parquet")
+    # Account 1 changes on d1 only and account 2 on d2 only; both days are touched.
+    land(spark, rows((1, 4, d1, "1"), (2, 5, d2, "2")), landing, "daily_expenses-2")
+    RF.refresh_daily_totals(spark, landing, table, ck, pattern="daily_expenses*.parquet")
+    got = {(r["account_id"], r["expense_date"]): r["total"]
+           for r in RF.read_totals(spark, table, ["account_id", "expense_date", "total"]).collect()}
+    assert got == {(1, d1): m("6"), (1, d2): m("7"), (2, d1): m("11"), (2, d2): m("2")}
