@@ -2,10 +2,11 @@
 
 The stream aggregates per account and day (or week) in update mode, so each
 micro-batch emits only the groups it changed, with their new totals. The written totals
-table is partitioned by the day (or week label) itself, and a batch is merged one
-partition at a time: only the days it touched are rewritten, through a staged copy and
-Spark's dynamic partition overwrite. Most entries are for recent days, so a batch
-usually rewrites a handful of partitions, and a back-dated entry adds only its own day.
+table is partitioned by week (the Sunday label of the day, or the week itself), and a
+batch is merged one partition at a time: only the weeks it touched are rewritten,
+through a staged copy and Spark's dynamic partition overwrite. Most entries are for
+recent days, so a batch usually rewrites one or two weeks, and a back-dated entry adds
+only its own week.
 The merge replaces totals rather than adding to them, so a replayed batch leaves the
 table as it was.
 """
@@ -29,6 +30,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _by_period(df: DataFrame, period: str, keys) -> DataFrame:
+    """Range-partition by period, then key: each task writes a contiguous run of
+    periods, so the files written stay near one per task plus one per period, and a
+    busy period is still split over several tasks."""
+    return df.repartitionByRange(period, *[k for k in keys if k != period])
+
+
 def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys, period: str) -> None:
     """Merge changed groups into a totals table partitioned by the ``period`` column.
 
@@ -43,19 +51,22 @@ def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys, per
             return
         if not _exists(spark, table_path):
             # First batch: nothing to merge with, so the groups are written as they are.
-            (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (_by_period(updates, period, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(period).parquet(table_path))
             return
         current = spark.read.parquet(table_path).filter(F.col(period).isin(touched))
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-        merged.write.mode("overwrite").partitionBy(period).parquet(staging_path)
+        _by_period(merged, period, keys).write.mode("overwrite").partitionBy(period).parquet(staging_path)
         (spark.read.parquet(staging_path).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(period).parquet(table_path))
     finally:
         updates.unpersist()
 
 
+PERIOD = "period_week"
+
+
 def _refresh(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, key_col: str,
              key_expr, with_entries: bool, pattern: str | None, once: bool,
              max_files_per_trigger: int | None, keys=("account_id",)):
@@ -64,9 +75,10 @@ def _refresh(spark: SparkSession, source_dir: str, table_path: str, checkpoint:
     if with_entries:
         aggs.append(F.count(F.lit(1)).alias("entries"))
     totals = rows.withColumn(key_col, key_expr).groupBy(*keys, key_col).agg(*aggs)
+    totals = totals.withColumn(PERIOD, LF.week_end(F.col(key_col)))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        merge_totals(batch, table_path, f"{checkpoint}/staging/{epoch:012d}", [*keys, key_col], key_col)
+        merge_totals(batch, table_path, f"{checkpoint}/staging/{epoch:012d}", [*keys, key_col], PERIOD)
 
     return run_stream(totals, handle, checkpoint, once, output_mode="update")
 
