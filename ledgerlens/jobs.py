@@ -70,6 +70,7 @@ JOBS = {
     "latest_budget_entries": budget_views.latest_budget_entries,
     "weekly_plan_cashflow": budget_views.weekly_plan_cashflow,
     "budget_adherence": budget_views.budget_adherence,
+    "ledger_quality": budget_views.ledger_quality,
     # Ingest
     "parse_dates": ingest_jobs.parse_dates,
     "conform_categories": ingest_jobs.conform_categories,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_END, DEFAULT_START
 from ledgerlens.operators import budgets as BU
+from ledgerlens.operators import quality as QU
 from ledgerlens.schema import LEDGER_COLUMNS, TABLES
 from ledgerlens.sources.tables import read_ledger, read_settings, scan_or_empty
 
@@ -47,3 +48,8 @@ def budget_adherence(spark: SparkSession, root: str, start=S, end=E) -> DataFram
     """Per account, how many budgeted days of the range stayed within budget."""
     return BU.budget_adherence(scan_or_empty(spark, root, "daily_budget"), read_ledger(spark, root, start, end),
                                start, end)
+
+
+def ledger_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, how much of the stored ledger is copied, double-saved, blank or zero."""
+    return QU.ledger_quality(read_ledger(spark, root))
