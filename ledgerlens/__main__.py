@@ -5,7 +5,8 @@
 The output folder must not exist yet.
 
 Parameters are passed to the job as keyword arguments (dates as ``yyyy-MM-dd``).
-``python -m ledgerlens --list`` prints the job names.
+``python -m ledgerlens --list`` prints the job names; ``--explain`` prints the job's
+physical plan instead of running it (the output folder is then not needed).
 """
 
 from __future__ import annotations
@@ -33,15 +34,19 @@ def main(argv=None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--param", action="append", default=[], help="key=value passed to the job")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return 0
-    if not (args.root and args.output):
+    if not args.root or not (args.output or args.explain):
         parser.error("root and output are required")
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(f"ledgerlens-{args.job}")
     result = JOBS[args.job](spark, args.root, **{k: _value(v) for k, v in params.items()})
+    if args.explain:
+        result.explain("formatted")
+        return 0
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.options(**CSV_WRITE).csv(args.output)

@@ -24,3 +24,9 @@ def test_cluster_settings_scale_with_input():
     small, big = cluster_settings(1 << 30), cluster_settings(3 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert big["spark.sql.shuffle.partitions"] == str((3 << 40) // (256 << 20))
+
+
+def test_explain_prints_the_plan(spark, data_dir, capsys):
+    assert main(["weekly_totals", f"{data_dir}/sf0.001", "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out or "Scan parquet" in out
