@@ -6,8 +6,7 @@ table is partitioned by week (the Sunday label of the day, or the week itself),
 batch is merged one partition at a time: only the weeks it touched are rewritten,
 through a staged copy and Spark's dynamic partition overwrite. Most entries are for
 recent days, so a batch usually rewrites one or two weeks, and a back-dated entry adds
-only its own week.
-The merge replaces totals rather than adding to them, so a replayed batch leaves the
+only its own week. The merge replaces totals rather than adding to them, so a replayed batch leaves the
 table as it was.
 """
 
@@ -20,6 +19,7 @@ from ledgerlens import functions as LF
 from ledgerlens.operators.prepare import with_row_total
 from ledgerlens.streaming.ingest_stream import file_stream, run_stream
 
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -40,8 +40,9 @@ def _by_period(df: DataFrame, period: str, keys) -> DataFrame:
 def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys, period: str) -> None:
     """Merge changed groups into a totals table partitioned by the ``period`` column.
 
-    ``keys`` identify a group (and include ``period``): rows of the touched periods whose
-    group was not changed are kept, the changed groups replace their old rows.
+    ``keys`` identify a group (account and day, or account and week). In the periods the
+    batch touched, rows of groups it did not change are kept and the changed groups
+    replace their old rows; other periods are not read or written.
     """
     spark = batch.sparkSession
     updates = batch.persist()
