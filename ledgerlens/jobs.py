@@ -6,7 +6,8 @@ DataFrame; see ``ledgerlens.plans`` for what each computes.
 
 from __future__ import annotations
 
-from ledgerlens.plans import anomaly_views, budget_views, export_jobs, findings, ingest_jobs, stream_jobs, views
+from ledgerlens.plans import (anomaly_views, budget_views, dashboard_refresh, export_jobs, findings, ingest_jobs,
+                             stream_jobs, views)
 
 JOBS = {
     # Ledger preparation
@@ -39,6 +40,7 @@ JOBS = {
     "dashboard_overview": views.dashboard_overview,
     "account_dashboards": views.account_dashboards,
     "summary_statistics": export_jobs.summary_statistics,
+    "publish_dashboard": dashboard_refresh.publish_dashboard,
     "period_summary": export_jobs.period_summary,
     # Breakdowns
     "weekday_profile": views.weekday_profile,

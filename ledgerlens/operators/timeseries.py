@@ -21,7 +21,16 @@ def rollup(df: DataFrame, by=(), keys=("account_id",), categories=CATEGORIES) ->
     """Per key and ``by`` columns: ``entries``, ``total``, ``total_sq`` and category sums.
 
     ``by`` may name columns of ``df`` or give ``(name, Column)`` pairs computed per row.
+    ``df`` may be ledger rows or an earlier rollup (it then has ``entries`` and
+    ``total_sq``), whose counts and sums are added up, so every view built on a rollup
+    can also start from a rollup that was computed once and stored.
     """
+    if {"entries", "total_sq"} <= set(df.columns):
+        names = [item[0] if isinstance(item, tuple) else item for item in by]
+        df = df.withColumns({item[0]: item[1] for item in by if isinstance(item, tuple)})
+        aggs = ["sum(entries) AS entries", "CAST(sum(total) AS DECIMAL(18,2)) AS total", "sum(total_sq) AS total_sq"]
+        aggs += [f"CAST(sum({c}) AS DECIMAL(18,2)) AS {c}" for c in categories]
+        return df.groupBy(*keys, *names).agg(*[F.expr(a) for a in aggs])
     if "total" not in df.columns:
         df = with_row_total(df, categories)
     names = []
