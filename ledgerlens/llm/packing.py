@@ -176,7 +176,7 @@ def packed(pieces: DataFrame, id_col: str = "doc_id", capacity: int = SEQUENCE,
 
     columns = ranked.drop("_rank").schema
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns) + ", sequence_id long, offset long"
-    return ranked.mapInPandas(place, schema)
+    return ranked.mapInPandas(place, schema).select(*pieces.drop("_block").columns, "sequence_id", "offset")
 
 
 def packed_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
