@@ -137,5 +137,7 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", rules: Sequence[Ru
         if rule.column in measures:
             texts = rule.measure(texts, F.lit(True))
     own = [c for c in docs.columns if c not in {"kept", *measures}]
+    # A filter on the verdict must not be moved below the steps that lead to it, which would then run inside each
+    # other; it isn't moved below explode.
     return cascade(texts, ordered).select(*[F.col(f"_row.`{c}`").alias(c) for c in own], *measures,
-                                          (~F.col("_rejected")).alias("kept"))
+                                          F.explode(F.array(~F.col("_rejected"))).alias("kept"))
