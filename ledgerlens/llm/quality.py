@@ -96,12 +96,14 @@ RULES = (
 )
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> list[Rule]:
     """The rules by texts rejected per second, highest first, as measured on ``sample_rows`` rows.
 
-    The sample is what the scan gives first. It affects speed only: every order gives the same verdicts.
+    The sample is what the scan gives first, so only its first partitions are read. It affects speed
+    only: every order gives the same verdicts.
     """
-    sample = stored(split_words(docs.limit(sample_rows)), "quality-sample")
+    first = docs.sparkSession.createDataFrame(docs.take(sample_rows), docs.schema)
+    sample = stored(split_words(first), "quality-sample")
     worth = {}
     for rule in rules:
         started = time.perf_counter()
@@ -121,7 +123,7 @@ def cascade(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def quality_verdicts(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES,
-                     measures: Sequence[str] = (), sample_rows: int = 2000) -> DataFrame:
+                     measures: Sequence[str] = (), sample_rows: int = 500) -> DataFrame:
     """Add ``kept``: whether the text passes every rule.
 
     A null text counts as empty, which the default rules reject. ``measures`` names
