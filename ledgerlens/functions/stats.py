@@ -20,6 +20,12 @@ def guarded_ratio(a: Column, b: Column) -> Column:
     return F.when(b > 0, to_double(a) / to_double(b)).otherwise(F.lit(0.0))
 
 
+def exceeds(x: Column, limit) -> Column:
+    """Whether a double is above ``limit`` by more than its own rounding error; an exact tie never is."""
+    limit = limit if isinstance(limit, Column) else F.lit(float(limit))
+    return x - limit > F.abs(limit) * 1e-12
+
+
 def sample_sd_sql(n: str, s: str, ss: str) -> str:
     """SQL text of the sample standard deviation from count, sum and sum of squares."""
     return (f"CASE WHEN {n} > 1 THEN sqrt(greatest(CAST(CAST({n} AS DECIMAL(20,0)) * {ss} - {s} * {s} AS DOUBLE), 0.0)"

@@ -65,7 +65,7 @@ def with_flags(z: DataFrame, settings: DataFrame | None = None, sensitivity=None
         flagged = (z.join(s, list(keys), "left")
                    .withColumn("threshold", F.coalesce("_sens", F.lit(DEFAULT_SENSITIVITY)) / 5.0)
                    .drop("_sens"))
-    return flagged.withColumn("is_anomaly", F.abs(F.col("z")) > F.col("threshold"))
+    return flagged.withColumn("is_anomaly", LF.exceeds(F.abs(F.col("z")), F.col("threshold")))
 
 
 def flag_anomalies(df: DataFrame, settings: DataFrame | None = None, sensitivity=None,

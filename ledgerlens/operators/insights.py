@@ -25,7 +25,7 @@ def dominant_category(df: DataFrame, keys=("account_id",)) -> DataFrame:
     top = F.array_max(cells)
     share = LF.to_double(top["amount"]) / LF.to_double(F.col("total")) * 100
     found = wide.select(*keys, top["category"].alias("category"), top["amount"].alias("amount"),
-                        share.alias("share")).filter(F.col("share") > 40)
+                        share.alias("share")).filter(LF.exceeds(F.col("share"), 40))
     return found.select(
         *keys, "category", "amount", "share",
         _category_message("category", "share").alias("message"),
@@ -42,7 +42,7 @@ def budget_alert(df: DataFrame, start, end, as_of, settings: DataFrame | None =
     days_left = days_left_in_week(as_of)
     figures = account_figures(daily_rollup(df, keys), start, end, as_of, keys)
     figures = with_burn_rate(with_settings(figures, settings, keys, weekly_budget=weekly_budget))
-    over = figures.filter(F.col("burn_rate") > 100)
+    over = figures.filter(LF.exceeds(F.col("burn_rate"), 100))
     budget = F.col("weekly_budget").cast("decimal(18,2)")
     over = over.withColumn("overspend", LF.money(F.col("weekly_spend") - budget))
     return over.select(
@@ -55,7 +55,7 @@ def budget_alert(df: DataFrame, start, end, as_of, settings: DataFrame | None =
 
 def trend_insight(df: DataFrame, keys=("account_id",)) -> DataFrame:
     """A week-over-week change larger than 10% in either direction."""
-    wow = week_over_week(df, keys).filter(F.abs(F.col("change_pct")) > 10)
+    wow = week_over_week(df, keys).filter(LF.exceeds(F.abs(F.col("change_pct")), 10))
     return wow.select(
         *keys, "change_pct", _direction("change_pct").alias("direction"),
         _trend_message("change_pct").alias("message"),
@@ -73,7 +73,7 @@ def peak_weekday(df: DataFrame, keys=("account_id",)) -> DataFrame:
     per = profile.groupBy(*keys).agg(peak.alias("_peak"), F.min("mean").alias("_lo"),
                                      F.count(F.lit(1)).alias("_days"))
     hi, lo = F.col("_peak.mean"), F.col("_lo")
-    ok = (F.col("_days") >= 2) & (hi > 0) & ((lo == 0) | (hi / lo > 2))
+    ok = (F.col("_days") >= 2) & (hi > 0) & ((lo == 0) | LF.exceeds(hi / lo, 2))
     found = per.filter(ok).withColumn("uplift", F.when(lo != 0, (hi / lo - 1) * 100))
     message = F.when(F.col("uplift").isNull(), F.concat(F.col("_peak.day_name"), F.lit(" is the peak day"))) \
         .otherwise(F.concat(F.col("_peak.day_name"), F.lit(" is the peak day (+"), LF.format_fixed("uplift", 0),
@@ -95,7 +95,7 @@ def weekend_ratio(df: DataFrame, keys=("account_id",)) -> DataFrame:
         LF.money(F.sum(F.when(~weekend, F.col("total")))).alias("weekday_spend"))
     we, wd = LF.to_double(F.col("weekend_spend")), LF.to_double(F.col("weekday_spend"))
     ratio = F.when(F.col("weekday_spend").isNull(), we).when(wd == 0, F.lit(0.0)).otherwise(we / wd)
-    out = sums.withColumn("ratio", ratio).withColumn("flagged", F.col("ratio") > 1.5)
+    out = sums.withColumn("ratio", ratio).withColumn("flagged", LF.exceeds(F.col("ratio"), 1.5))
     message = F.when(F.col("flagged"), F.concat(F.lit("Weekend spend is "), LF.format_fixed("ratio", 1),
                                                 F.lit("x weekday spend")))
     return out.select(*keys, "weekend_spend", "weekday_spend", "ratio", "flagged", message.alias("message"))
@@ -137,16 +137,16 @@ def insights(df: DataFrame, start, end, as_of, settings: DataFrame | None = None
                     .otherwise(F.lit(0.0)),
     })
     # category: the top category above 40% of a positive spend
-    category = F.struct(((F.col("total_spend") > 0) & (F.col("_share") > 40)).alias("found"),
+    category = F.struct(((F.col("total_spend") > 0) & LF.exceeds(F.col("_share"), 40)).alias("found"),
                         F.lit("category").alias("type"), _category_message("_top.category", "_share").alias("message"),
                         F.concat(F.lit("Set a budget for "), F.col("_top.category")).alias("suggestion"))
     # budget: the week's spend above the weekly budget
     days_left = days_left_in_week(as_of)
-    budget = F.struct((F.col("burn_rate") > 100).alias("found"), F.lit("budget").alias("type"),
+    budget = F.struct(LF.exceeds(F.col("burn_rate"), 100).alias("found"), F.lit("budget").alias("type"),
                       _budget_message("burn_rate").alias("message"),
                       _budget_suggestion("_overspend", days_left).alias("suggestion"))
     # trend: last week against the week before, with three or more weeks
-    trend = F.struct(((F.col("_span") >= 14) & (F.abs(F.col("_change")) > 10)).alias("found"),
+    trend = F.struct(((F.col("_span") >= 14) & LF.exceeds(F.abs(F.col("_change")), 10)).alias("found"),
                      F.lit("trend").alias("type"), _trend_message("_change").alias("message"),
                      F.lit("Check what changed").alias("suggestion"))
 

@@ -94,9 +94,9 @@ def burn_rate(df: DataFrame, start, end, as_of, settings: DataFrame | None = Non
 
 def profile_label(burn: Column, volatility: Column, avg_daily: Column) -> Column:
     """First rule that holds: Overspending, Near Limit, Volatile, Frugal, else Balanced."""
-    return (F.when(burn > 120, "Overspending")
-            .when(burn > 90, "Near Limit")
-            .when(volatility > avg_daily * 0.7, "Volatile")
+    return (F.when(LF.exceeds(burn, 120), "Overspending")
+            .when(LF.exceeds(burn, 90), "Near Limit")
+            .when(LF.exceeds(volatility, avg_daily * 0.7), "Volatile")
             .when(avg_daily < 20, "Frugal")
             .otherwise("Balanced"))
 

@@ -21,9 +21,10 @@ from ledgerlens.operators import metrics as M
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import timeseries as TS
 from ledgerlens.operators.prepare import filter_date_range
+from ledgerlens.plans.views import with_previous
 from ledgerlens.session import materialize, work_dir
 from ledgerlens.sources import sinks
-from ledgerlens.sources.tables import read_ledger, read_settings
+from ledgerlens.sources.tables import read_settings
 
 S, E, A = DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF
 
@@ -65,7 +66,7 @@ def publish_dashboard(spark: SparkSession, root: str, start=S, end=E, as_of=A,
     Returns one ``(dataset, rows)`` row per view written under ``out_dir``.
     """
     base = out_dir or work_dir(spark, "publish_dashboard")
-    scan = M.figures_scan(read_ledger(spark, root), start, end, with_previous=True)
+    scan = M.figures_scan(with_previous(spark, root, start, end), start, end, with_previous=True)
     daily_all = materialize(TS.daily_rollup(scan))
     written = {name: sinks.write_dataset(view, f"{base}/{name}")
                for name, view in dashboard_views(daily_all, read_settings(spark, root), start, end, as_of).items()}

@@ -12,10 +12,11 @@ from ledgerlens.operators import metrics as M
 from ledgerlens.operators import prepare as P
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import timeseries as TS
+from ledgerlens.plans.views import with_previous
 from ledgerlens.schema import TABLES
 from ledgerlens.session import work_dir
 from ledgerlens.sources import sinks
-from ledgerlens.sources.tables import load_tables, read_ledger, read_settings, scan_jdbc, scan_table
+from ledgerlens.sources.tables import load_tables, read_ledger, read_settings, scan_jdbc, stored_rows
 
 S, E, A = DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF
 
@@ -79,7 +80,7 @@ def export_period_reports(spark: SparkSession, root: str, start=S, end=E,
 
 def summary_statistics(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
     """The dashboard's six formatted summary figures per account."""
-    figures = M.dashboard_figures(read_ledger(spark, root), start, end, as_of,
+    figures = M.dashboard_figures(with_previous(spark, root, start, end), start, end, as_of,
                                   read_settings(spark, root), weekly_budget)
     return R.summary_statistics(figures)
 
@@ -87,7 +88,7 @@ def summary_statistics(spark: SparkSession, root: str, start=S, end=E, as_of=A,
 def period_summary(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None,
                    out_dir: str | None = None) -> DataFrame:
     """The period report's four formatted figures per account, written as a report dataset."""
-    figures = M.dashboard_figures(read_ledger(spark, root), start, end, as_of,
+    figures = M.dashboard_figures(with_previous(spark, root, start, end), start, end, as_of,
                                   read_settings(spark, root), weekly_budget)
     path = sinks.stamped(f"{out_dir or work_dir(spark, 'period_summary')}/period_summary", as_of)
     sinks.write_dataset(R.period_summary(figures, start, end), path)
@@ -112,7 +113,7 @@ def snapshot_tables(spark: SparkSession, root: str, backup_dir: str | None = Non
         if root.startswith("jdbc:"):
             rows = scan_jdbc(spark, root, table, TABLES[table], properties=jdbc_properties)
         else:
-            rows = scan_table(spark, root, table)
+            rows = stored_rows(spark, root, table)
         written[dataset] = sinks.write_dataset(rows, f"{base}/{dataset}")
         sources[dataset] = table
     return sinks.counted(spark, written, sources)
@@ -122,7 +123,3 @@ def load_tables_expenses(spark: SparkSession, root: str, start=None, end=None) -
     """The expense ledger as loaded for the dashboard, cut only when both bounds are given."""
     return load_tables(spark, root, start, end)[0]
 
-
-def scan_csv_table(spark: SparkSession, csv_root: str, name: str = "daily_expenses") -> DataFrame:
-    """A ledger table stored as CSV files with a header row, typed by name."""
-    return scan_table(spark, csv_root, name, fmt="csv")

@@ -35,7 +35,8 @@ def _targets(spark: SparkSession, name: str, target_root, quarantine):
     return target_root or f"{base}/ledger", quarantine or f"{base}/quarantine"
 
 
-def split_write(checked: DataFrame, append, target_root: str, quarantine_path: str, load_id: str):
+def split_write(checked: DataFrame, append, target_root: str, quarantine_path: str, load_id: str,
+                replace: bool = False):
     """Append accepted rows with ``append`` and store rejected ones with their reason.
 
     The checked rows are cached for the two writes, so the input is parsed once.
@@ -43,16 +44,18 @@ def split_write(checked: DataFrame, append, target_root: str, quarantine_path: s
     """
     checked = checked.persist()
     try:
-        accepted = append(checked.filter(F.col("reject_reason").isNull()), target_root, load_id)
-        rejected = sinks.write_quarantine(checked.filter(F.col("reject_reason").isNotNull()), quarantine_path, load_id)
+        accepted = append(checked.filter(F.col("reject_reason").isNull()), target_root, load_id, replace)
+        rejected = sinks.write_quarantine(checked.filter(F.col("reject_reason").isNotNull()), quarantine_path, load_id,
+                                          replace)
     finally:
         checked.unpersist()
     return accepted, rejected
 
 
-def write_expense_batch(checked: DataFrame, target_root: str, quarantine: str, load_id: str):
+def write_expense_batch(checked: DataFrame, target_root: str, quarantine: str, load_id: str, replace: bool = False):
     """Append accepted expense rows to the ledger and quarantine the rejected ones."""
-    return split_write(checked, sinks.append_expenses, target_root, f"{quarantine}/expense_submissions", load_id)
+    return split_write(checked, sinks.append_expenses, target_root, f"{quarantine}/expense_submissions", load_id,
+                       replace)
 
 
 def written(spark: SparkSession, folders, ddl: str) -> DataFrame:
@@ -146,6 +149,6 @@ def overwrite_daily_budget(spark: SparkSession, table_root: str, submissions_roo
     """
     current = scan_table(spark, table_root, "daily_budget")
     rows = current.unionByName(accepted_daily_budgets(spark, submissions_root))
-    target = f"{table_root.rstrip('/')}/daily_budget"
     staging = staging or work_dir(spark, "overwrite_daily_budget")
-    return sinks.overwrite_table(spark, rows, target, staging, TABLES["daily_budget"])
+    sinks.overwrite_table(spark, rows, f"{table_root.rstrip('/')}/daily_budget", staging, TABLES["daily_budget"])
+    return scan_table(spark, table_root, "daily_budget")

@@ -1,14 +1,12 @@
 """Streaming jobs over a ledger root, run to completion and read back.
 
-Files arrive either in ``<root>/<table>/`` or, as in a landing folder, as files named
-``<table>*.parquet`` directly under ``root``. Each job processes every available file,
+Files arrive under the table's name, where the batch jobs read them too. Each job processes every available file,
 stops, and is started again once more from its checkpoint, so the returned result
 also shows that a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import work_dir
@@ -16,16 +14,9 @@ from ledgerlens.streaming import ingest_stream as IS
 from ledgerlens.streaming import refresh as RF
 
 
-def stream_source(spark: SparkSession, root: str, table: str):
-    """``(folder, file-name pattern)`` of a table's arriving files under ``root``."""
-    folder = f"{root.rstrip('/')}/{table}"
-    try:
-        spark.read.parquet(folder).schema
-        return folder, None
-    except AnalysisException as error:
-        if (error.getCondition() or "") not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-    return root, f"{table}*.parquet"
+def stream_source(root: str, table: str) -> str:
+    """All places where files of a table arrive: ``<table>.parquet``, a file or a folder, and ``<table>/``."""
+    return f"{root.rstrip('/')}/{{{table},{table}.parquet}}"
 
 
 def _twice(run) -> None:
@@ -36,32 +27,32 @@ def _twice(run) -> None:
 def stream_expense_submissions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest ``expense_submissions`` files continuously; returns every stored row."""
     base = out_dir or work_dir(spark, "stream_expense_submissions")
-    source, pattern = stream_source(spark, root, "expense_submissions")
+    source = stream_source(root, "expense_submissions")
     _twice(lambda: IS.stream_expense_submissions(spark, source, f"{base}/ledger", f"{base}/quarantine",
-                                                 f"{base}/checkpoint", pattern))
+                                                 f"{base}/checkpoint"))
     return IS.ingested_expenses(spark, f"{base}/ledger", f"{base}/quarantine")
 
 
 def stream_budget_submissions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest ``budget_submissions`` files continuously; returns every stored row."""
     base = out_dir or work_dir(spark, "stream_budget_submissions")
-    source, pattern = stream_source(spark, root, "budget_submissions")
+    source = stream_source(root, "budget_submissions")
     _twice(lambda: IS.stream_budget_submissions(spark, source, f"{base}/ledger", f"{base}/quarantine",
-                                                f"{base}/checkpoint", pattern))
+                                                f"{base}/checkpoint"))
     return IS.ingested_budgets(spark, f"{base}/ledger", f"{base}/quarantine")
 
 
 def refresh_daily_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily totals of the appended ledger current; returns the totals table."""
     base = out_dir or work_dir(spark, "refresh_daily_totals")
-    source, pattern = stream_source(spark, root, "daily_expenses")
-    _twice(lambda: RF.refresh_daily_totals(spark, source, f"{base}/daily_totals", f"{base}/checkpoint", pattern))
+    source = stream_source(root, "daily_expenses")
+    _twice(lambda: RF.refresh_daily_totals(spark, source, f"{base}/daily_totals", f"{base}/checkpoint"))
     return RF.read_totals(spark, f"{base}/daily_totals", ["account_id", "expense_date", "total"])
 
 
 def refresh_weekly_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Keep weekly totals (labelled by Sunday) of the appended ledger current."""
     base = out_dir or work_dir(spark, "refresh_weekly_totals")
-    source, pattern = stream_source(spark, root, "daily_expenses")
-    _twice(lambda: RF.refresh_weekly_totals(spark, source, f"{base}/weekly_totals", f"{base}/checkpoint", pattern))
+    source = stream_source(root, "daily_expenses")
+    _twice(lambda: RF.refresh_weekly_totals(spark, source, f"{base}/weekly_totals", f"{base}/checkpoint"))
     return RF.read_totals(spark, f"{base}/weekly_totals", ["account_id", "week_end", "total", "entries"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import (DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PRESET, DEFAULT_SENSITIVITY, DEFAULT_START,
-                               DEFAULT_WEEKLY_BUDGET)
+                               DEFAULT_WEEKLY_BUDGET, as_date)
 from ledgerlens.operators import breakdowns as B
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import prepare as P
@@ -23,9 +23,14 @@ def ranged(spark: SparkSession, root: str, start, end) -> DataFrame:
     return read_ledger(spark, root, start, end)
 
 
+def with_previous(spark: SparkSession, root: str, start, end) -> DataFrame:
+    """The ledger cut to the range and the period just before it."""
+    return read_ledger(spark, root, min(P.previous_period(start, end)[0], as_date(start)), end)
+
+
 def prepared_ledger(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
     """Range rows with ``total`` and calendar columns."""
-    return P.prepared_ledger(read_ledger(spark, root), start, end)
+    return P.prepared_ledger(ranged(spark, root, start, end), start, end)
 
 
 def row_total(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +47,7 @@ def calendar_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_date_range(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
     """Stored rows with ``start <= expense_date <= end``."""
-    return P.filter_date_range(read_ledger(spark, root), start, end)
+    return P.filter_date_range(ranged(spark, root, start, end), start, end)
 
 
 def current_week_entries(spark: SparkSession, root: str, start=S, end=E, as_of=A) -> DataFrame:
@@ -52,7 +57,7 @@ def current_week_entries(spark: SparkSession, root: str, start=S, end=E, as_of=A
 
 def previous_period_entries(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
     """Whole-ledger rows of the period just before the range."""
-    return P.previous_period_entries(read_ledger(spark, root), start, end)
+    return P.previous_period_entries(with_previous(spark, root, start, end), start, end)
 
 
 def daily_totals(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
@@ -128,7 +133,7 @@ def burn_rate(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_bu
 
 def period_comparison(spark: SparkSession, root: str, start=S, end=E) -> DataFrame:
     """The range's spend against the period just before it, from the whole ledger."""
-    return M.period_comparison(read_ledger(spark, root), start, end)
+    return M.period_comparison(with_previous(spark, root, start, end), start, end)
 
 
 def spending_profile(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
@@ -139,7 +144,7 @@ def spending_profile(spark: SparkSession, root: str, start=S, end=E, as_of=A, we
 
 def dashboard_overview(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
     """The dashboard's headline row per account."""
-    return M.dashboard_overview(read_ledger(spark, root), start, end, as_of,
+    return M.dashboard_overview(with_previous(spark, root, start, end), start, end, as_of,
                                 read_settings(spark, root), weekly_budget)
 
 
@@ -230,7 +235,7 @@ def account_dashboards(spark: SparkSession, root: str, as_of=A) -> DataFrame:
         F.count(F.when(observed, F.lit(1))).alias("total_days"),
         F.sum("total_sq").alias("_total_sq"),
         LF.money(F.coalesce(F.sum(F.when(P.in_range(monday, sunday), F.col("total"))), LF.zero())).alias("weekly_spend"),
-        F.count(F.when(F.abs(F.col("z")) > F.col("sensitivity") / 5.0, F.lit(1))).alias("anomaly_days"))
+        F.count(F.when(LF.exceeds(F.abs(F.col("z")), F.col("sensitivity") / 5.0), F.lit(1))).alias("anomaly_days"))
     figures = figures.withColumns({"avg_daily": F.expr("CAST(total_spend AS DOUBLE) / total_days"),
                                    "volatility": LF.sample_sd("transactions_count", "total_spend", "_total_sq")})
     figures = M.with_burn_rate(figures)
@@ -239,8 +244,3 @@ def account_dashboards(spark: SparkSession, root: str, as_of=A) -> DataFrame:
     return figures.select("account_id", "start_date", "end_date", "total_spend", "transactions_count", "total_days",
                           "avg_daily", "volatility", "weekly_spend", "burn_rate", "profile", "anomaly_days")
 
-
-def dashboard_figures(spark: SparkSession, root: str, start=S, end=E, as_of=A, weekly_budget=None) -> DataFrame:
-    """Every headline figure per account, the input of the formatted summaries."""
-    return M.dashboard_figures(read_ledger(spark, root), start, end, as_of,
-                               read_settings(spark, root), weekly_budget)

@@ -11,37 +11,37 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import functions as LF
 from ledgerlens.config import as_date
 from ledgerlens.schema import TABLES
-from ledgerlens.sources.tables import CSV_READ, CSV_WRITE, EXPENSE_MONTH, conform
+from ledgerlens.sources.tables import CSV_READ, CSV_WRITE, EXPENSE_MONTH, conform, is_missing
 
 LOAD_ID = "load_id"
-STREAM_PREFIX = "stream-"
 
 
 def new_load_id(prefix: str = "batch") -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
-def _append(rows: DataFrame, table_path: str, load_id: str, partition_cols=()) -> str:
+def _append(rows: DataFrame, table_path: str, load_id: str, replace: bool = False, partition_cols=()) -> str:
     """Write ``rows`` as the table's ``load_id`` folder.
 
-    A new load id makes a new folder; only a stream batch, whose load id is its batch
-    number, may find its own earlier, failed attempt there and replace it.
+    An existing folder is an error, unless the caller knows it for an earlier attempt at
+    the same load and asks to ``replace`` it.
     """
     target = f"{table_path.rstrip('/')}/{LOAD_ID}={load_id}"
-    writer = rows.write.mode("overwrite" if load_id.startswith(STREAM_PREFIX) else "errorifexists")
+    writer = rows.write.mode("overwrite" if replace else "errorifexists")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(target)
     return target
 
 
-def append_expenses(rows: DataFrame, root: str, load_id: str | None = None,
+def append_expenses(rows: DataFrame, root: str, load_id: str | None = None, replace: bool = False,
                     extra=("note", "submission_id")) -> str:
     """Append validated expense rows to ``<root>/daily_expenses``.
 
@@ -51,24 +51,25 @@ def append_expenses(rows: DataFrame, root: str, load_id: str | None = None,
     """
     out = conform(rows, TABLES["daily_expenses"], keep=extra)
     out = out.withColumn(EXPENSE_MONTH, LF.month_start(F.col("expense_date")))
-    return _append(out, f"{root.rstrip('/')}/daily_expenses", load_id or new_load_id(), [EXPENSE_MONTH])
+    out = out.repartitionByRange(EXPENSE_MONTH, "entry_id")  # few files a month, and several tasks for a busy one
+    return _append(out, f"{root.rstrip('/')}/daily_expenses", load_id or new_load_id(), replace, [EXPENSE_MONTH])
 
 
-def append_daily_budgets(rows: DataFrame, root: str, load_id: str | None = None) -> str:
+def append_daily_budgets(rows: DataFrame, root: str, load_id: str | None = None, replace: bool = False) -> str:
     """Append validated daily budgets; a date may be budgeted again."""
     out = conform(rows, TABLES["daily_budget"], keep=("submission_id",))
-    return _append(out, f"{root.rstrip('/')}/daily_budget", load_id or new_load_id())
+    return _append(out, f"{root.rstrip('/')}/daily_budget", load_id or new_load_id(), replace)
 
 
-def append_weekly_budgets(rows: DataFrame, root: str, load_id: str | None = None) -> str:
+def append_weekly_budgets(rows: DataFrame, root: str, load_id: str | None = None, replace: bool = False) -> str:
     """Append validated weekly plans; ``week_start`` is stored as given, any weekday."""
     out = conform(rows, TABLES["weekly_budget"], keep=("submission_id",))
-    return _append(out, f"{root.rstrip('/')}/weekly_budget", load_id or new_load_id())
+    return _append(out, f"{root.rstrip('/')}/weekly_budget", load_id or new_load_id(), replace)
 
 
-def write_quarantine(rows: DataFrame, path: str, load_id: str | None = None) -> str:
+def write_quarantine(rows: DataFrame, path: str, load_id: str | None = None, replace: bool = False) -> str:
     """Store rejected submissions, with their reason, for review."""
-    return _append(rows, path, load_id or new_load_id())
+    return _append(rows, path, load_id or new_load_id(), replace)
 
 
 def overwrite_table(spark: SparkSession, rows: DataFrame, table_path: str, staging_path: str,
@@ -83,7 +84,14 @@ def overwrite_table(spark: SparkSession, rows: DataFrame, table_path: str, stagi
     if schema is not None:
         rows = conform(rows, schema)
     rows.write.mode("errorifexists").parquet(staging_path)
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(table_path)
+    staged = spark.read.parquet(staging_path)
+    staged.write.mode("overwrite").parquet(table_path)
+    try:  # rows of the table may also lie in <name>.parquet
+        spark.read.parquet(f"{table_path}.parquet").schema
+        staged.limit(0).write.mode("overwrite").parquet(f"{table_path}.parquet")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
     return spark.read.parquet(table_path)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +24,48 @@ CSV_READ = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhit
 EXPENSE_MONTH = "expense_month"
 
 
-def _missing(error: AnalysisException) -> bool:
+def is_missing(error: AnalysisException) -> bool:
     return (error.getCondition() or "") == "PATH_NOT_FOUND"
 
 
 def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` or, failing that, ``<root>/<name>``.
+    """Read all rows stored under a table's name.
 
-    With a ``schema`` the files are read by column name without inferring a schema
+    They lie in ``<root>/<name>.parquet``, a file or a folder, and in ``<root>/<name>``, as
+    plain files, by load or by month. Appends go to the latter, so both can exist. With a ``schema`` the files are read by column name without inferring a schema
     from their footers; partition columns of the folder layout are still added.
     """
     base = root.rstrip("/")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(f"{base}/{name}.parquet")
-    except AnalysisException as error:
-        if not _missing(error):
-            raise
-    return reader.parquet(f"{base}/{name}")
+    found, missing = [], None
+    for part in (f"{name}.parquet", f"{name}/*.parquet", f"{name}/load_id=*", f"{name}/{EXPENSE_MONTH}=*"):
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        if "=" in part:
+            reader = reader.option("basePath", f"{base}/{name}").option("mergeSchema", schema is None)
+        try:
+            found.append(reader.parquet(f"{base}/{part}"))
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            missing = error
+    if not found:
+        raise missing
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+
+
+def stored_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All rows and columns stored under a table's name, without those of the folder layout."""
+    return _read_parquet(spark, root, name).drop("load_id", EXPENSE_MONTH)
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files by the header of each: those with equal headers together, then united by name."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value",
+                                         F.monotonically_increasing_id().alias("place"))
+    first = lines.where("_metadata.file_block_start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    paths = [[unquote(file) for file in group.files] for group in groups] if len(groups) > 1 else [path]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [spark.read.options(**CSV_READ).csv(files) for files in paths])
 
 
 def conform(df: DataFrame, schema: T.StructType, keep=()) -> DataFrame:
@@ -67,7 +94,7 @@ def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     if fmt == "parquet":
         raw = _read_parquet(spark, root, name, schema)
     elif fmt == "csv":
-        raw = spark.read.options(**CSV_READ).csv(f"{root.rstrip('/')}/{name}")
+        raw = _read_csv(spark, f"{root.rstrip('/')}/{name}")
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform(raw, schema, keep)
@@ -81,7 +108,7 @@ def scan_or_empty(spark: SparkSession, root: str, name: str, schema: T.StructTyp
         df.schema  # resolve now, so a missing path raises here
         return df
     except AnalysisException as error:
-        if not _missing(error):
+        if not is_missing(error):
             raise
     return spark.createDataFrame([], schema)
 
@@ -106,7 +133,8 @@ def read_ledger(spark: SparkSession, root: str, start=None, end=None) -> DataFra
     if start is not None and end is not None:
         s, e = as_date(start), as_date(end)
         if EXPENSE_MONTH in raw.columns:
-            raw = raw.filter(F.col(EXPENSE_MONTH).between(F.lit(s.replace(day=1)), F.lit(e.replace(day=1))))
+            month = F.col(EXPENSE_MONTH)  # null for rows that aren't stored by month
+            raw = raw.filter(month.isNull() | month.between(F.lit(s.replace(day=1)), F.lit(e.replace(day=1))))
         raw = raw.filter(F.col("expense_date").between(F.lit(s), F.lit(e)))
     return raw.select(*[f.name for f in schema.fields])
 

@@ -20,12 +20,14 @@ def file_stream(spark: SparkSession, source_dir: str, pattern: str | None = None
         stream = stream.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    schema = batch.parquet(source_dir).schema
+    schema = batch.option("recursiveFileLookup", True).parquet(source_dir).schema
     return stream.schema(schema).parquet(source_dir)
 
 
-def _batch_load_id(name: str, epoch: int) -> str:
-    return f"{sinks.STREAM_PREFIX}{name}-{epoch:012d}"
+def _batch_load_id(batch: DataFrame, name: str, epoch: int) -> str:
+    """Names a batch of one stream: a restarted stream keeps its query id, another stream has its own."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{name}-{query}-{epoch:012d}"
 
 
 def run_stream(query_df: DataFrame, handler, checkpoint: str, once: bool = True,
@@ -51,7 +53,7 @@ def stream_expense_submissions(spark: SparkSession, source_dir: str, target_root
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         checked = IG.validate_expenses(IG.as_text(batch))
-        write_expense_batch(checked, target_root, quarantine, _batch_load_id(name, epoch))
+        write_expense_batch(checked, target_root, quarantine, _batch_load_id(batch, name, epoch), replace=True)
 
     source = file_stream(spark, source_dir, pattern, max_files_per_trigger)
     return run_stream(source, handle, checkpoint, once)
@@ -66,11 +68,11 @@ def stream_budget_submissions(spark: SparkSession, source_dir: str, target_root:
     def handle(batch: DataFrame, epoch: int) -> None:
         text = IG.as_text(batch).persist()
         try:
-            load_id = _batch_load_id(name, epoch)
+            load_id = _batch_load_id(batch, name, epoch)
             split_write(IG.validate_daily_budgets(text), sinks.append_daily_budgets, target_root,
-                        f"{quarantine}/daily_budget_submissions", load_id)
+                        f"{quarantine}/daily_budget_submissions", load_id, replace=True)
             split_write(IG.validate_weekly_budgets(text), sinks.append_weekly_budgets, target_root,
-                        f"{quarantine}/weekly_budget_submissions", load_id)
+                        f"{quarantine}/weekly_budget_submissions", load_id, replace=True)
         finally:
             text.unpersist()
 

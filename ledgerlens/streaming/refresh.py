@@ -30,6 +30,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+
 def _by_period(df: DataFrame, period: str, keys) -> DataFrame:
     """Range-partition by period, then key: each task writes a contiguous run of
     periods, so the files written stay near one per task plus one per period, and a
@@ -45,6 +51,12 @@ def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys, per
     replace their old rows; other periods are not read or written.
     """
     spark = batch.sparkSession
+    replace = lambda: (spark.read.parquet(staging_path).write.mode("overwrite")
+                       .option("partitionOverwriteMode", "dynamic").partitionBy(period).parquet(table_path))
+    if _complete(spark, staging_path):
+        # An earlier attempt stopped while it replaced the periods; only the staged copy is whole.
+        replace()
+        return
     updates = batch.persist()
     try:
         touched = [r[0] for r in updates.select(period).distinct().collect()]
@@ -59,8 +71,7 @@ def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys, per
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
         _by_period(merged, period, keys).write.mode("overwrite").partitionBy(period).parquet(staging_path)
-        (spark.read.parquet(staging_path).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(period).parquet(table_path))
+        replace()
     finally:
         updates.unpersist()
 

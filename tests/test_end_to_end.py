@@ -2,6 +2,7 @@
 stream and the dashboard views then read."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -22,11 +23,10 @@ def test_ingested_ledger_feeds_views_and_refresh(spark, data_dir, scratch):
     assert stored.count() == accepted
     # A range read prunes whole expense months of the partitioned ledger.
     december = load_tables(spark, ledger_root, "2024-12-01", "2024-12-31")[0]
-    assert "PartitionFilters: [isnotnull(expense_month" in december._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*expense_month", december._jdf.queryExecution().executedPlan().toString())
     assert december.count() == stored.filter(F.col("expense_date").between("2024-12-01", "2024-12-31")).count()
     # The refresh stream reads the same folder layout and agrees with the batch totals.
-    source, pattern = stream_source(spark, ledger_root, "daily_expenses")
-    assert pattern is None
+    source = stream_source(ledger_root, "daily_expenses")
     RF.refresh_daily_totals(spark, source, f"{scratch}/totals", f"{scratch}/checkpoint")
     got = sorted(RF.read_totals(spark, f"{scratch}/totals", ["account_id", "expense_date", "total"]).collect())
     assert got == sorted(TS.daily_totals(stored).collect())
