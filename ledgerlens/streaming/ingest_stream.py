@@ -13,14 +13,15 @@ from ledgerlens.sources import sinks
 def file_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``source_dir`` (optionally only names matching ``pattern``)."""
-    batch = spark.read
-    stream = spark.readStream
+    # Folders of a partitioned table are searched without turning their names into columns.
+    batch = spark.read.option("recursiveFileLookup", True)
+    stream = spark.readStream.option("recursiveFileLookup", True)
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
         stream = stream.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    schema = batch.option("recursiveFileLookup", True).parquet(source_dir).schema
+    schema = batch.parquet(source_dir).schema
     return stream.schema(schema).parquet(source_dir)
 
 
