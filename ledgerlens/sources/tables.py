@@ -28,11 +28,13 @@ def is_missing(error: AnalysisException) -> bool:
     return (error.getCondition() or "") == "PATH_NOT_FOUND"
 
 
-def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
+                  months: tuple | None = None) -> DataFrame:
     """Read all rows stored under a table's name.
 
     They lie in ``<root>/<name>.parquet``, a file or a folder, and in ``<root>/<name>``, as
-    plain files, by load or by month. Appends go to the latter, so both can exist. With a ``schema`` the files are read by column name without inferring a schema
+    plain files, by load or by month. Appends go to the latter, so both can exist. Of
+    those stored by month only the ``months`` from the first to the last are read. With a ``schema`` the files are read by column name without inferring a schema
     from their footers; partition columns of the folder layout are still added.
     """
     base = root.rstrip("/")
@@ -42,7 +44,10 @@ def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructTyp
         if "=" in part:
             reader = reader.option("basePath", f"{base}/{name}").option("mergeSchema", schema is None)
         try:
-            found.append(reader.parquet(f"{base}/{part}"))
+            rows = reader.parquet(f"{base}/{part}")
+            if months and EXPENSE_MONTH in rows.columns:
+                rows = rows.filter(F.col(EXPENSE_MONTH).between(*map(F.lit, months)))
+            found.append(rows)
         except AnalysisException as error:
             if not is_missing(error):
                 raise
@@ -129,12 +134,11 @@ def load_tables(spark: SparkSession, root: str, start=None, end=None):
 def read_ledger(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """The expense ledger, cut to ``start..end`` with month pruning when both are given."""
     schema = TABLES["daily_expenses"]
-    raw = _read_parquet(spark, root, "daily_expenses", schema)
-    if start is not None and end is not None:
+    if start is None or end is None:
+        raw = _read_parquet(spark, root, "daily_expenses", schema)
+    else:
         s, e = as_date(start), as_date(end)
-        if EXPENSE_MONTH in raw.columns:
-            month = F.col(EXPENSE_MONTH)  # null for rows that aren't stored by month
-            raw = raw.filter(month.isNull() | month.between(F.lit(s.replace(day=1)), F.lit(e.replace(day=1))))
+        raw = _read_parquet(spark, root, "daily_expenses", schema, (s.replace(day=1), e.replace(day=1)))
         raw = raw.filter(F.col("expense_date").between(F.lit(s), F.lit(e)))
     return raw.select(*[f.name for f in schema.fields])
 
