@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,11 +56,12 @@ def _describe(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
                  pa.array(mix(sums.run(first, end)).view(np.int64)), lists], names=["id", "line", "whole", "halves"])
 
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of the listed lines of each text: the whole line (place -1) and the line without each word."""
+def _variants(batches: Iterator[pa.RecordBatch], id_at: int, text_at: int) -> Iterator[pa.RecordBatch]:
+    """The keys of the lines listed in the last column: the whole line (place -1) and the line without each word."""
     for batch in batches:
-        wanted = batch.column(2)
-        for at, texts in parts(batch.column(1)):
+        batch = batch.filter(pc.is_valid(batch.column(batch.num_columns - 1)))
+        ids, wanted = batch.column(id_at).cast(pa.int64()), batch.column(batch.num_columns - 1)
+        for at, texts in parts(batch.column(text_at)):
             words = find_words(texts)
             row, line, first, end = _line_words(words)
             lists = wanted.slice(at, len(texts))
@@ -77,10 +79,20 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.concatenate((np.full(len(row), -1), place))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(mix(key).view(np.int64)), pa.array(place.astype(np.int32)),
-                 batch.column(0).take(pa.array(at + row[which])), pa.array(line[which].astype(np.int32))],
+                 ids.take(pa.array(at + row[which])), pa.array(line[which].astype(np.int32))],
                 names=["key", "place", "id", "line"])
 
 
+def _with_lines(docs: DataFrame, lines: DataFrame, id_col: str) -> DataFrame:
+    """The documents and, as last column ``_lines``, the numbers of their lines in ``lines`` (id, line), or null.
+
+    Texts are needed beside their lines twice, to expand lines and to remove them. As both
+    joins keep all rows and columns of the documents, Spark shuffles these once for the two.
+    """
+    listed = lines.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
+    return docs.drop("n_removed").join(listed, F.col(id_col) == F.col("_id"), "left").drop("_id")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """(id, line) of every line that an earlier one repeats, up to one added, missing or replaced word.
 
@@ -100,9 +112,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     halves = different.select("id", "line", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    close = halves.join(shared, "half").groupBy("id").agg(F.collect_set("line").alias("lines"))
-    keys = texts.join(close, "id").select("id", "text", "lines").mapInArrow(
-        _variants, "key long, place int, id long, line int")
+    close = _with_lines(docs, halves.join(shared, "half"), id_col)
+    id_at, text_at = close.columns.index(id_col), close.columns.index(text_col)
+    keys = close.mapInArrow(lambda batches: _variants(batches, id_at, text_at), "key long, place int, id long, line int")
     by_key, by_place = Window.partitionBy("key"), Window.partitionBy("key", "place")
     keys = keys.withColumns({
         "whole": F.min(F.when(F.col("place") < 0, here)).over(by_key),
@@ -115,8 +127,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without the given (id, line) lines, and ``n_removed``, how many went."""
-    listed = lines.groupBy(F.col("id").alias("_id")).agg(F.collect_list("line").alias("_lines"))
-    joined = docs.drop("n_removed").join(listed, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    joined = _with_lines(docs, lines, id_col)
     where = joined.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
