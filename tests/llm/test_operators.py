@@ -136,6 +136,18 @@ def test_near_duplicates_find_copies_and_edits(spark):
     assert {(r.doc_id, r.class_id) for r in classes} == {(i, i - i % 3) for i in range(90)}
 
 
+def test_near_duplicates_within_a_family_that_shares_boilerplate(spark):
+    # Any two texts are 0.76 alike; the two of a pair also share a passage and are 0.85 alike.
+    rng = np.random.default_rng(7)
+    words = lambda n: [f"w{x}" for x in rng.integers(0, 1 << 40, n)]
+    boilerplate, rows = words(300), []
+    for i in range(300):
+        passage = words(20)
+        rows += [(2 * i + k, " ".join(boilerplate + passage + words(28))) for k in range(2)]
+    classes = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in classes} == {(i, i - i % 2) for i in range(600)}
+
+
 def test_signatures_agree_as_often_as_the_sets_are_similar():
     left, right = np.arange(300, dtype=np.uint64), np.arange(100, 400, dtype=np.uint64)
     shingles = near_duplicates.mix(np.concatenate((left, right)) + np.uint64(1))
