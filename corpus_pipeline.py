@@ -28,14 +28,20 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each class of near-duplicates, and one row of each repeated id."""
+    classes = near_duplicates.near_duplicates(docs).where("doc_id IS NOT NULL")
+    ids = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
+    ids = stored(ids.where("doc_id != class_id OR n > 1"), "repeated-documents")
+    single = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(ids.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    first = repeated.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("first")).select("first.*")
+    return single.unionByName(first)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as their source's share asks for; one taken twice is there twice."""
-    return mixing.mixed_documents(docs, mixing.mixture(docs))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    return mixing.mixed_documents(rows, mixing.mixture(rows, row_col="_row"), "_row").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ def weights_in_turn(sources: DataFrame, weights=(1, 2, 3)) -> DataFrame:
 
 
 def mixture(docs: DataFrame, weights=(1, 2, 3), max_repeat: int = 3, id_col: str = "doc_id",
-            text_col: str = "text", source_col: str = "source", block: int = BLOCK) -> DataFrame:
+            text_col: str = "text", source_col: str = "source", block: int = BLOCK,
+            row_col: str | None = None) -> DataFrame:
     """How often the mix takes each document, so that each source's words come near its target.
 
     ``weights`` are given to the sources in turn, or come as a DataFrame (source, weight)
@@ -121,12 +122,14 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), max_repeat: int = 3, id_col: str
     ``max_repeat`` times its source's words, and no document is taken more often.
 
     Returns ``id_col``, ``source``, ``size`` in words, ``source_size``, ``target`` and
-    ``copies``, one row per input row. A null source is a source. A null text has size 0.
+    ``copies``, one row per input row, and ``row_col`` if one is named: a long that tells rows
+    with equal or null ids apart and has no part in the choice. A null source is a source. A null text has size 0.
     Reruns over the same rows agree, however these are stored; of equal rows with one id it may be either
     that is taken once more. Other columns are ignored.
     """
     sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "document-sizes")
+                               word_count(F.col(text_col)).alias("size"),
+                               (F.col(row_col) if row_col else F.lit(0)).cast("long").alias("row")), "document-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     if isinstance(weights, DataFrame):
         given = weights.select(F.col("source").alias("_source"), F.col("weight").cast("double").alias("weight"))
@@ -139,12 +142,12 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), max_repeat: int = 3, id_col: str
     shares = totals.select(F.col("source").alias("_source"), rate.alias("rate"),
                            F.ceil(F.col("n") / block).alias("blocks"))
     units = sizes.join(shares, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "id", "source", "size", F.coalesce(F.floor(F.col("rate") + TINY), F.lit(0)).alias("copies"),
+        "id", "source", "size", "row", F.coalesce(F.floor(F.col("rate") + TINY), F.lit(0)).alias("copies"),
         F.coalesce(F.greatest(F.col("rate") - F.floor(F.col("rate") + TINY), F.lit(0.0)), F.lit(0.0)).alias("chance"),
         F.pmod(F.xxhash64("id", "size"), F.coalesce("blocks", F.lit(1))).alias("block"))
     blocks = totals.agg(F.max(F.ceil(F.col("n") / block))).first()[0] or 1
 
-    schema = "id {}, source string, size long, copies long, chance double, block long".format(
+    schema = "id {}, source string, size long, row long, copies long, chance double, block long".format(
         sizes.schema["id"].dataType.simpleString())
     settled = None
     while True:
@@ -162,11 +165,12 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), max_repeat: int = 3, id_col: str
     own = totals.select(F.col("source").alias("_source"), "source_size", "target")
     return settled.join(own, F.col("source").eqNullSafe(F.col("_source")), "left").select(
         F.col("id").alias(id_col), "source", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
-        F.coalesce("target", F.lit(0.0)).alias("target"), (F.col("copies") + F.col("chance").cast("long")).alias("copies"))
+        F.coalesce("target", F.lit(0.0)).alias("target"), (F.col("copies") + F.col("chance").cast("long")).alias("copies"),
+        *([F.col("row").alias(row_col)] if row_col else []))
 
 
 def mixed_documents(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents, each as often as ``counts`` says; ids must be unique in ``counts``."""
+    """The documents, each as often as ``counts`` says; ``id_col`` must be unique and not null in both."""
     often = counts.where("copies > 0").select(F.col(id_col), F.col("copies").alias("_copies"))
     return docs.join(often, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))) \
         .select(*docs.columns)
