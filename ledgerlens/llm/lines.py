@@ -1,7 +1,7 @@
 """Removing lines that repeat across documents, alike or with one word changed.
 
-The first occurrence of a line, by document id and place, stays. Lines within one edited word
-of each other are found through their deletion neighbourhood: every variant with one word
+The first occurrence of a line, by document id and place, stays. Copies are found by the hash
+of the whole line, however short. Longer lines within one edited word of each other are found through their deletion neighbourhood: every variant with one word
 left out is a hashed key. Equal keys with the same place left out differ by one replaced
 word; a key that equals a whole line shows one word added. Only lines that share a half with
 another line can be that close, so only these are expanded.
@@ -37,20 +37,18 @@ def _line_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _describe(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Hash each line, and its halves: any line within one word shares one of them at least."""
+    """Hash each line and, from ``min_words`` on, its halves: any line within one word shares one of them at least."""
     for batch in batches:
         for at, texts in parts(batch.column(1)):
             words = find_words(texts)
             row, line, first, end = _line_words(words)
-            use = end - first >= min_words
-            row, line, first, end = row[use], line[use], first[use], end[use]
             sums, n = Sums(words.hash, WORDS), end - first
-            halves = []
+            long, halves = n >= min_words, []
             for half in ((n - 1) // 2, n // 2):
                 salt = half.astype(np.uint64) * U64(0x9E6C63D0876A9A47)
                 halves += [mix(sums.run(first, first + half) + salt), mix(sums.run(end - half, end) ^ ~salt)]
-            keys = pa.array(np.stack(halves, axis=1).reshape(-1).view(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * 4), keys)
+            keys = pa.array(np.stack(halves, axis=1)[long].reshape(-1).view(np.int64))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long * 4)).astype(np.int32)), keys)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at + row)), pa.array(line.astype(np.int32)),
                  pa.array(mix(sums.run(first, end)).view(np.int64)), lists], names=["id", "line", "whole", "halves"])
@@ -94,11 +92,11 @@ def _with_lines(docs: DataFrame, lines: DataFrame, id_col: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
-    """(id, line) of every line that an earlier one repeats, up to one added, missing or replaced word.
+    """(id, line) of every line that repeats an earlier one, up to one added, missing or replaced word.
 
     Lines are split at newlines and count from 0; white space within them doesn't matter. Those of
-    fewer than ``min_words`` words are too common to be copies and never listed. Earlier means a
-    smaller id, or the same id and a smaller line.
+    fewer than ``min_words`` words must be equal, as one word can change all they say. Lines without
+    words are never listed. Earlier means a smaller id, or the same id and a smaller line.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
@@ -150,7 +148,7 @@ def deduplicated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The documents with repeated lines removed, and ``n_removed``.
 
     One row per input row. A null text stays null, and a text all of whose lines are
-    repeated becomes empty or keeps its short lines. Ids must be unique and fit into a
+    repeated becomes empty or keeps its blank lines. Ids must be unique and fit into a
     long; a text without id stays as it is. Other columns pass through, except for an own ``n_removed``.
     """
     return without_lines(docs, repeated_lines(docs, id_col, text_col, min_words), id_col, text_col)

@@ -108,7 +108,7 @@ def test_targets_stop_at_the_cap_and_share_the_rest(spark):
 def test_repeated_lines_match_a_pairwise_search(spark):
     base = PROSE[:12]
     variants = [base, base[:5] + base[6:], base[:5] + ["new"] + base[6:], base[:5] + ["new"] + base[5:], base[::-1],
-                base[:3] + ["p"] + base[4:7] + ["q"] + base[8:], base[1:], base + ["end"], PROSE[:7], PROSE[:7]]
+                base[:3] + ["p"] + base[4:7] + ["q"] + base[8:], base[1:], base + ["end"], PROSE[:7], PROSE[:7], PROSE[:6], ["end"]]
     texts_ = ["\n".join(" ".join(v) for v in order) for order in (variants, variants[::-1], variants[3:6])]
     docs = spark.createDataFrame(list(enumerate(texts_)), "doc_id long, text string")
 
@@ -119,8 +119,8 @@ def test_repeated_lines_match_a_pairwise_search(spark):
         return len(b) - len(a) == 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
 
     every = [((d, n), line.split()) for d, text in enumerate(texts_) for n, line in enumerate(text.split("\n"))]
-    every = [(place, words) for place, words in every if len(words) >= 8]
-    expected = {b for (a, x), (b, y) in itertools.combinations(every, 2) if near(x, y)}
+    expected = {b for (a, x), (b, y) in itertools.combinations(every, 2)
+                if x == y or min(len(x), len(y)) >= 8 and near(x, y)}
     assert {(r.id, r.line) for r in lines.repeated_lines(docs).collect()} == expected
 
 
