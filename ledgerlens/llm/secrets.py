@@ -3,12 +3,12 @@
 Assignments, access keys and long hex runs are found by pattern. Other candidates are only
 reported once their structure is confirmed: base64 and hex runs are decoded and must hold a
 private key whose nested lengths fit exactly, and a signed token must have a readable header.
+Base64 may be wrapped, indented or escaped, as in JSON strings.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -21,7 +21,12 @@ ASSIGNMENT = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED_TOKEN = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.[\w-]+\.[\w-]*", re.ASCII)
-BASE64 = re.compile(r"[A-Za-z0-9+/]{40}[A-Za-z0-9+/\r\n]*={0,2}")
+# Lines of base64 with real or escaped breaks, indentation and escaped slashes; the letter of an escape doesn't begin one.
+BASE64 = re.compile(r"""(?!(?<=\\)[nrt])[A-Za-z0-9+/]{16}
+    (?:[A-Za-z0-9+/]+|\\+/|[ \t]*(?:[\r\n]|\\+[nr])(?:[ \t\r\n]|\\+[nrt])*(?=[A-Za-z0-9+/]))*""", re.VERBOSE)
+PIECE = re.compile(r"(?:[ \t\r\n]|\\+[nrt]|\\+(?=/))*([A-Za-z0-9+/]+)")
+SHORTEST_KEY = 30  # bytes
+SSH_MARK = b"openssh-key-v1\0"
 # In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "jwt", "key")
 
@@ -53,15 +58,25 @@ def _is_der_key(data: bytes) -> bool:
 
 def _is_ssh_key(data: bytes) -> bool:
     """The marker of the format, then names, options and keys as strings with their lengths in front."""
-    magic = b"openssh-key-v1\0"
-    at = len(magic)
-    if not data.startswith(magic):
+    at = len(SSH_MARK)
+    if not data.startswith(SSH_MARK):
         return False
     for _ in range(3):
         at += 4 + int.from_bytes(data[at:at + 4], "big")
     return at + 4 < len(data)
 
 
+def _ssh_size(data: bytes) -> int:
+    """The size that a key in this format gives itself, or all of ``data`` if that is less."""
+    at = len(SSH_MARK)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    strings, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4  # the public keys and the private part
+    while strings and at < len(data):
+        strings, at = strings - 1, at + 4 + int.from_bytes(data[at:at + 4], "big")
+    return min(at, len(data))
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether decoded data has the structure of a private key."""
     try:
@@ -70,15 +85,38 @@ def is_private_key(data: bytes) -> bool:
         return False
 
 
-def _key_in_base64(run: str) -> bool:
-    # Keys in either format start with one of these; decoding other runs can't confirm anything.
-    if not run.startswith(("MI", "MC", "MG", "MH", "b3BlbnNzaC1r")):
-        return False
-    try:
-        run = "".join(run.split())
-        return is_private_key(base64.b64decode(run + "=" * (-len(run) % 4)))
-    except binascii.Error:
-        return False
+def _decoded(run: str) -> bytes:
+    run = run[:len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _keys_in_base64(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the private keys. One can begin at any line of a run; its own length tells where it ends."""
+    for run in BASE64.finditer(text):
+        pieces = [m.span(1) for m in PIECE.finditer(text, *run.span())]
+        joined = "".join([text[start:end] for start, end in pieces])
+        at, done = 0, 0
+        for i, (start, end) in enumerate(pieces):
+            first, at = at, at + end - start
+            head = _decoded(joined[first:first + 20])
+            if first < done or len(head) < 15:
+                continue
+            if head == SSH_MARK:
+                size = _ssh_size(_decoded(joined[first:]))
+            elif head[0] == 0x30:
+                size = 2 + head[1] if head[1] < 128 else 2 + (head[1] & 127) + int.from_bytes(head[2:2 + (head[1] & 127)], "big")
+            else:
+                continue
+            stop = first + -(-size * 4 // 3)
+            if size < SHORTEST_KEY or stop > len(joined) or not is_private_key(_decoded(joined[first:stop])):
+                continue
+            done, before = stop, first
+            for left, right in pieces[i:]:
+                if before + right - left >= stop:
+                    break
+                before += right - left
+            last = left + stop - before
+            yield start, last + len(re.match("={0,2}", text[last:last + 2])[0])
 
 
 def _has_token_header(part: str) -> bool:
@@ -98,7 +136,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.append((m.start(), m.end(), "key"))
     found += [(m.start(), m.end(), "jwt") for m in SIGNED_TOKEN.finditer(text) if _has_token_header(m[1])]
-    found += [(m.start(), m.end(), "key") for m in BASE64.finditer(text) if _key_in_base64(m[0])]
+    found += [(start, end, "key") for start, end in _keys_in_base64(text)]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
