@@ -86,17 +86,33 @@ class Model(NamedTuple):
     uses: np.ndarray
 
 
+def even_limit(sizes: list[int], most: int) -> float:
+    """The highest limit for each size that keeps the sum within ``most``; sizes below it stay whole."""
+    left = most
+    for i, size in enumerate(sorted(sizes)):
+        limit = left / (len(sizes) - i)
+        if size > limit:
+            return limit
+        left -= size
+    return float("inf")
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_rows: int = 20_000,
           id_col: str = "doc_id") -> Model:
     """Count letter sequences per language in the labelled rows.
 
     If there are more than about ``most_rows`` rows with a label, that many are chosen by
-    a hash of their ids. Null texts and languages are left out. What comes to the driver are
+    a hash of their ids and texts: as many of each language, and all of those that have fewer.
+    Null texts and languages are left out. What comes to the driver are
     ``BUCKETS`` counts a language at most.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, most_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = {lang: n for lang, n in rows.groupBy(F.col(lang_col).cast("string")).count().collect()}
+    limit = even_limit(list(sizes.values()), most_rows)
+    cut = {lang: int(limit / n * (1 << 40)) for lang, n in sizes.items() if n > limit}
+    if cut:
+        below = F.create_map(*[F.lit(x) for pair in cut.items() for x in pair])[F.col(lang_col).cast("string")]
+        rows = rows.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 40)) < F.coalesce(below, F.lit(1 << 40)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
