@@ -1,7 +1,7 @@
 """Jobs over a corpus folder: each applies one operator to its whole table.
 
-A corpus has ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html)
-and ``embeddings`` (vec_id, embedding). Tokenizer files are looked for in ``tokenizers``, which
+A corpus has ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked for in ``tokenizers``, which
 defaults to the folder in the environment variable TOKENIZER_DIR.
 """
 
@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import html_text, languages, lines, mixing, near_duplicates, packing, quality, secrets, top_k
+from ledgerlens.llm import (decontamination, fill_middle, html_text, languages, lines, mixing, near_duplicates, packing, quality,
+                            secrets, top_k)
 from ledgerlens.llm.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -80,3 +81,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest inner product in steps of 1/1024."""
     vectors = top_k.quantised(read_table(spark, root, "embeddings"), "vec_id", "embedding")
     return top_k.top_k(vectors, vectors.where("id % 100 = 0"))
+
+
+def middles_filled_in(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text rebuilt from that."""
+    moved = fill_middle.restored(fill_middle.fill_in_middle(read_table(spark, root, "documents", "doc_id", "text")))
+    return moved.select("doc_id", F.length("restored").cast("long").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark items, and in how many items."""
+    return decontamination.contamination(read_table(spark, root, "documents", "doc_id", "text"), read_table(spark, root, "benchmark"))
