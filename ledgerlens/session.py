@@ -59,20 +59,22 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+_local_folders: dict[str, str] = {}  # by application
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not (context.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on shared storage "
             "so that written tables and checkpoints survive the loss of an executor")
-    base = tempfile.mkdtemp(prefix="ledgerlens-")
-    spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    if context.applicationId not in _local_folders:
+        _local_folders[context.applicationId] = tempfile.mkdtemp(prefix="ledgerlens-")
+    return _local_folders[context.applicationId]
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -87,9 +89,8 @@ def materialize(df):
     computed once, and the written copy survives the loss of the executors that made it.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     written = df.checkpoint(eager=True)
     # Fresh column ids, so the copy can be joined back to the frames it came from.
     return written.select(*[written[c].alias(c) for c in written.columns])

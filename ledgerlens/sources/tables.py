@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from fnmatch import fnmatchcase
 from functools import reduce
 from urllib.parse import unquote
 
@@ -28,6 +30,21 @@ def is_missing(error: AnalysisException) -> bool:
     return (error.getCondition() or "") == "PATH_NOT_FOUND"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` (which may be a pattern) and the file system that holds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def stored_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The layouts under which a table has data, found with one listing."""
+    layouts = (f"{name}.parquet", f"{name}/*.parquet", f"{name}/load_id=*", f"{name}/{EXPENSE_MONTH}=*")
+    pattern, files = file_system(spark, f"{root.rstrip('/')}/{{{','.join(layouts)}}}")
+    found = [(status.getPath().getParent().getName(), status.getPath().getName()) for status in files.globStatus(pattern) or ()]
+    return [layout for layout in layouts
+            if any(fnmatchcase(child if "/" not in layout else f"{folder}/{child}", layout) for folder, child in found)]
+
+
 def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
                   months: tuple | None = None) -> DataFrame:
     """Read all rows stored under a table's name.
@@ -38,22 +55,15 @@ def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     from their footers; partition columns of the folder layout are still added.
     """
     base = root.rstrip("/")
-    found, missing = [], None
-    for part in (f"{name}.parquet", f"{name}/*.parquet", f"{name}/load_id=*", f"{name}/{EXPENSE_MONTH}=*"):
+    found = []
+    for part in stored_parts(spark, root, name) or [f"{name}.parquet"]:  # reading what is absent raises the right error
         reader = spark.read.schema(schema) if schema is not None else spark.read
         if "=" in part:
             reader = reader.option("basePath", f"{base}/{name}").option("mergeSchema", schema is None)
-        try:
-            rows = reader.parquet(f"{base}/{part}")
-            if months and EXPENSE_MONTH in rows.columns:
-                rows = rows.filter(F.col(EXPENSE_MONTH).between(*map(F.lit, months)))
-            found.append(rows)
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            missing = error
-    if not found:
-        raise missing
+        rows = reader.parquet(f"{base}/{part}")
+        if months and EXPENSE_MONTH in rows.columns:
+            rows = rows.filter(F.col(EXPENSE_MONTH).between(*map(F.lit, months)))
+        found.append(rows)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
 
@@ -62,15 +72,30 @@ def stored_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _read_parquet(spark, root, name).drop("load_id", EXPENSE_MONTH)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The header of a CSV file; no more than a buffer of it is read."""
+    path, files = file_system(spark, file)
+    java = spark._jvm.java.io
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(files.getConf()).getCodec(path)
+    stream = files.open(path)
+    try:
+        data = codec.createInputStream(stream) if codec else stream
+        return java.BufferedReader(java.InputStreamReader(data, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
+def _read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files by the header of each: those with equal headers together, then united by name."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value",
-                                         F.monotonically_increasing_id().alias("place"))
-    first = lines.where("_metadata.file_block_start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    groups = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    paths = [[unquote(file) for file in group.files] for group in groups] if len(groups) > 1 else [path]
+    options = {**CSV_READ, "multiLine": multi_line}
+    groups = defaultdict(list)
+    for file in spark.read.text(path).inputFiles():
+        groups[_first_line(spark, unquote(file))].append(unquote(file))
+    if len(groups) > 1:
+        groups.pop("", None)  # files without any line
+    paths = list(groups.values()) if len(groups) > 1 else [path]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                  [spark.read.options(**CSV_READ).csv(files) for files in paths])
+                  [spark.read.options(**options).csv(files) for files in paths])
 
 
 def conform(df: DataFrame, schema: T.StructType, keep=()) -> DataFrame:
@@ -88,18 +113,19 @@ def conform(df: DataFrame, schema: T.StructType, keep=()) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               schema: T.StructType | None = None, keep=()) -> DataFrame:
+               schema: T.StructType | None = None, keep=(), multi_line: bool = True) -> DataFrame:
     """Read a stored table by name, matching columns by name and typing them.
 
     ``fmt="csv"`` reads ``<root>/<name>`` as CSV files with a header row: every value
     is read as text, columns are found by header name whatever their order, and an
-    empty field is null. Text is never trimmed or case-folded.
+    empty field is null. Text is never trimmed or case-folded. Each file is read by one task, as
+    a text may hold line breaks; with ``multi_line=False``, for texts without any, large files are split.
     """
     schema = schema or TABLES[name]
     if fmt == "parquet":
         raw = _read_parquet(spark, root, name, schema)
     elif fmt == "csv":
-        raw = _read_csv(spark, f"{root.rstrip('/')}/{name}")
+        raw = _read_csv(spark, f"{root.rstrip('/')}/{name}", multi_line)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform(raw, schema, keep)

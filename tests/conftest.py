@@ -18,9 +18,6 @@ def spark():
                .config("spark.ui.enabled", "false")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
