@@ -6,8 +6,8 @@ DataFrame; see ``ledgerlens.plans`` for what each computes.
 
 from __future__ import annotations
 
-from ledgerlens.plans import (anomaly_views, budget_views, dashboard_refresh, export_jobs, findings, ingest_jobs,
-                             stream_jobs, views)
+from ledgerlens.plans import (anomaly_views, budget_views, dashboard_refresh, export_jobs, findings, habit_views,
+                             ingest_jobs, stream_jobs, upkeep_jobs, views)
 
 JOBS = {
     # Ledger preparation
@@ -73,6 +73,12 @@ JOBS = {
     "weekly_plan_cashflow": budget_views.weekly_plan_cashflow,
     "budget_adherence": budget_views.budget_adherence,
     "ledger_quality": budget_views.ledger_quality,
+    # Habits and outlook
+    "spend_by_description": habit_views.spend_by_description,
+    "explain_spend_change": habit_views.explain_spend_change,
+    "recurring_expenses": habit_views.recurring_expenses,
+    "suggest_budgets": habit_views.suggest_budgets,
+    "week_budget_outlook": habit_views.week_budget_outlook,
     # Ingest
     "parse_dates": ingest_jobs.parse_dates,
     "conform_categories": ingest_jobs.conform_categories,
@@ -81,6 +87,10 @@ JOBS = {
     "ingest_expense_submissions": ingest_jobs.ingest_expense_submissions,
     "ingest_daily_budgets": ingest_jobs.ingest_daily_budgets,
     "ingest_weekly_budgets": ingest_jobs.ingest_weekly_budgets,
+    "recover_rejected_expenses": ingest_jobs.recover_rejected_expenses,
+    # Upkeep
+    "clean_ledger": upkeep_jobs.clean_ledger,
+    "erase_accounts": upkeep_jobs.erase_accounts,
     # Exports and backups
     "export_transactions_csv": export_jobs.export_transactions_csv,
     "export_report_bundle": export_jobs.export_report_bundle,
@@ -89,6 +99,7 @@ JOBS = {
     # Streams
     "stream_expense_submissions": stream_jobs.stream_expense_submissions,
     "stream_budget_submissions": stream_jobs.stream_budget_submissions,
+    "stream_budget_alerts": stream_jobs.stream_budget_alerts,
     "refresh_daily_totals": stream_jobs.refresh_daily_totals,
     "refresh_weekly_totals": stream_jobs.refresh_weekly_totals,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import functions as LF
-from ledgerlens.config import CATEGORIES
+from ledgerlens.config import CATEGORIES, CURRENCY
 from ledgerlens.schema import MONEY
 
 DAILY_FORM = "daily_budget"
@@ -137,3 +137,40 @@ def validate_budget_submissions(rows: DataFrame) -> DataFrame:
               .when(F.col("form") == DAILY_FORM, daily)
               .otherwise(F.lit("unknown_form")))
     return typed.withColumns({"entry_date": date, "reject_reason": reason})
+
+
+# Notations that forms reject but whose meaning is plain: year-month-day and day/month/year, with or without
+# leading zeros and a time, and amounts with the currency in front or a comma before the cents.
+YEAR_FIRST = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+OTHER_AMOUNT = rf"^(-?){CURRENCY}?([0-9]+)([.][0-9]+|,[0-9]{{1,2}})?$"
+
+
+def read_date_again(c: Column) -> Column:
+    """The date of a text in any of the notations above; null if it is not a real date."""
+    text = LF.strip_space(c)
+
+    def iso(pattern: str, year: int, month: int, day: int) -> Column:
+        parts = [F.lpad(F.regexp_extract(text, pattern, group), width, "0") for group, width in ((year, 4), (month, 2), (day, 2))]
+        return F.when(text.rlike(pattern), LF.parse_iso_date(F.concat_ws("-", *parts)))
+
+    return F.coalesce(iso(YEAR_FIRST, 1, 3, 4), iso(DAY_FIRST, 3, 2, 1))
+
+
+def read_amount_again(c: Column) -> Column:
+    """The amount of a text in any of the notations above; null if it has none of them."""
+    text = LF.strip_space(c)
+    plain = F.translate(text, f",{CURRENCY}", ".")
+    return LF.parse_amount(F.when(text.rlike(OTHER_AMOUNT), plain).otherwise(c))
+
+
+def recover_expenses(rows: DataFrame) -> DataFrame:
+    """Read rejected text expense submissions again, with more notations of dates and amounts.
+
+    Returns only rows that ``validate_expenses`` rejects, repeats kept. ``first_reason`` is why it did;
+    ``reject_reason`` is why a row still can't be read, or null if it is recovered.
+    """
+    rejected = validate_expenses(rows).where("reject_reason IS NOT NULL").withColumnRenamed("reject_reason", "first_reason")
+    read = rejected.withColumns({"expense_date": read_date_again(F.col("raw_expense_date")),
+                                 **{c: read_amount_again(F.col(f"raw_{c}")) for c in CATEGORIES if c in rows.columns}})
+    return read.withColumn("reject_reason", reject_reason(F.col("expense_date"), [F.col(c) for c in CATEGORIES]))

@@ -1,11 +1,15 @@
 """Ingest jobs: validate raw form submissions, append accepted rows, quarantine the rest.
 
 Validation is a per-row projection, so a batch of any size is split without a
-shuffle. Appends go to a new ``load_id`` folder of the target table and never read it.
+shuffle. Appends go to a new ``load_id`` folder of the target table and never read it. A job that may
+be repeated takes its own ``load_id``: the same one again replaces that load instead of adding to it.
 """
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +74,7 @@ def written(spark: SparkSession, folders, ddl: str) -> DataFrame:
 
 
 def ingest_expense_submissions(spark: SparkSession, root: str, target_root: str | None = None,
-                               quarantine: str | None = None) -> DataFrame:
+                               quarantine: str | None = None, load_id: str | None = None) -> DataFrame:
     """Validate ``expense_submissions`` and append the accepted rows to the expense ledger.
 
     Accepted rows go to ``<target_root>/daily_expenses`` partitioned by expense month;
@@ -79,30 +83,45 @@ def ingest_expense_submissions(spark: SparkSession, root: str, target_root: str
     """
     target_root, quarantine = _targets(spark, "ingest_expense_submissions", target_root, quarantine)
     checked = IG.validate_expenses(read_submissions(spark, root, "expense_submissions"))
-    folders = write_expense_batch(checked, target_root, quarantine, sinks.new_load_id())
+    folders = write_expense_batch(checked, target_root, quarantine, load_id or sinks.new_load_id(), replace=load_id is not None)
     return written(spark, folders, EXPENSE_DDL)
 
 
 def ingest_daily_budgets(spark: SparkSession, root: str, target_root: str | None = None,
-                         quarantine: str | None = None) -> DataFrame:
+                         quarantine: str | None = None, load_id: str | None = None) -> DataFrame:
     """Validate daily-budget submissions and append the accepted ones to ``daily_budget``."""
     target_root, quarantine = _targets(spark, "ingest_daily_budgets", target_root, quarantine)
     checked = IG.validate_daily_budgets(read_submissions(spark, root, "budget_submissions"))
     folders = split_write(checked, sinks.append_daily_budgets, target_root,
-                          f"{quarantine}/daily_budget_submissions", sinks.new_load_id())
+                          f"{quarantine}/daily_budget_submissions", load_id or sinks.new_load_id(), replace=load_id is not None)
     return written(spark, folders, DAILY_DDL)
 
 
 def ingest_weekly_budgets(spark: SparkSession, root: str, target_root: str | None = None,
-                          quarantine: str | None = None) -> DataFrame:
+                          quarantine: str | None = None, load_id: str | None = None) -> DataFrame:
     """Validate weekly-plan submissions and append the accepted ones to ``weekly_budget``."""
     target_root, quarantine = _targets(spark, "ingest_weekly_budgets", target_root, quarantine)
     checked = IG.validate_weekly_budgets(read_submissions(spark, root, "budget_submissions"))
     folders = split_write(checked, sinks.append_weekly_budgets, target_root,
-                          f"{quarantine}/weekly_budget_submissions", sinks.new_load_id())
+                          f"{quarantine}/weekly_budget_submissions", load_id or sinks.new_load_id(), replace=load_id is not None)
     return written(spark, folders, WEEKLY_DDL)
 
 
+def recover_rejected_expenses(spark: SparkSession, root: str, target_root: str | None = None,
+                              quarantine: str | None = None, load_id: str | None = None) -> DataFrame:
+    """Read rejected expense submissions again, and append those whose meaning is plain to the ledger.
+
+    The others stay in quarantine with their reason. The load is named after the place of the
+    submissions unless ``load_id`` names it, so a repeated run replaces what it recovered before.
+    """
+    target_root, quarantine = _targets(spark, "recover_rejected_expenses", target_root, quarantine)
+    load_id = load_id or f"recovered-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    read = IG.recover_expenses(read_submissions(spark, root, "expense_submissions"))
+    append = partial(sinks.append_expenses, extra=("note", "submission_id", "first_reason"))
+    folders = split_write(read, append, target_root, f"{quarantine}/unreadable_expenses", load_id, replace=True)
+    return written(spark, folders, f"{EXPENSE_DDL}, first_reason string").select(*EXPENSE_OUTPUT[:-1], "first_reason", "reject_reason")
+
+
 def parse_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each submission's date text and its parsed date (null unless a real ISO date)."""
     rows = read_submissions(spark, root, "expense_submissions")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import work_dir
+from ledgerlens.sources.tables import read_settings
+from ledgerlens.streaming import alerts as AL
 from ledgerlens.streaming import ingest_stream as IS
 from ledgerlens.streaming import refresh as RF
 
@@ -56,3 +58,12 @@ def refresh_weekly_totals(spark: SparkSession, root: str, out_dir: str | None =
     source = stream_source(root, "daily_expenses")
     _twice(lambda: RF.refresh_weekly_totals(spark, source, f"{base}/weekly_totals", f"{base}/checkpoint"))
     return RF.read_totals(spark, f"{base}/weekly_totals", ["account_id", "week_end", "total", "entries"])
+
+
+def stream_budget_alerts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Raise an alert at the entry that takes a week over the account's budget; returns all alerts."""
+    base = out_dir or work_dir(spark, "stream_budget_alerts")
+    source = stream_source(root, "daily_expenses")
+    _twice(lambda: AL.stream_budget_alerts(spark, source, read_settings(spark, root), f"{base}/budget_alerts",
+                                           f"{base}/checkpoint"))
+    return AL.read_alerts(spark, f"{base}/budget_alerts")

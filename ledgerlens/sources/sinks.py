@@ -41,6 +41,11 @@ def _append(rows: DataFrame, table_path: str, load_id: str, replace: bool = Fals
     return target
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Add ``expense_month`` and deal rows by it: few files a month, and several tasks for a busy one."""
+    return rows.withColumn(EXPENSE_MONTH, LF.month_start(F.col("expense_date"))).repartitionByRange(EXPENSE_MONTH, "entry_id")
+
+
 def append_expenses(rows: DataFrame, root: str, load_id: str | None = None, replace: bool = False,
                     extra=("note", "submission_id")) -> str:
     """Append validated expense rows to ``<root>/daily_expenses``.
@@ -49,9 +54,7 @@ def append_expenses(rows: DataFrame, root: str, load_id: str | None = None, repl
     ``extra`` columns present in ``rows`` (the form's note, the submission id) are kept
     for lineage; readers of the ledger schema ignore them.
     """
-    out = conform(rows, TABLES["daily_expenses"], keep=extra)
-    out = out.withColumn(EXPENSE_MONTH, LF.month_start(F.col("expense_date")))
-    out = out.repartitionByRange(EXPENSE_MONTH, "entry_id")  # few files a month, and several tasks for a busy one
+    out = by_month(conform(rows, TABLES["daily_expenses"], keep=extra))
     return _append(out, f"{root.rstrip('/')}/daily_expenses", load_id or new_load_id(), replace, [EXPENSE_MONTH])
 
 
@@ -95,6 +98,15 @@ def overwrite_table(spark: SparkSession, rows: DataFrame, table_path: str, stagi
     return spark.read.parquet(table_path)
 
 
+def write_table(rows: DataFrame, root: str, name: str) -> str:
+    """Store ``rows``, with all their columns, as a new table; the expense ledger by month."""
+    path = f"{root.rstrip('/')}/{name}"
+    monthly = name == "daily_expenses"
+    writer = (by_month(rows) if monthly else rows).write.mode("errorifexists")
+    (writer.partitionBy(EXPENSE_MONTH) if monthly else writer).parquet(path)
+    return path
+
+
 def write_dataset(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a Parquet dataset; by default an existing folder is an error."""
     df.write.mode(mode).parquet(path)

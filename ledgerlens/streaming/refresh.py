@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens import functions as LF
 from ledgerlens.operators.prepare import with_row_total
+from ledgerlens.sources.tables import file_system
 from ledgerlens.streaming.ingest_stream import file_stream, run_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -32,8 +33,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has finished."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+    marker, files = file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(marker)
 
 
 def _by_period(df: DataFrame, period: str, keys) -> DataFrame:
@@ -62,7 +63,7 @@ def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys, per
         touched = [r[0] for r in updates.select(period).distinct().collect()]
         if not touched:
             return
-        if not _exists(spark, table_path):
+        if not table_exists(spark, table_path):
             # First batch: nothing to merge with, so the groups are written as they are.
             (_by_period(updates, period, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(period).parquet(table_path))
@@ -72,6 +73,8 @@ def merge_totals(batch: DataFrame, table_path: str, staging_path: str, keys, per
         merged = kept.unionByName(updates.select(*current.columns))
         _by_period(merged, period, keys).write.mode("overwrite").partitionBy(period).parquet(staging_path)
         replace()
+        staged, files = file_system(spark, staging_path)
+        files.delete(staged, True)  # written just above, and no longer needed
     finally:
         updates.unpersist()
 

@@ -11,8 +11,10 @@ NAMES = sorted(name for name in JOBS if name in SQL)
 
 
 def test_every_job_has_check_sql():
-    # The dashboard refresh writes many views; it is compared with their own jobs instead.
-    assert set(JOBS) - {"publish_dashboard"} == set(SQL)
+    # The dashboard refresh writes many views; it is compared with their own jobs instead. DuckDB
+    # cannot bring text to Unicode form NFKC, so the jobs that do are compared with plain Python.
+    others = {"publish_dashboard", "spend_by_description", "explain_spend_change", "recurring_expenses"}
+    assert set(JOBS) - others == set(SQL)
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
