@@ -9,8 +9,11 @@ indented, and the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,18 +24,22 @@ NOT_SHOWN = frozenset("head title script style template noscript iframe object a
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split())
 BLOCKS = SPACED | frozenset(
     "address article aside body details div dd dt footer form header html li main nav section summary caption".split())
+LINES = BLOCKS | {"option", "optgroup"}  # these begin a line, but may stand in a paragraph
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # A start tag closes these open elements, up to the nearest element of the second set.
 LIST, TABLE = frozenset(("ul", "ol", "menu")), frozenset(("table",))
 CLOSES = {
     "li": (frozenset(("li",)), LIST), "option": (frozenset(("option",)), frozenset(("select",))),
+    "optgroup": (frozenset(("option", "optgroup")), frozenset(("select",))),
     "dt": (frozenset(("dt", "dd")), frozenset(("dl",))), "dd": (frozenset(("dt", "dd")), frozenset(("dl",))),
     "tr": (frozenset(("tr", "caption")), TABLE), "td": (frozenset(("td", "th")), TABLE | {"tr"}),
-    "th": (frozenset(("td", "th")), TABLE | {"tr"}), "body": (frozenset(("head",)), frozenset()),
+    "th": (frozenset(("td", "th")), TABLE | {"tr"}),
     **{part: (frozenset(("thead", "tbody", "tfoot", "caption")), TABLE) for part in ("thead", "tbody", "tfoot")},
 }
 PARAGRAPH = (frozenset(("p",)), frozenset(("td", "th", "li", "button", "object")))
-CELL_WIDTH = 40
-HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+CELL_WIDTH, TABLE_WIDTH = 40, 2000
+GONE = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*|  [ \t\n\r\f]*| [\t\n\r\f][ \t\n\r\f]*")
 
 
@@ -65,48 +72,73 @@ class Container:
 
 
 class Element:
-    """An open element; lists count their items, tables collect rows of cells."""
+    """An open element; lists count their items, tables collect rows of cells.
+
+    Nothing in a ``gone`` element is shown, while an ``unseen`` one may hold elements that are visible again.
+    """
+
+    __slots__ = ("tag", "gone", "unseen", "container", "number", "rows", "spans")
+
+    def __init__(self, tag: str, gone: bool, unseen: bool, container: Container):
+        self.tag, self.gone, self.unseen, self.container = tag, gone, unseen, container
+        self.number, self.rows, self.spans = 0, [], (1, 1)
 
-    __slots__ = ("tag", "hidden", "container", "number", "rows")
 
-    def __init__(self, tag: str, hidden: bool, container: Container):
-        self.tag, self.hidden, self.container, self.number, self.rows = tag, hidden, container, 0, []
+class Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+def span(value: str | None, most: int) -> int:
+    """How many columns or rows a cell takes, by its attribute."""
+    return min(max(int(value[:9]), 1), most) if value and value.isascii() and value.isdigit() else 1
 
 
 class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, Container())]
-        self.counts: dict[str, int] = {}
+        self.open = [Element("", False, False, Container())]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers, which the base class counts here, aren't needed."""
         return j
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as CDATA are comments in web pages, whatever they are called."""
+        return self.parse_bogus_comment(i)
+
+    def place(self, tags: frozenset[str]) -> int:
+        """Where the innermost open element of ``tags`` is; -1 if none is open."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
     def nearest(self, tags: frozenset[str]) -> Element | None:
-        if any(self.counts.get(tag) for tag in tags):
-            return next(element for element in reversed(self.open) if element.tag in tags)
-        return None
+        place = self.place(tags)
+        return self.open[place] if place > 0 else None
 
     def close_up_to(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the innermost element of ``tags`` and all inside it, unless one of ``within`` is further in."""
-        if any(self.counts.get(tag) for tag in tags):
-            for place in range(len(self.open) - 1, 0, -1):
-                if self.open[place].tag in tags:
-                    while len(self.open) > place:
-                        self.leave()
-                    return
-                if self.open[place].tag in within:
-                    return
+        place = self.place(tags)
+        if place > self.place(within):
+            while len(self.open) > place:
+                self.leave()
+
+    def close_head(self) -> None:
+        """What can't stand in a page's head ends it, as its end tag may be left out."""
+        if self.open[-1].tag == "head":
+            self.leave()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self.close_head()
         if tag in CLOSES:
             self.close_up_to(*CLOSES[tag])
         if tag in BLOCKS:
             self.close_up_to(*PARAGRAPH)
         outer = self.open[-1]
-        if tag in BLOCKS or tag == "br":
-            if not outer.hidden:
+        if tag in LINES or tag == "br":
+            if not outer.gone:
                 if tag == "br" and not outer.container.line:
                     outer.container.lines.append("")
                 inner_list = tag in LIST and outer.tag == "li"
@@ -114,26 +146,32 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         values = dict(attrs)
-        hidden = (outer.hidden or tag in NOT_SHOWN or "hidden" in values or tag == "dialog" and "open" not in values
-                  or bool(HIDDEN.search(values.get("style") or "")))
+        style = values.get("style") or ""
+        gone = (outer.gone or tag in NOT_SHOWN or "hidden" in values or tag == "dialog" and "open" not in values
+                or bool(GONE.search(style)))
+        visibility = VISIBILITY.findall(style)
+        unseen = visibility[-1].lower() != "visible" if visibility else outer.unseen
         own = tag in ("li", "td", "th", "table")
-        element = Element(tag, hidden, Container() if own else outer.container)
+        element = Element(tag, gone, unseen, Container() if own else outer.container)
+        element.spans = span(values.get("colspan"), 1000), span(values.get("rowspan"), 65534)
         if tag == "ol" and (values.get("start") or "").isdecimal():
             element.number = int(values["start"][:9]) - 1
-        if tag == "tr" and not hidden and (table := self.nearest(TABLE)):
+        if tag == "tr" and not gone and (table := self.nearest(TABLE)):
             table.rows.append([])
+        self.places[tag].append(len(self.open))
         self.open.append(element)
-        self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.counts.get(tag):
+        if self.places.get(tag):
             self.close_up_to(frozenset((tag,)), frozenset() if tag in ("table", "body", "html") else TABLE - {tag})
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.close_head()
         element = self.open[-1]
-        if element.hidden:
+        if element.gone or element.unseen:
             return
-        if self.counts.get("pre"):
+        if self.places.get("pre"):
             first, *more = data.split("\n")
             element.container.line.append(first)
             for line in more:
@@ -145,9 +183,9 @@ class Page(HTMLParser):
     def leave(self) -> None:
         """Close the innermost open element and lay out what it holds."""
         element = self.open.pop()
-        self.counts[element.tag] -= 1
+        self.places[element.tag].pop()
         outer, tag = self.open[-1], element.tag
-        if element.hidden:
+        if element.gone:
             return
         if tag == "li":
             around = self.nearest(LIST)
@@ -155,7 +193,10 @@ class Page(HTMLParser):
             if around and around.tag == "ol":
                 around.number += 1
                 mark = f"{around.number}. "
-            lines = element.container.finish() or [""]
+            lines = element.container.finish()
+            if element.unseen and not lines:
+                return
+            lines = lines or [""]
             outer.container.end_line()
             outer.container.lines += [(mark + lines[0]).rstrip(), *(" " * len(mark) + x if x else x for x in lines[1:])]
         elif tag in ("td", "th"):
@@ -166,12 +207,12 @@ class Page(HTMLParser):
             else:
                 if not table.rows:
                     table.rows.append([])
-                table.rows[-1].append(element.container.finish())
+                table.rows[-1].append(Cell(element.container.finish(), *element.spans))
         elif tag == "table":
             outer.container.end_line(blank=True)
             outer.container.lines += element.container.finish() + aligned(element.rows)
             outer.container.end_line(blank=True)
-        elif tag in BLOCKS:
+        elif tag in LINES:
             outer.container.end_line(blank=tag in SPACED and not (tag in LIST and outer.tag == "li"))
 
     def result(self) -> str:
@@ -180,18 +221,56 @@ class Page(HTMLParser):
         return "\n".join(self.open[0].container.finish())
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table: cells are padded to the widest of their column, up to ``CELL_WIDTH``."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *(min(len(line), CELL_WIDTH) for line in cell)])
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """The cells of each row with their first and end column, after those that reach down from above."""
+    taken: dict[int, int] = {}  # column: last row that a cell from above covers
+    full, until = 0, -1  # the columns before ``full`` are all taken until that row
+    out = []
+    for number, row in enumerate(rows):
+        if until < number:
+            full, until = 0, len(rows)
+        column, cells = full, []
+        for cell in row:
+            while taken.get(column, -1) >= number:
+                column += 1
+            end = column + cell.columns
+            cells.append((column, end, cell.lines))
+            if cell.rows > 1:
+                last = min(number + cell.rows, len(rows)) - 1
+                taken.update(dict.fromkeys(range(column, end), last))
+                if column == full:
+                    full, until = end, min(until, last)
+            column = end
+        out.append(cells)
+    return out
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """Lines of a table, with the cells of a column one below the other.
+
+    A column is as wide as its cells, up to ``CELL_WIDTH``. After a longer line the row goes on
+    below it, at the next column, so that one long cell doesn't widen the whole table. So it does
+    with columns that would begin beyond ``TABLE_WIDTH``.
+    """
+    cells = placed(rows)
+    ends: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    for start, end, lines in chain.from_iterable(cells):
+        ends[end].append((start, max((len(line) for line in lines if len(line) <= CELL_WIDTH), default=0)))
+    stops, at = {}, 0  # where each column begins
+    for column in sorted({*ends, *(start for row in cells for start, *_ in row)}):
+        at = max([at, *(stops[start] + width + 2 for start, width in ends.get(column, ()))])
+        at = stops[column] = min(at, TABLE_WIDTH)
     out = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            cells = ((cell[n] if n < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row))
-            out.append("  ".join(cells).rstrip())
+    for row in cells:
+        for n in range(max((len(lines) for *_, lines in row), default=0)):
+            line = ""
+            for start, _, lines in row:
+                if n < len(lines) and lines[n]:
+                    if line and len(line) + 2 > stops[start]:
+                        out.append(line)
+                        line = ""
+                    line = line.ljust(stops[start]) + lines[n]
+            out.append(line)
     return out
 
 

@@ -24,10 +24,12 @@ SCRIPTS = (
     (0x0600, "Arabic"), (0x0900, "Devanagari"), (0x0980, "other Indic"), (0x0E00, "Thai"), (0x0E80, "other"),
     (0x1100, "Hangul"), (0x1200, "other"), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, "other"), (0x3040, "Kana"),
     (0x3100, "other"), (0x3130, "Hangul"), (0x3190, "other"), (0x3400, "Han"), (0xA000, "other"), (0xAC00, "Hangul"),
-    (0xD7B0, "other"), (0x20000, "Han"), (0x32000, "other"),
+    (0xD7B0, "other"), (0xF900, "Han"), (0xFB00, "Latin"), (0xFB13, "Armenian"), (0xFB1D, "Hebrew"), (0xFB50, "Arabic"),
+    (0xFE00, "other"), (0xFE70, "Arabic"), (0xFF00, "Latin"), (0xFF66, "Kana"), (0xFFA0, "Hangul"), (0xFFE0, "other"),
+    (0x1D400, "Latin"), (0x1D6A8, "Greek"), (0x1D7CC, "other"), (0x20000, "Han"), (0x32400, "other"),
 )
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
-_TABLE = 0x3400  # letters and cases are looked up below this; beyond, ranges tell letters
+_TABLE = 0x32400  # no code point from here on is a letter
 
 
 class Alphabet:
@@ -42,9 +44,8 @@ class Alphabet:
 
     def letters(self, points: np.ndarray) -> np.ndarray:
         """Lower-case letters; 0 in place of anything else."""
-        low = np.minimum(points, _TABLE - 1)
-        high = (points >= _TABLE) & (self.scripts(points) != SCRIPT_NAMES.index("other"))
-        return np.where(points < _TABLE, np.where(self.letter[low], self.lower[low], 0), np.where(high, points, 0))
+        known = np.minimum(points, _TABLE - 1)
+        return np.where(self.letter[known] & (points < _TABLE), self.lower[known], 0)
 
     def scripts(self, points: np.ndarray) -> np.ndarray:
         return self.script[np.searchsorted(self.starts, points, side="right") - 1]

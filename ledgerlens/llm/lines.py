@@ -16,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlens.llm.tables import stored
+from ledgerlens.llm.tables import stored, unused_name
 from ledgerlens.llm.words import U64, WORDS, Sums, Words, find_words, mix, parts
 
 NEWLINE = 10
@@ -82,13 +83,15 @@ def _variants(batches: Iterator[pa.RecordBatch], id_at: int, text_at: int) -> It
 
 
 def _with_lines(docs: DataFrame, lines: DataFrame, id_col: str) -> DataFrame:
-    """The documents and, as last column ``_lines``, the numbers of their lines in ``lines`` (id, line), or null.
+    """The documents and, as last column, the numbers of their lines in ``lines`` (id, line), or null.
 
     Texts are needed beside their lines twice, to expand lines and to remove them. As both
     joins keep all rows and columns of the documents, Spark shuffles these once for the two.
     """
-    listed = lines.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
-    return docs.drop("n_removed").join(listed, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    docs = docs.drop("n_removed")
+    key, numbers = unused_name(docs, "_id"), unused_name(docs, "_lines")
+    listed = lines.groupBy(F.col("id").alias(key)).agg(F.collect_set("line").alias(numbers))
+    return docs.join(listed, docs[id_col] == listed[key], "left").drop(key)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
@@ -140,7 +143,7 @@ def without_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", tex
             counts = pa.array([len(gone or ()) for gone in removed], pa.int64())
             yield pa.RecordBatch.from_arrays([*columns, counts], names=[*batch.schema.names[:-1], "n_removed"])
 
-    schema = joined.drop("_lines").schema.add("n_removed", "long")
+    schema = T.StructType([*joined.schema[:-1], T.StructField("n_removed", T.LongType())])
     return joined.mapInArrow(cut, schema)
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import stored, word_count
+from ledgerlens.llm.tables import stored, unused_name, word_count
 
 BLOCK = 50_000
 TINY = 1e-9
@@ -141,13 +141,15 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), max_repeat: int = 3, id_col: str
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     shares = totals.select(F.col("source").alias("_source"), rate.alias("rate"),
                            F.ceil(F.col("n") / block).alias("blocks"))
+    # A null among numbers would turn a block's ids into floating-point ones, so these travel as 0.
+    sizes = sizes.withColumns({"id": F.coalesce("id", F.lit("0").cast(sizes.schema["id"].dataType)), "known": F.col("id").isNotNull()})
     units = sizes.join(shares, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "id", "source", "size", "row", F.coalesce(F.floor(F.col("rate") + TINY), F.lit(0)).alias("copies"),
+        "id", "known", "source", "size", "row", F.coalesce(F.floor(F.col("rate") + TINY), F.lit(0)).alias("copies"),
         F.coalesce(F.greatest(F.col("rate") - F.floor(F.col("rate") + TINY), F.lit(0.0)), F.lit(0.0)).alias("chance"),
         F.pmod(F.xxhash64("id", "size"), F.coalesce("blocks", F.lit(1))).alias("block"))
     blocks = totals.agg(F.max(F.ceil(F.col("n") / block))).first()[0] or 1
 
-    schema = "id {}, source string, size long, row long, copies long, chance double, block long".format(
+    schema = "id {}, known boolean, source string, size long, row long, copies long, chance double, block long".format(
         sizes.schema["id"].dataType.simpleString())
     settled = None
     while True:
@@ -164,13 +166,13 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), max_repeat: int = 3, id_col: str
         units = balanced.where("chance NOT IN (0, 1)").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     own = totals.select(F.col("source").alias("_source"), "source_size", "target")
     return settled.join(own, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        F.col("id").alias(id_col), "source", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
+        F.when(F.col("known"), F.col("id")).alias(id_col), "source", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
         F.coalesce("target", F.lit(0.0)).alias("target"), (F.col("copies") + F.col("chance").cast("long")).alias("copies"),
         *([F.col("row").alias(row_col)] if row_col else []))
 
 
 def mixed_documents(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents, each as often as ``counts`` says; ``id_col`` must be unique and not null in both."""
-    often = counts.where("copies > 0").select(F.col(id_col), F.col("copies").alias("_copies"))
-    return docs.join(often, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))) \
-        .select(*docs.columns)
+    copies = unused_name(docs, "_copies")
+    often = counts.where("copies > 0").select(F.col(id_col), F.col("copies").cast("int").alias(copies))
+    return docs.join(often, id_col).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)

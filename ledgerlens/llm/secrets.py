@@ -27,69 +27,97 @@ BASE64 = re.compile(r"""(?!(?<=\\)[nrt])[A-Za-z0-9+/]{16}
 PIECE = re.compile(r"(?:[ \t\r\n]|\\+[nrt]|\\+(?=/))*([A-Za-z0-9+/]+)")
 SHORTEST_KEY = 30  # bytes
 SSH_MARK = b"openssh-key-v1\0"
+INTEGER, OCTETS, IDENTIFIER, SEQUENCE = 0x02, 0x04, 0x06, 0x30  # tags
+MOST_PARTS = 12  # after the version; RSA keys have eight numbers and may list further primes
 # In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "jwt", "key")
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int]:
+class Encoded:
+    """The bytes of a base64 text, decoded where they are looked at."""
+
+    def __init__(self, text: str, start: int, size: int):
+        self.text, self.start, self.size = text, start, size
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self.size)
+        first = start // 3
+        run = self.text[self.start + 4 * first:self.start + -(-4 * stop // 3)] if stop > start else ""
+        run = run[:len(run) - (len(run) % 4 == 1)]
+        return base64.b64decode(run + "=" * (-len(run) % 4))[start - 3 * first:stop - 3 * first]
+
+
+def _element(data: bytes | Encoded, at: int, end: int) -> tuple[int, int, int]:
     """Tag, start and end of the contents of the tag-length-value element at ``at``."""
-    tag, length, at = data[at], data[at + 1], at + 2
+    head = data[at:at + 6]
+    tag, length, at = head[0], head[1], at + 2
     if length > 127:
         size = length & 127
-        length, at = int.from_bytes(data[at:at + size], "big"), at + size
-    if at + length > len(data):
+        if not 0 < size <= 4:
+            raise ValueError("no definite length")
+        length, at = int.from_bytes(head[2:2 + size], "big"), at + size
+    if at + length > end:
         raise ValueError("an element reaches beyond its container")
     return tag, at, at + length
 
 
-def _is_der_key(data: bytes) -> bool:
-    """A sequence that fills the data, starts with a small version number and has further elements that fit."""
-    tag, at, end = _element(data, 0)
-    if tag != 0x30 or end != len(data):
+def _is_der_key(data: bytes | Encoded) -> bool:
+    """A sequence that fills the data and holds a version and the parts of a private key.
+
+    These are the numbers of an RSA or DSA key, the octets of an elliptic one, or the algorithm, which
+    begins with an object identifier, and the octets of any key; the last two may have tagged additions.
+    """
+    tag, at, end = _element(data, 0, len(data))
+    if tag != SEQUENCE or end != len(data):
         return False
-    tag, start, at = _element(data, at)
-    if tag != 2 or at - start != 1 or data[start] > 3:
+    tag, start, at = _element(data, at, end)
+    if tag != INTEGER or at - start != 1 or data[start:at][0] > 3:
         return False
-    parts = 0
-    while at < end:
-        at, parts = _element(data, at)[2], parts + 1
-    return at == end and parts > 0
-
-
-def _is_ssh_key(data: bytes) -> bool:
-    """The marker of the format, then names, options and keys as strings with their lengths in front."""
-    at = len(SSH_MARK)
-    if not data.startswith(SSH_MARK):
+    tags = []
+    while at < end and len(tags) < MOST_PARTS:
+        tag, start, at = _element(data, at, end)
+        if tag == SEQUENCE and not tags and _element(data, start, at)[0] != IDENTIFIER:
+            return False
+        tags.append(tag)
+    if at != end:
         return False
-    for _ in range(3):
-        at += 4 + int.from_bytes(data[at:at + 4], "big")
-    return at + 4 < len(data)
+    if tags[:1] == [INTEGER]:
+        return len(tags) >= 5 and set(tags[:8]) == {INTEGER}
+    octets = 1 + (tags[:1] == [SEQUENCE])
+    return tags[:octets] in ([OCTETS], [SEQUENCE, OCTETS]) and all(tag & 0xC0 == 0x80 for tag in tags[octets:])
 
 
-def _ssh_size(data: bytes) -> int:
-    """The size that a key in this format gives itself, or all of ``data`` if that is less."""
+def _ssh_size(data: bytes | Encoded) -> int:
+    """The size that a key in this format gives itself; 0 if it isn't one.
+
+    After the marker stand names and options, the number of keys, which is always 1, the public
+    key and the private part, each with its length in front.
+    """
     at = len(SSH_MARK)
+    if data[:at] != SSH_MARK:
+        return 0
+    length = lambda: int.from_bytes(data[at:at + 4], "big")
     for _ in range(3):
-        at += 4 + int.from_bytes(data[at:at + 4], "big")
-    strings, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4  # the public keys and the private part
-    while strings and at < len(data):
-        strings, at = strings - 1, at + 4 + int.from_bytes(data[at:at + 4], "big")
-    return min(at, len(data))
+        at += 4 + length()
+    if length() != 1:
+        return 0
+    at += 4
+    for _ in range(2):
+        at += 4 + length()
+    return at
 
 
-def is_private_key(data: bytes) -> bool:
+def is_private_key(data: bytes | Encoded) -> bool:
     """Whether decoded data has the structure of a private key."""
     try:
-        return _is_der_key(data) or _is_ssh_key(data)
+        return _is_der_key(data) or 0 < _ssh_size(data) == len(data)
     except (ValueError, IndexError):
         return False
 
 
-def _decoded(run: str) -> bytes:
-    run = run[:len(run) - (len(run) % 4 == 1)]
-    return base64.b64decode(run + "=" * (-len(run) % 4))
-
-
 def _keys_in_base64(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the private keys. One can begin at any line of a run; its own length tells where it ends."""
     for run in BASE64.finditer(text):
@@ -98,18 +126,20 @@ def _keys_in_base64(text: str) -> Iterator[tuple[int, int]]:
         at, done = 0, 0
         for i, (start, end) in enumerate(pieces):
             first, at = at, at + end - start
-            head = _decoded(joined[first:first + 20])
-            if first < done or len(head) < 15:
+            if first < done:
                 continue
-            if head == SSH_MARK:
-                size = _ssh_size(_decoded(joined[first:]))
-            elif head[0] == 0x30:
+            data = Encoded(joined, first, (len(joined) - first) * 3 // 4)
+            head = data[:6]
+            if len(head) < 6:
+                continue
+            if head[0] == SEQUENCE:
                 size = 2 + head[1] if head[1] < 128 else 2 + (head[1] & 127) + int.from_bytes(head[2:2 + (head[1] & 127)], "big")
             else:
+                size = _ssh_size(data)
+            data.size = size if SHORTEST_KEY <= size <= len(data) else 0
+            if not data.size or not is_private_key(data):
                 continue
             stop = first + -(-size * 4 // 3)
-            if size < SHORTEST_KEY or stop > len(joined) or not is_private_key(_decoded(joined[first:stop])):
-                continue
             done, before = stop, first
             for left, right in pieces[i:]:
                 if before + right - left >= stop:

@@ -31,3 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def word_count(text) -> F.Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as make it differ from all columns."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -138,10 +138,13 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 1024) -> DataFrame:
-    """(id, values) with each component as floor(scale * x); vectors that are null or hold null, NaN or infinity go."""
+    """(id, values) with each component as floor(scale * x).
+
+    Vectors that have no id, are null or hold null, NaN or infinity take no part.
+    """
     values = F.col(vector_col).cast("array<double>")
     usable = F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return vectors.where(usable).select(F.col(id_col).cast("long").alias("id"),
+    return vectors.where(usable & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
                                         F.transform(values, lambda x: F.floor(x * scale)).alias("values"))
 
 
