@@ -7,7 +7,7 @@ DataFrame; see ``ledgerlens.plans`` for what each computes.
 from __future__ import annotations
 
 from ledgerlens.plans import (anomaly_views, budget_views, dashboard_refresh, export_jobs, findings, habit_views,
-                             ingest_jobs, stream_jobs, upkeep_jobs, views)
+                             ingest_jobs, model_views, stream_jobs, upkeep_jobs, views)
 
 JOBS = {
     # Ledger preparation
@@ -79,6 +79,10 @@ JOBS = {
     "recurring_expenses": habit_views.recurring_expenses,
     "suggest_budgets": habit_views.suggest_budgets,
     "week_budget_outlook": habit_views.week_budget_outlook,
+    # Models
+    "forecast_daily_spend": model_views.forecast_daily_spend,
+    "cluster_transactions": model_views.cluster_transactions,
+    "isolation_forest_anomalies": model_views.isolation_forest_anomalies,
     # Ingest
     "parse_dates": ingest_jobs.parse_dates,
     "conform_categories": ingest_jobs.conform_categories,

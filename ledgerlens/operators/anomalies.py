@@ -126,18 +126,16 @@ def anomaly_descriptions(df: DataFrame, anomalies: DataFrame, k: int = 3,
                          keys=("account_id",)) -> DataFrame:
     """The first ``k`` distinct non-null descriptions of each anomalous date, in saving order.
 
-    Descriptions compare exactly (case, spaces and Unicode form matter). Each distinct
-    text is placed by the smallest entry id carrying it; the per-date limit runs before
-    the shuffle, so a busy date never gathers more than ``k`` texts per partition.
+    Descriptions compare exactly (case, spaces and Unicode form matter). Each distinct text is placed
+    by the smallest entry id carrying it. Rows are reduced to their distinct texts, and these to ``k`` a
+    date, before each shuffle, so that a busy date brings no task more than a few texts from each other.
     """
-    rows = (df.filter(F.col("description").isNotNull())
-            .join(anomalies.select(*keys, "expense_date"), [*keys, "expense_date"], "left_semi"))
-    firsts = rows.groupBy(*keys, "expense_date", "description").agg(F.min("entry_id").alias("_first"))
-    w = Window.partitionBy(*keys, "expense_date").orderBy("_first", "description")
-    kept = firsts.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k)
-    ordered = F.array_sort(F.collect_list(F.struct("_first", "description")))
-    return (kept.groupBy(*keys, "expense_date")
-            .agg(F.transform(ordered, lambda x: x["description"]).alias("descriptions")))
+    texts = df.where("description IS NOT NULL").groupBy(*keys, "expense_date", "description").agg(F.min("entry_id").alias("_first"))
+    order = Window.partitionBy(*keys, "expense_date").orderBy("_first", "description")
+    kept = texts.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k)
+    listed = F.transform(F.array_sort(F.collect_list(F.struct("_first", "description"))), lambda x: x["description"])
+    return (kept.join(anomalies.select(*keys, "expense_date"), [*keys, "expense_date"], "left_semi")
+            .groupBy(*keys, "expense_date").agg(listed.alias("descriptions")))
 
 
 def anomaly_report(df: DataFrame, anomalies: DataFrame, keys=("account_id",)) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import (DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PRESET, DEFAULT_SENSITIVITY, DEFAULT_START,
-                               DEFAULT_WEEKLY_BUDGET, as_date)
+from ledgerlens.config import (CUSTOM, DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PRESET, DEFAULT_SENSITIVITY, DEFAULT_START,
+                               DEFAULT_WEEKLY_BUDGET, PRESET_DAYS, as_date)
 from ledgerlens.operators import breakdowns as B
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import prepare as P
@@ -178,24 +180,32 @@ def calendar_heatmap_wide(spark: SparkSession, root: str, start=S, end=E) -> Dat
     return B.calendar_heatmap_wide(ranged(spark, root, start, end))
 
 
-def _envelope(settings: DataFrame, as_of):
-    """Earliest start and latest end over every account's range (one tiny aggregate)."""
-    lo, hi = P.resolve_date_range(settings, as_of).agg(F.min("start_date"), F.max("end_date")).first()
-    d_lo, d_hi = P.default_range(as_of)
-    return (d_lo if lo is None else min(lo, d_lo)), (d_hi if hi is None else max(hi, d_hi))
+def own_range_rows(spark: SparkSession, root: str, settings: DataFrame, as_of) -> DataFrame:
+    """Ledger rows that hold each account's own range.
+
+    Presets reach back half a year or to 1 January. Custom ranges can begin anywhere, so only accounts that
+    have one are read from there on; the others' older rows go before any shuffle.
+    """
+    day = as_date(as_of)
+    earliest = min(P.default_range(day)[0], day - dt.timedelta(days=max(PRESET_DAYS.values())), dt.date(day.year, 1, 1))
+    custom = settings.where(F.col("date_preset") == CUSTOM).where("custom_start IS NOT NULL AND custom_end IS NOT NULL")
+    first, last = custom.agg(F.min("custom_start"), F.max("custom_end")).first()
+    usual = read_ledger(spark, root, earliest, day)
+    if first is None:
+        return usual
+    own = read_ledger(spark, root, first, last).join(custom.select("account_id"), "account_id", "left_semi")
+    return usual.join(custom.select("account_id"), "account_id", "left_anti").unionByName(own)
 
 
 def own_range_daily(spark: SparkSession, root: str, as_of) -> DataFrame:
     """Daily rollup of each account's rows inside its own preset range.
 
-    The ledger is read once, cut to the envelope of all ranges; each daily row is joined
-    to its account's settings row (one per account, so the join cannot fan out) and kept
-    when its date lies in that account's range. Accounts without settings use the
-    defaults.
+    Each daily row is joined to its account's settings row (one per account, so the join cannot
+    fan out) and kept when its date lies in that account's range. Accounts without settings use
+    the defaults.
     """
     settings = read_settings(spark, root)
-    lo, hi = _envelope(settings, as_of)
-    daily = TS.daily_rollup(read_ledger(spark, root, lo, hi))
+    daily = TS.daily_rollup(own_range_rows(spark, root, settings, as_of))
     wanted = settings.select("account_id", "date_preset", "custom_start", "custom_end",
                              "budget_per_week", "sensitivity")
     joined = daily.join(wanted, "account_id", "left")

@@ -83,14 +83,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` to the shared folder and continue from the written copy.
 
-    Used where a small intermediate is read by several branches of one plan: it is
-    computed once, and the written copy survives the loss of the executors that made it.
+    Used where an intermediate is read by several branches of one plan: it is computed once, each
+    branch reads only the columns it needs, and the copy survives the loss of the executors that made it.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    written = df.checkpoint(eager=True)
-    # Fresh column ids, so the copy can be joined back to the frames it came from.
-    return written.select(*[written[c].alias(c) for c in written.columns])
+    path = work_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
