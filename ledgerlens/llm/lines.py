@@ -4,7 +4,8 @@ The first occurrence of a line, by document id and place, stays. Copies are foun
 of the whole line, however short. Longer lines within one edited word of each other are found through their deletion neighbourhood: every variant with one word
 left out is a hashed key. Equal keys with the same place left out differ by one replaced
 word; a key that equals a whole line shows one word added. Only lines that share a half with
-another line can be that close, so only these are expanded.
+another line can be that close, so only these are expanded. Of lines that are close to each other the
+earliest stay, and a line goes only if it is close to one that stays, which their words confirm.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +57,7 @@ def _describe(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
 
 
 def _variants(batches: Iterator[pa.RecordBatch], id_at: int, text_at: int) -> Iterator[pa.RecordBatch]:
-    """The keys of the lines listed in the last column: the whole line (place -1) and the line without each word."""
+    """The keys of the lines listed in the last column: the whole line (place -1), with its words' hashes, and the line without each word."""
     for batch in batches:
         batch = batch.filter(pc.is_valid(batch.column(batch.num_columns - 1)))
         ids, wanted = batch.column(id_at).cast(pa.int64()), batch.column(batch.num_columns - 1)
@@ -74,12 +75,54 @@ def _variants(batches: Iterator[pa.RecordBatch], id_at: int, text_at: int) -> It
             up, _ = WORDS.upto(int(n.max(initial=0)) + 1)
             without = sums.run(first[which], out) + sums.run(out + 1, end[which]) * up[place]
             key = np.concatenate((sums.run(first, end), without))
+            bounds = np.concatenate(([0], np.cumsum(n), np.full(len(which), n.sum()))).astype(np.int32)
+            own = pa.ListArray.from_arrays(pa.array(bounds), pa.array(words.hash[first[which] + place].view(np.int64)))
             which = np.concatenate((np.arange(len(row)), which))
             place = np.concatenate((np.full(len(row), -1), place))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(mix(key).view(np.int64)), pa.array(place.astype(np.int32)),
-                 ids.take(pa.array(at + row[which])), pa.array(line[which].astype(np.int32))],
-                names=["key", "place", "id", "line"])
+                 ids.take(pa.array(at + row[which])), pa.array(line[which].astype(np.int32)), own],
+                names=["key", "place", "id", "line", "words"])
+
+
+def _close_to_kept(links: DataFrame) -> DataFrame:
+    """The lines (id, line) that go, each with the earliest line that stays and is close to it (``kept``).
+
+    ``links`` has the shared keys of each line. A line stays if no earlier one that may stay is close to
+    it, and goes once an earlier one does stay; this is repeated until all are decided, which takes a few
+    rounds unless lines form a long chain. A key's earliest lines are found by grouping, so
+    that the many lines of one template aren't gathered in a task.
+    """
+    here = F.struct("id", "line")
+    live, gone = links.withColumn("stays", F.lit(False)), None
+    while True:
+        earliest = lambda name, rows: [F.min(F.when(rows, here)).alias(f"{name}_first"),
+                                       F.min(F.when(rows & F.col("stays"), here)).alias(f"{name}_kept")]
+        whole = F.col("place") < 0
+        alike = live.where(~whole).groupBy("key", "place").agg(*earliest("alike", F.lit(True)))
+        others = live.groupBy("key").agg(*earliest("whole", whole), *earliest("longer", ~whole))
+        seen = live.join(alike, ["key", "place"], "left").join(others, "key")
+        before = lambda c: F.when(F.col(c) < here, F.col(c))
+        near = lambda kind: F.when(whole, before(f"longer_{kind}")).otherwise(F.least(before(f"alike_{kind}"), before(f"whole_{kind}")))
+        found = seen.groupBy("id", "line").agg(F.min(near("first")).alias("earlier"), F.min(near("kept")).alias("kept"))
+        found = stored(found, "close-lines")
+        going = found.where("kept IS NOT NULL").select("id", "line", "kept")
+        gone = going if gone is None else gone.unionByName(going)
+        if found.where("kept IS NULL AND earlier IS NOT NULL").isEmpty():
+            return gone
+        decided = found.where("kept IS NULL").select("id", "line", F.col("earlier").isNull().alias("stays"))
+        live = links.join(decided, ["id", "line"])
+
+
+def _within_one_word(left, right) -> F.Column:
+    """Whether two arrays of words differ by one added, missing or replaced word at most."""
+    shorter, longer = (F.when((F.size(left) <= F.size(right)) == first, left).otherwise(right) for first in (True, False))
+    differ = F.zip_with(F.slice(longer, 1, F.size(shorter)), shorter, lambda x, y: x != y)
+    place = F.array_position(differ, True).cast("int")  # 0 if none does
+    rest = lambda words, start: F.slice(words, start, F.size(words) + 1)
+    same_length = F.size(left) == F.size(right)
+    return F.when(place == 0, F.size(longer) - F.size(shorter) <= 1).when(same_length, rest(longer, place + 1) == rest(shorter, place + 1)) \
+        .otherwise((F.size(longer) - F.size(shorter) == 1) & (rest(longer, place + 1) == rest(shorter, place)))
 
 
 def _with_lines(docs: DataFrame, lines: DataFrame, id_col: str) -> DataFrame:
@@ -95,7 +138,7 @@ def _with_lines(docs: DataFrame, lines: DataFrame, id_col: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
-    """(id, line) of every line that repeats an earlier one, up to one added, missing or replaced word.
+    """(id, line) of every line that repeats an earlier one that stays, up to one added, missing or replaced word.
 
     Lines are split at newlines and count from 0; white space within them doesn't matter. Those of
     fewer than ``min_words`` words must be equal, as one word can change all they say. Lines without
@@ -115,15 +158,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     close = _with_lines(docs, halves.join(shared, "half"), id_col)
     id_at, text_at = close.columns.index(id_col), close.columns.index(text_col)
-    keys = close.mapInArrow(lambda batches: _variants(batches, id_at, text_at), "key long, place int, id long, line int")
-    by_key, by_place = Window.partitionBy("key"), Window.partitionBy("key", "place")
-    keys = keys.withColumns({
-        "whole": F.min(F.when(F.col("place") < 0, here)).over(by_key),
-        "longer": F.min(F.when(F.col("place") >= 0, here)).over(by_key),
-    }).withColumn("replaced", F.min(here).over(by_place))
-    earlier = F.when(F.col("place") < 0, F.col("longer") < here).otherwise(
-        (F.col("replaced") < here) | F.coalesce(F.col("whole") < here, F.lit(False)))
-    return copies.union(keys.where(earlier).select("id", "line")).distinct()
+    keys = stored(close.mapInArrow(lambda batches: _variants(batches, id_at, text_at),
+                                   "key long, place int, id long, line int, words array<long>"), "line-keys")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    links = stored(keys.drop("words").join(shared, "key"), "line-links")
+    words = keys.where("place < 0").select("id", "line", "words")
+    going = _close_to_kept(links).select("id", "line", F.col("kept.id").alias("kept_id"), F.col("kept.line").alias("kept_line"))
+    pairs = going.join(words, ["id", "line"]).join(words.toDF("kept_id", "kept_line", "kept_words"), ["kept_id", "kept_line"])
+    near = stored(pairs.where(_within_one_word(F.col("words"), F.col("kept_words"))).select("id", "line"), "near-lines")
+    # A copy of a line that goes is close to the same line that stays.
+    return copies.union(near).distinct()
 
 
 def without_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

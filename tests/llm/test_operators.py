@@ -119,11 +119,26 @@ def test_repeated_lines_match_a_pairwise_search(spark):
         return len(b) - len(a) == 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
 
     every = [((d, n), line.split()) for d, text in enumerate(texts_) for n, line in enumerate(text.split("\n"))]
-    expected = {b for (a, x), (b, y) in itertools.combinations(every, 2)
-                if x == y or min(len(x), len(y)) >= 8 and near(x, y)}
+    kept, expected = [], set()
+    for place, words in every:
+        if any(words == other or min(len(words), len(other)) >= 8 and near(words, other) for other in kept):
+            expected.add(place)
+        else:
+            kept.append(words)
     assert {(r.id, r.line) for r in lines.repeated_lines(docs).collect()} == expected
 
 
+def test_lines_stay_if_only_removed_ones_are_close(spark):
+    base = PROSE[:12]
+    chain = [base]
+    for i in range(9):  # each line replaces one more word, so it is close to its neighbours only
+        chain.append([*chain[-1][:i], f"new{i}", *chain[-1][i + 1:]])
+    template = [[*base[:6], str(i), *base[7:], "done"] for i in range(300)]
+    docs = [(i, " ".join(words)) for i, words in enumerate(chain + template)]
+    found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(r.id for r in found) == [1, 3, 5, 7, 9, *range(11, 310)]
+
+
 def test_near_duplicates_find_copies_and_edits(spark):
     rng = np.random.default_rng(5)
     docs = [[f"w{n}" for n in rng.integers(0, 5000, 200)] for _ in range(30)]
