@@ -1,10 +1,10 @@
-"""Packing tokenised documents into sequences by bulk-synchronous best fit.
+"""Packing tokenised documents into sequences by best fit.
 
-Documents and gaps are kept as sorted runs of equal length, so the matching handles any
-number of documents in a few thousand steps: each sweep takes the longest documents not
-yet placed, gives them the smallest gaps that hold them, by rank where there are more of one
-than of the other, puts what is left of the gaps back in order and goes on. The documents
-themselves stay distributed: each finds its place from its rank among those of its length.
+Documents and gaps are kept as sorted runs of equal length, so the matching handles any number
+of documents in a few thousand steps: it takes the longest documents not yet placed and gives them
+the smallest gaps that hold them, by rank where there are more of one than of the other. This
+runs on the driver, over one count for each length. The documents themselves stay
+distributed: each finds its place from its rank among those of its length.
 """
 
 from __future__ import annotations
