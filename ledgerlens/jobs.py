@@ -95,6 +95,8 @@ JOBS = {
     # Upkeep
     "clean_ledger": upkeep_jobs.clean_ledger,
     "erase_accounts": upkeep_jobs.erase_accounts,
+    "sync_tables": upkeep_jobs.sync_tables,
+    "compact_ledger": upkeep_jobs.compact_ledger,
     # Exports and backups
     "export_transactions_csv": export_jobs.export_transactions_csv,
     "export_report_bundle": export_jobs.export_report_bundle,

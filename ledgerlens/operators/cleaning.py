@@ -29,3 +29,19 @@ def checked_entries(ledger: DataFrame, first_day, last_day) -> DataFrame:
     issue = F.when(~in_range(first_day, last_day), BAD_DATE).when(F.col("_first") < F.col("entry_id"), REPEAT)
     entries = entries.withColumn("issue", issue)
     return entries.select(*LEDGER_COLUMNS, "copies", "issue", F.when(F.col("issue") == REPEAT, F.col("_first")).alias("repeat_of"))
+
+
+def entry_changes(rows: DataFrame, copy: DataFrame) -> DataFrame:
+    """The entries in which ``copy`` differs from ``rows``: ``added``, ``removed`` or ``changed``.
+
+    Columns are matched by name and every one counts; null equals only null. An entry that one side stores
+    more often is changed too. Both groupings need one shuffle, by entry.
+    """
+    one, none = F.lit(1), F.lit(0)
+    both = rows.withColumns({"_rows": one, "_copy": none}).unionByName(
+        copy.withColumns({"_rows": none, "_copy": one}), allowMissingColumns=True)
+    counts = [F.sum(c).alias(c) for c in ("_rows", "_copy")]
+    stored = both.repartition("account_id", "entry_id").groupBy(*[c for c in both.columns if c not in ("_rows", "_copy")]).agg(*counts)
+    entries = stored.groupBy("account_id", "entry_id").agg(*counts, F.bool_or(F.col("_rows") != F.col("_copy")).alias("_differs"))
+    change = F.when(F.col("_copy") == 0, "added").when(F.col("_rows") == 0, "removed").otherwise("changed")
+    return entries.where("_differs").select("account_id", "entry_id", change.alias("change"))

@@ -159,15 +159,11 @@ def accepted_daily_budgets(spark: SparkSession, root: str) -> DataFrame:
     return checked.filter(F.col("reject_reason").isNull()).select(*columns)
 
 
-def overwrite_daily_budget(spark: SparkSession, table_root: str, submissions_root: str,
-                           staging: str | None = None) -> DataFrame:
+def overwrite_daily_budget(spark: SparkSession, table_root: str, submissions_root: str) -> DataFrame:
     """Rewrite ``<table_root>/daily_budget`` as its rows plus the accepted budget submissions.
 
-    The union reads the table it replaces, so it is staged first. Returns the table
-    read back.
+    Returns the table read back.
     """
     current = scan_table(spark, table_root, "daily_budget")
     rows = current.unionByName(accepted_daily_budgets(spark, submissions_root))
-    staging = staging or work_dir(spark, "overwrite_daily_budget")
-    sinks.overwrite_table(spark, rows, f"{table_root.rstrip('/')}/daily_budget", staging, TABLES["daily_budget"])
-    return scan_table(spark, table_root, "daily_budget")
+    return sinks.overwrite_table(spark, rows, table_root, "daily_budget", current)

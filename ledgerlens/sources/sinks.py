@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote, urlsplit
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import functions as LF
 from ledgerlens.config import as_date
 from ledgerlens.schema import TABLES
-from ledgerlens.sources.tables import CSV_READ, CSV_WRITE, EXPENSE_MONTH, conform, is_missing
+from ledgerlens.sources.tables import (CSV_READ, CSV_WRITE, EXPENSE_MONTH, VERSIONS, conform, file_system, replaced_parts,
+                                       stored_parts, stored_rows)
 
 LOAD_ID = "load_id"
 
@@ -75,27 +76,33 @@ def write_quarantine(rows: DataFrame, path: str, load_id: str | None = None, rep
     return _append(rows, path, load_id or new_load_id(), replace)
 
 
-def overwrite_table(spark: SparkSession, rows: DataFrame, table_path: str, staging_path: str,
-                    schema=None) -> DataFrame:
-    """Replace a table's whole contents with ``rows`` and return the table read back.
+def overwrite_table(spark: SparkSession, rows: DataFrame, root: str, name: str, former: DataFrame | None = None) -> DataFrame:
+    """Make ``rows`` the whole contents of a table and return the table read back.
 
-    ``rows`` may read the table being replaced, so they are first written to
-    ``staging_path`` (a new folder) and the table is then rewritten from that copy. No
-    index or position column is written. Replacing ``table_path`` is the purpose of
-    this function; the staged copy stays, so a failed rewrite can be repeated from it.
+    They become a new version in the table's folder. It counts from the moment it is complete, so a
+    stop at any point leaves the old rows or the new ones, each once, and ``rows`` may read the table.
+    Nothing is deleted: what a version replaced can be removed once no job reads it any more.
+    Loads stored since ``former`` was read (by default: now) stay besides the new rows. A load
+    that was replaced stays so if it is repeated. Rewrite a table by one job at a time.
     """
-    if schema is not None:
-        rows = conform(rows, schema)
-    rows.write.mode("errorifexists").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    staged.write.mode("overwrite").parquet(table_path)
-    try:  # rows of the table may also lie in <name>.parquet
-        spark.read.parquet(f"{table_path}.parquet").schema
-        staged.limit(0).write.mode("overwrite").parquet(f"{table_path}.parquet")
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-    return spark.read.parquet(table_path)
+    table = f"{root.rstrip('/')}/{name}"
+    place, files = file_system(spark, root)
+    complete = lambda version: files.exists(file_system(spark, f"{table}/{VERSIONS}/{version}/replaced/_SUCCESS")[0])
+    versions = sorted(s.getPath().getName() for s in files.globStatus(file_system(spark, f"{table}/{VERSIONS}/*")[0]) or ())
+    replaced = next((replaced_parts(spark, root, name, v) for v in reversed(versions) if complete(v)), set())
+    if former is None and stored_parts(spark, root, name):
+        former = stored_rows(spark, root, name)
+    base = files.makeQualified(place).toUri().getPath().rstrip("/")
+    for file in former.inputFiles() if former is not None else ():
+        part = unquote(urlsplit(file).path).removeprefix(f"{base}/").split("/")
+        replaced.add(part[0] if part[0] != name else "/".join(part[:2]))
+    version = f"{table}/{VERSIONS}/{int(versions[-1]) + 1 if versions else 1:06d}"
+    writer = rows.write.mode("errorifexists")
+    (writer.partitionBy(EXPENSE_MONTH) if EXPENSE_MONTH in rows.columns else writer).parquet(f"{version}/rows")
+    if not spark.read.schema(rows.schema).parquet(f"{version}/rows").inputFiles():  # no month, no file: keep the columns
+        spark.createDataFrame([], rows.drop(EXPENSE_MONTH).schema).write.mode("append").parquet(f"{version}/rows")
+    spark.createDataFrame([(part,) for part in sorted(replaced)], "value string").coalesce(1).write.text(f"{version}/replaced")
+    return stored_rows(spark, root, name)
 
 
 def write_table(rows: DataFrame, root: str, name: str) -> str:

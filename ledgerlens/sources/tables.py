@@ -24,6 +24,7 @@ CSV_READ = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhit
             "mode": "FAILFAST"}
 
 EXPENSE_MONTH = "expense_month"
+VERSIONS = "_versions"  # plain reads and streams of a table's folder pass over this name
 
 
 def is_missing(error: AnalysisException) -> bool:
@@ -36,17 +37,33 @@ def file_system(spark: SparkSession, path: str):
     return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
-def stored_parts(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The layouts under which a table has data, found with one listing."""
+def replaced_parts(spark: SparkSession, root: str, name: str, version: str) -> set[str]:
+    """The files and folders under ``root`` whose rows a version of a table holds instead."""
+    return {row.value for row in spark.read.text(f"{root.rstrip('/')}/{name}/{VERSIONS}/{version}/replaced").collect()}
+
+
+def stored_parts(spark: SparkSession, root: str, name: str) -> list[tuple[str, ...]]:
+    """What holds a table's rows, each layout by itself, found with one listing.
+
+    A table that was rewritten has versions. The newest complete one takes the place of what it
+    lists as replaced; loads appended since then count besides.
+    """
     layouts = (f"{name}.parquet", f"{name}/*.parquet", f"{name}/load_id=*", f"{name}/{EXPENSE_MONTH}=*")
-    pattern, files = file_system(spark, f"{root.rstrip('/')}/{{{','.join(layouts)}}}")
-    found = [(status.getPath().getParent().getName(), status.getPath().getName()) for status in files.globStatus(pattern) or ()]
-    return [layout for layout in layouts
-            if any(fnmatchcase(child if "/" not in layout else f"{folder}/{child}", layout) for folder, child in found)]
+    complete = f"{name}/{VERSIONS}/*/replaced/_SUCCESS"
+    pattern, files = file_system(spark, f"{root.rstrip('/')}/{{{','.join((*layouts, complete))}}}")
+    found = [status.getPath().toString().split("/") for status in files.globStatus(pattern) or ()]
+    versions = [path[-3] for path in found if path[-1] == "_SUCCESS"]
+    parts = {layout: [part for part in ("/".join(path[-1 - layout.count("/"):]) for path in found) if fnmatchcase(part, layout)]
+             for layout in layouts}
+    if not versions:
+        return [(layout,) for layout in layouts if parts[layout]]
+    replaced = replaced_parts(spark, root, name, max(versions))
+    later = [tuple(part for part in parts[layout] if part not in replaced) for layout in layouts]
+    return [(f"{name}/{VERSIONS}/{max(versions)}/rows",), *filter(None, later)]
 
 
 def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
-                  months: tuple | None = None) -> DataFrame:
+                  months: tuple | None = None, columns=()) -> DataFrame:
     """Read all rows stored under a table's name.
 
     They lie in ``<root>/<name>.parquet``, a file or a folder, and in ``<root>/<name>``, as
@@ -56,14 +73,14 @@ def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     """
     base = root.rstrip("/")
     found = []
-    for part in stored_parts(spark, root, name) or [f"{name}.parquet"]:  # reading what is absent raises the right error
+    for part in stored_parts(spark, root, name) or [(f"{name}.parquet",)]:  # reading what is absent raises the right error
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        if "=" in part:
+        if "=" in part[0]:
             reader = reader.option("basePath", f"{base}/{name}").option("mergeSchema", schema is None)
-        rows = reader.parquet(f"{base}/{part}")
+        rows = reader.parquet(*(f"{base}/{path}" for path in part))
         if months and EXPENSE_MONTH in rows.columns:
             rows = rows.filter(F.col(EXPENSE_MONTH).between(*map(F.lit, months)))
-        found.append(rows)
+        found.append(rows.selectExpr(*columns) if columns else rows)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
 
@@ -72,6 +89,12 @@ def stored_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _read_parquet(spark, root, name).drop("load_id", EXPENSE_MONTH)
 
 
+def stored_files(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
+    """Some columns of all rows of a table, with the ``file`` each row lies in and its size in ``bytes``."""
+    return _read_parquet(spark, root, name, TABLES[name],
+                         columns=(*columns, "_metadata.file_path AS file", "_metadata.file_size AS bytes"))
+
+
 def _first_line(spark: SparkSession, file: str) -> str:
     """The header of a CSV file; no more than a buffer of it is read."""
     path, files = file_system(spark, file)

@@ -98,7 +98,7 @@ def test_overwrite_stages_rows_that_read_the_table(spark, scratch):
     first.write.parquet(table)
     current = spark.read.parquet(table)
     added = spark.createDataFrame([(1, 2, dt.date(2024, 1, 1), None)], TABLES["daily_budget"])
-    out = sinks.overwrite_table(spark, current.unionByName(added), table, f"{scratch}/staging", TABLES["daily_budget"])
+    out = sinks.overwrite_table(spark, current.unionByName(added), scratch, "daily_budget")
     assert sorted(r["entry_id"] for r in out.collect()) == [1, 2] and out.columns == ["account_id", "entry_id", "budget_date", "budget_amount"]
 
 

@@ -13,9 +13,9 @@ NAMES = sorted(name for name in JOBS if name in SQL)
 def test_every_job_has_check_sql():
     # The dashboard refresh writes many views; it is compared with their own jobs instead. DuckDB
     # cannot bring text to Unicode form NFKC, so the jobs that do are compared with plain Python, and
-    # those that learn must find what was planted.
+    # those that learn must find what was planted. Jobs that rewrite tables have tests with tables of their own.
     others = {"publish_dashboard", "spend_by_description", "explain_spend_change", "recurring_expenses",
-              "cluster_transactions", "isolation_forest_anomalies"}
+              "cluster_transactions", "isolation_forest_anomalies", "sync_tables", "compact_ledger"}
     assert set(JOBS) - others == set(SQL)
 
 

@@ -3,15 +3,17 @@
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse_amount
 from ledgerlens.operators import ingest as IG
-from ledgerlens.operators.cleaning import checked_entries
+from ledgerlens.operators.cleaning import checked_entries, entry_changes
 from ledgerlens.plans import ingest_jobs, upkeep_jobs
-from ledgerlens.schema import EXPENSES
+from ledgerlens.schema import EXPENSES, TABLES
+from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import read_ledger, scan_table, stored_rows
 
 SUBMISSION = ("submission_id long, account_id long, entry_id long, received_at timestamp_ntz, expense_date string, "
@@ -96,3 +98,64 @@ def test_a_named_load_is_stored_once(spark, scratch):
     for _ in range(2):
         ingest_jobs.ingest_expense_submissions(spark, scratch, f"{scratch}/ledger", f"{scratch}/quarantine", load_id="monday")
     assert scan_table(spark, f"{scratch}/ledger", "daily_expenses").count() == 1
+
+
+def entries(spark, rows):
+    """Made-up ledger rows of (entry, month, description)."""
+    return spark.createDataFrame([(1, i, dt.date(2024, month, 3), Decimal(1), None, None, None, text) for i, month, text in rows], EXPENSES)
+
+
+def files_under(folder):
+    return {str(path) for path in Path(folder).rglob("*.parquet")}
+
+
+def test_differences_between_a_table_and_its_copy(spark):
+    rows = entries(spark, [(1, 1, "a"), (2, 1, "a"), (3, 1, None), (3, 1, None), (4, 1, "é"), (5, 1, ""), (7, 1, "x"), (7, 1, "x")])
+    copy = entries(spark, [(1, 1, "a"), (3, 1, None), (3, 1, None), (4, 1, "e\u0301"), (5, 1, None), (6, 1, "a"), (7, 1, "x")])
+    assert {row.entry_id: row.change for row in entry_changes(rows, copy).collect()} == {
+        2: "added", 4: "changed", 5: "changed", 6: "removed", 7: "changed"}
+
+
+def test_a_copy_in_line_stays_untouched(spark, data_dir, scratch):
+    root, copy = f"{data_dir}/odd", f"{scratch}/copy"
+    first = upkeep_jobs.sync_tables(spark, root, copy)
+    assert {row.change for row in first.select("change").distinct().collect()} == {"added"}
+    for name in upkeep_jobs.LEDGER_TABLES:
+        assert rows_of(scan_table(spark, copy, name)) == rows_of(scan_table(spark, root, name))
+    written = files_under(copy)
+    assert upkeep_jobs.sync_tables(spark, root, copy).isEmpty() and files_under(copy) == written
+
+
+def test_a_copy_of_emptied_tables_is_empty(spark, scratch):
+    for side, rows in (("original", []), ("copy", [(1, 1, "a")])):
+        for name in upkeep_jobs.LEDGER_TABLES:
+            table = entries(spark, rows) if name == "daily_expenses" else spark.createDataFrame([], TABLES[name])
+            table.write.parquet(f"{scratch}/{side}/{name}.parquet")
+    run = lambda: [row.change for row in upkeep_jobs.sync_tables(spark, f"{scratch}/original", f"{scratch}/copy").collect()]
+    assert run() == ["removed"] and run() == []
+
+
+def test_compacting_merges_files_and_keeps_rows(spark, scratch):
+    for load in range(3):
+        sinks.append_expenses(entries(spark, [(load, 1, "a"), (load, 1, "a"), (9, 2 + load % 2, None)]), scratch, f"load-{load}")
+    before = rows_of(read_ledger(spark, scratch))
+    months = lambda: sorted((row.expense_month.month, row.rows, row.files_before, row.files_after)
+                            for row in upkeep_jobs.compact_ledger(spark, scratch).collect())
+    assert months() == [(1, 6, 3, 1), (2, 2, 2, 1), (3, 1, 1, 1)]
+    assert rows_of(read_ledger(spark, scratch)) == before
+    written = files_under(scratch)
+    assert months() == [(1, 6, 1, 1), (2, 2, 1, 1), (3, 1, 1, 1)] and files_under(scratch) == written
+    sinks.append_expenses(entries(spark, [(0, 1, "a")]), scratch, "load-0", replace=True)  # merged already
+    assert rows_of(read_ledger(spark, scratch)) == before
+    sinks.append_expenses(entries(spark, [(20, 1, "new")]), scratch, "load-3")
+    assert read_ledger(spark, scratch, "2024-01-01", "2024-01-31").count() == 7
+    assert months()[0] == (1, 7, 2, 1)
+
+
+def test_a_stopped_rewrite_leaves_the_old_rows(spark, scratch):
+    sinks.append_expenses(entries(spark, [(1, 1, "old")]), scratch)
+    stopped = f"{scratch}/daily_expenses/_versions/000001/rows"  # as a job leaves it that ends before its list
+    entries(spark, [(2, 1, "new")]).write.parquet(stopped)
+    assert [row.entry_id for row in read_ledger(spark, scratch).collect()] == [1]
+    assert [row.entry_id for row in sinks.overwrite_table(spark, entries(spark, [(3, 1, "newer")]), scratch, "daily_expenses").collect()] == [3]
+    assert [row.entry_id for row in read_ledger(spark, scratch).collect()] == [3]
