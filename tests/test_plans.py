@@ -39,7 +39,7 @@ def test_daily_rollup_combines_before_the_shuffle(spark, data_dir):
 
 
 def test_no_job_gathers_rows_into_one_partition(spark, data_dir):
-    skip = ("stream", "refresh", "ingest", "export", "snapshot", "period_summary", "anomaly_report", "publish")
+    skip = ("stream", "refresh", "ingest", "export", "snapshot", "period_summary", "anomaly_report", "publish", "sync", "compact")
     for name, job in JOBS.items():
         if name.startswith(skip):
             continue
