@@ -20,6 +20,7 @@ from ledgerlens.llm.tables import stored
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
+SAMPLE_CHARS = 20_000_000
 Measure = Callable[[DataFrame, Column], DataFrame]
 
 
@@ -96,19 +97,33 @@ RULES = (
 )
 
 
+def _timed(job: DataFrame) -> tuple[int, float]:
+    """The number a job returns, and how long it takes once its code is compiled: the shorter of two more runs."""
+    number, times = job.first()[0], []
+    for _ in range(2):
+        started = time.perf_counter()
+        job.first()
+        times.append(time.perf_counter() - started)
+    return number, min(times)
+
+
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> list[Rule]:
     """The rules by texts rejected per second, highest first, as measured on ``sample_rows`` rows.
 
-    The sample is what the scan gives first, so only its first partitions are read. It affects speed
+    A rule's cost is what it adds to a job that only reads the texts, one millisecond at least. Short
+    samples are repeated up to ``SAMPLE_CHARS``, so that this stands out from the time a job takes to start. The
+    sample is what the scan gives first, so only its first partitions are read. It affects speed
     only: every order gives the same verdicts.
     """
-    first = docs.sparkSession.createDataFrame(docs.take(sample_rows), docs.schema)
-    sample = stored(split_words(first), "quality-sample")
+    first = docs.take(sample_rows)
+    copies = 1 + SAMPLE_CHARS // max(SAMPLE_CHARS // 100, sum(len(row["_text"]) for row in first))
+    rows = docs.sparkSession.createDataFrame(first, docs.schema).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    sample = stored(split_words(rows.drop("_copy")), "quality-sample")
+    _, reading = _timed(sample.agg(F.max(F.length("_text"))))
     worth = {}
     for rule in rules:
-        started = time.perf_counter()
-        rejected = rule.measure(sample, F.lit(True)).agg(F.count_if(F.expr(rule.rejects))).first()[0]
-        worth[rule.name] = rejected / (time.perf_counter() - started)
+        rejected, seconds = _timed(rule.measure(sample, F.lit(True)).agg(F.count_if(F.expr(rule.rejects))))
+        worth[rule.name] = rejected / max(seconds - reading, 0.001)
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
