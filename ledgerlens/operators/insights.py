@@ -131,7 +131,7 @@ def insights(df: DataFrame, start, end, as_of, settings: DataFrame | None = None
                                F.lit(c).alias("category")) for i, c in enumerate(CATEGORIES)])
     prev = F.col("_previous_total")
     per = per.withColumn("_top", F.array_max(cells)).withColumns({
-        "_share": LF.to_double(F.col("_top.amount")) / LF.to_double(F.col("total_spend")) * 100,
+        "_share": LF.guarded_ratio(F.col("_top.amount"), F.col("total_spend")) * 100,
         "_overspend": LF.money(F.col("weekly_spend") - F.col("weekly_budget").cast("decimal(18,2)")),
         "_change": F.when(prev > 0, LF.to_double(F.col("_last_total") - prev) / LF.to_double(prev) * 100)
                     .otherwise(F.lit(0.0)),
