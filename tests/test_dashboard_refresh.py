@@ -28,3 +28,9 @@ def ledger_with_an_account_that_spent_nothing(spark, scratch):
 def test_accounts_that_spent_nothing_have_no_insights(spark, scratch):
     found = JOBS["insights"](spark, ledger_with_an_account_that_spent_nothing(spark, scratch)).collect()
     assert [(r["account_id"], r["type"]) for r in found] == [(2, "category")]
+
+
+def test_dashboard_covers_accounts_that_spent_nothing(spark, scratch):
+    root = ledger_with_an_account_that_spent_nothing(spark, scratch)
+    written = {r["dataset"]: r["rows"] for r in publish_dashboard(spark, root, out_dir=f"{scratch}/dash").collect()}
+    assert len(written) == 17 and written["insights"] == 1 and written["dashboard_overview"] == 2
