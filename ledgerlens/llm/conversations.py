@@ -21,6 +21,8 @@ from ledgerlens.llm.packing import Tokens
 from ledgerlens.llm.tables import stored
 
 SEQUENCE = 8192
+# Sequences are large rows: tasks pass on a few at a time, and files have small row groups.
+TOGETHER, GROUP_BYTES = 16, 4 << 20
 # A turn reads <s>[INST] role [/INST]text</s>.
 CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
 ESCAPED = re.compile(r"([<\[])\\(\\*)(/?(?:s>|INST\]))")
@@ -84,7 +86,7 @@ class Sequence:
 
     def row(self, number: int) -> tuple:
         turns = [turn._replace(attends=[{"start": a, "end": b} for a, b in turn.attends])._asdict() for turn in self.turns]
-        return (number, self.ids, self.positions, self.loss, turns,
+        return (number, np.array(self.ids, np.int32), np.array(self.positions, np.int32), np.array(self.loss, bool), turns,
                 [{"key": key, "last_turn": last} for key, last in self.leaves])
 
 
@@ -125,6 +127,9 @@ def prefix_trees(keyed: DataFrame, ranks_file: str, capacity: int = SEQUENCE) ->
                 if sequence is not None and len(sequence.ids) >= capacity:
                     rows.append(sequence.row(number))
                     sequence = None
+                    if len(rows) == TOGETHER:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
                 if sequence is None:
                     sequence, number = Sequence(encoding), number + 1 if number else (row.task << 33) + 1
                 sequence.add(row.key, list(row.path), list(row.roles), list(row.texts))
@@ -161,7 +166,8 @@ def read_back(trees: DataFrame, ranks_file: str) -> DataFrame:
                     out.append((leaf["key"], formatted, [x[0] for x in turns], [x[1] for x in turns], learned))
                 yield pd.DataFrame(out, columns=["key", "formatted", "roles", "texts", "learned"])
 
-    return trees.mapInPandas(read, "key string, formatted string, roles array<string>, texts array<string>, learned array<string>")
+    needed = trees.select("input_ids", "loss_mask", "turns", "conversations")
+    return needed.mapInPandas(read, "key string, formatted string, roles array<string>, texts array<string>, learned array<string>")
 
 
 def conversation_digests(turns: DataFrame, ranks_file: str, capacity: int = SEQUENCE) -> DataFrame:
@@ -171,7 +177,7 @@ def conversation_digests(turns: DataFrame, ranks_file: str, capacity: int = SEQU
     ``loss_chars`` and ``loss_sha256`` of all text under the loss mask, and ``formatted_chars``.
     """
     keyed = stored(conversation_keys(turns), "conversations")
-    trees = stored(prefix_trees(keyed, ranks_file, capacity), "conversation-trees")
+    trees = stored(prefix_trees(keyed, ranks_file, capacity), "conversation-trees", GROUP_BYTES)
     lines = F.zip_with("roles", "texts", lambda role, text: F.concat(role, F.lit("\n"), text, F.lit("\n")))
     learned = F.array_join("learned", "")
     digests = read_back(trees, ranks_file).select(

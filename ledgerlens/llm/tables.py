@@ -17,14 +17,15 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     return table.select(*columns) if columns else table
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, group_bytes: int = 128 << 20) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and continue from the written copy.
 
     The copy is computed once however often it is read, keeps column pruning and
-    statistics, and outlives the executors that wrote it.
+    statistics, and outlives the executors that wrote it. Readers hold up to 4,096 rows of a row
+    group at once: where rows are large, make ``group_bytes`` small.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", group_bytes).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,12 +5,16 @@ import os
 import re
 import zlib
 from collections import Counter
+from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import conversations, html_text, languages, lines, mixing, near_duplicates, packing, quality, secrets, top_k
 from ledgerlens.llm.queries import ranks_file
+from ledgerlens.llm.tables import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = ("the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree "
@@ -232,6 +236,13 @@ def test_conversations_come_back_from_the_trees(spark):
     assert conversations.conversation_digests(df.where("false"), ranks_file()).count() == 0
 
 
+def test_large_rows_are_stored_in_small_row_groups(spark):
+    rows = spark.range(0, 600, 1, 1).select(F.transform(F.sequence(F.lit(1), F.lit(8192)), lambda i: F.hash("id", i)).alias("ids"))
+    files = stored(rows, "large-rows", conversations.GROUP_BYTES).inputFiles()
+    groups = [pq.ParquetFile(urlsplit(file).path).metadata for file in files]
+    assert max(file.row_group(i).num_rows for file in groups for i in range(file.num_row_groups)) <= 256
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = np.round(rng.normal(0, 0.2, (400, 12)), 2)
