@@ -2,12 +2,13 @@
 
 A week's alert names the entry, in saving order, that took its spend over the account's weekly
 budget. Entries arrive late and in any order, so an earlier one can still turn up and move the
-alert forward. Amounts are never negative, so it never moves back: the state of a week
+alert forward. Amounts are never negative, so it never moves back: a week's part of the state
 needs only the entries up to the alert, which is at most as many as fit into the budget.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,25 @@ from ledgerlens.streaming.refresh import PERIOD, merge_totals, read_totals, tabl
 
 ALERT_DDL = ("account_id bigint, week_end date, weekly_budget int, entry_id bigint, expense_date date, "
              "spent decimal(18,2)")
+WAITING = 100_000  # rows of a group held before those beyond the budget are dropped
+
+
+def within_budget(entries: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of each week up to the one that takes it over the budget, and where those are.
+
+    ``entries`` has rows of week, entry id, day and cents. Returns one row per entry id, in order, with running
+    sums in a fifth column; later entries can't change an alert and are left out.
+    """
+    entries = entries[np.lexsort((entries[:, 1], entries[:, 0])), :4]
+    if not len(entries):
+        return np.empty((0, 5), np.int64), np.empty(0, bool)
+    first = np.flatnonzero(np.r_[True, (entries[1:, :2] != entries[:-1, :2]).any(axis=1)])
+    cents, entries = np.add.reduceat(entries[:, 3], first), entries[first]
+    start = np.flatnonzero(np.r_[True, entries[1:, 0] != entries[:-1, 0]])
+    total = np.cumsum(cents)
+    spent = total - np.repeat((total - cents)[start], np.diff(np.r_[start, len(entries)]))
+    needed = spent - cents <= budget * 100
+    return np.column_stack((entries[:, :3], cents, spent))[needed], (spent > budget * 100)[needed]
 
 
 def first_crossings(rows: DataFrame) -> DataFrame:
@@ -28,31 +48,32 @@ def first_crossings(rows: DataFrame) -> DataFrame:
     1970) and ``cents``. Each batch gives the weeks it touched that are over budget, with ``spent`` in cents. Rows that
     share an entry id are added in one step. A week is judged by the budget that its newest rows bring;
     a raised budget does not withdraw an alert.
+
+    An account's weeks are kept together by quarter: a group costs far more time than its rows.
     """
     def watch(key, frames, state):
-        import numpy as np
         import pandas as pd
 
-        known = [np.frombuffer(state.get[0], dtype=np.int64).reshape(-1, 3)] if state.exists else []
-        budget = 0
+        new, waiting, budget = np.empty((0, 5), np.int64), [], 0
         for frame in frames:
-            known.append(frame[["entry_id", "day", "cents"]].to_numpy(dtype=np.int64))
+            waiting.append(frame[["week", "entry_id", "day", "cents"]].to_numpy(dtype=np.int64))
             budget = int(frame["weekly_budget"].iloc[-1])
-        known = np.concatenate(known)
-        entries, first, which = np.unique(known[:, 0], return_index=True, return_inverse=True)
-        cents = np.zeros(len(entries), dtype=np.int64)
-        np.add.at(cents, which, known[:, 2])
-        spent = np.cumsum(cents)
-        over = int(np.searchsorted(spent, budget * 100, side="right"))
-        needed = slice(0, over + 1)
-        state.update((np.stack((entries, known[first, 1], cents), axis=1)[needed].tobytes(),))
-        if over < len(entries):
-            yield pd.DataFrame({"account_id": [key[0]], "week_end": [key[1]], "weekly_budget": [budget], "entry_id": [entries[over]],
-                                "day": [known[first[over], 1]], "cents": [spent[over]]})
-
-    return rows.groupBy("account_id", "week_end").applyInPandasWithState(
-        watch, "account_id long, week_end date, weekly_budget int, entry_id long, day int, cents long",
+            if sum(map(len, waiting)) > WAITING + len(new):
+                new, waiting = within_budget(np.concatenate((new[:, :4], *waiting)), budget)[0], []
+        new = np.concatenate((new[:, :4], *waiting))
+        known = np.frombuffer(state.get[0], dtype=np.int64).reshape(-1, 4) if state.exists else new[:0]
+        touched = np.isin(known[:, 0], new[:, 0])
+        needed, over = within_budget(np.concatenate((known[touched], new)), budget)
+        state.update((np.concatenate((known[~touched], needed[:, :4])).tobytes(),))
+        found = needed[over]
+        yield pd.DataFrame({"account_id": key[0], "week": found[:, 0], "weekly_budget": budget, "entry_id": found[:, 1],
+                            "day": found[:, 2], "cents": found[:, 4]})
+
+    weeks = rows.withColumns({"week": F.unix_date("week_end"), "quarter": F.trunc("week_end", "quarter")}).drop("week_end")
+    found = weeks.groupBy("account_id", "quarter").applyInPandasWithState(
+        watch, "account_id long, week int, weekly_budget int, entry_id long, day int, cents long",
         "entries binary", "update", "NoTimeout")
+    return found.withColumn("week_end", F.date_from_unix_date("week"))
 
 
 def stream_budget_alerts(spark: SparkSession, source_dir: str, settings: DataFrame, table_path: str, checkpoint: str,

@@ -58,3 +58,13 @@ def test_no_alerts_without_a_budget(spark, scratch):
     settings = spark.createDataFrame([(i, 0, 5, "Custom", None, None, dt.datetime(2024, 1, 1)) for i in (1, 2)], ACCOUNT_SETTINGS)
     stream_budget_alerts(spark, f"{scratch}/landing", settings, f"{scratch}/alerts", f"{scratch}/checkpoint", pattern="part-*.parquet")
     assert read_alerts(spark, f"{scratch}/alerts").count() == 0
+
+
+def test_weeks_of_an_account_share_their_state(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    rows = [(1, i, dt.date(2024, 1, 2) + dt.timedelta(days=7 * (i % 12)), None, Decimal(60), None, None, None) for i in range(60)]
+    land(spark, spark.createDataFrame(rows, EXPENSES), f"{scratch}/landing", "part-0")
+    settings = spark.createDataFrame([(1, 100, 5, "Custom", None, None, dt.datetime(2024, 1, 1))], ACCOUNT_SETTINGS)
+    stream_budget_alerts(spark, f"{scratch}/landing", settings, f"{scratch}/alerts", f"{scratch}/checkpoint", pattern="part-*.parquet")
+    assert {r["entry_id"] for r in read_alerts(spark, f"{scratch}/alerts").collect()} == set(range(12, 24))
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() == 1
