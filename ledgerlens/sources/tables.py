@@ -16,9 +16,11 @@ from ledgerlens.config import as_date
 from ledgerlens.schema import TABLES
 
 # CSV options under which any text, including separators, quotes, line breaks,
-# surrounding spaces and the empty string, reads back exactly as written.
+# surrounding spaces and the empty string, reads back exactly as written. A file with line
+# breaks in its texts is read by one task, so files are kept short.
 CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
-             "ignoreTrailingWhiteSpace": False, "nullValue": "", "emptyValue": '""'}
+             "ignoreTrailingWhiteSpace": False, "nullValue": "", "emptyValue": '""',
+             "maxRecordsPerFile": 500_000}
 CSV_READ = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False, "nullValue": "\u0000", "emptyValue": "",
             "mode": "FAILFAST"}

@@ -98,3 +98,10 @@ def test_ranges_read_only_their_months(spark, scratch, view):
     plan = getattr(views, view)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "expense_date" in line]
     assert scans and all("PartitionFilters: [" in x and "expense_month" in x.split("PartitionFilters: [")[1] for x in scans)
+
+
+def test_large_csv_exports_are_split_into_files(spark, scratch):
+    rows = spark.range(0, 500_001, 1, 1)
+    path = sinks.export_csv(rows, f"{scratch}/export")
+    assert len(spark.read.text(path).inputFiles()) == 2
+    assert sinks.read_csv(spark, path, rows.schema).distinct().count() == 500_001
