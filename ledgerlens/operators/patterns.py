@@ -13,6 +13,14 @@ from ledgerlens.config import CATEGORIES
 from ledgerlens.operators.timeseries import daily_rollup
 
 TREES, TREE_ROWS, POOL_ROWS = 100, 256, 25_600
+TASK_ROWS = 1_000_000
+
+
+def in_shares(rows: DataFrame, count: int, most: int) -> DataFrame:
+    """Deal ``count`` rows so that a task gets about ``most`` of them, in the same order each time; fewer stay as they are."""
+    if count <= most:
+        return rows
+    return rows.repartition(-(-count // most), *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def cluster_transactions(ledger: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
@@ -20,20 +28,22 @@ def cluster_transactions(ledger: DataFrame, clusters: int = 8, seed: int = 1) ->
 
     Clusters are numbered from the cheapest to the dearest, and ``typical_*`` has the amounts at a cluster's
     centre. Entries with equal amounts are in one cluster. There may be fewer clusters than asked for,
-    if there are fewer different entries.
+    if there are fewer different entries. The points are read again in each step of k-means, so a task gets
+    about ``TASK_ROWS`` of them, however large the ledger's files are.
     """
     logs = [F.log1p(F.coalesce(c, F.lit(0)).cast("double")).alias(f"_{c}") for c in CATEGORIES]
     rows = ledger.select("account_id", "entry_id", *logs)
-    points = VectorAssembler(inputCols=[f"_{c}" for c in CATEGORIES], outputCol="point").transform(rows)
-    if points.isEmpty():
+    points = VectorAssembler(inputCols=[f"_{c}" for c in CATEGORIES], outputCol="point")
+    count = rows.count()
+    if not count:
         typical = ", ".join(f"typical_{c} double" for c in CATEGORIES)
         return ledger.sparkSession.createDataFrame([], f"account_id long, entry_id long, cluster int, {typical}")
-    model = KMeans(k=clusters, seed=seed, featuresCol="point", predictionCol="found").fit(points)
+    model = KMeans(k=clusters, seed=seed, featuresCol="point", predictionCol="found").fit(points.transform(in_shares(rows, count, TASK_ROWS)))
     centres = np.expm1(np.array(model.clusterCenters()))
     order = np.argsort(centres.sum(axis=1), kind="stable")
     number = F.array(*[F.lit(int(i)) for i in np.argsort(order)])
     typical = [F.get(F.array(*[F.lit(float(x)) for x in column]), "found").alias(f"typical_{c}") for c, column in zip(CATEGORIES, centres.T)]
-    return model.transform(points).select("account_id", "entry_id", F.get(number, "found").alias("cluster"), *typical)
+    return model.transform(points.transform(rows)).select("account_id", "entry_id", F.get(number, "found").alias("cluster"), *typical)
 
 
 def average_depth(n: np.ndarray | int) -> np.ndarray:

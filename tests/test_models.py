@@ -41,6 +41,23 @@ def test_clusters_of_planted_groups(spark):
     assert patterns.cluster_transactions(entries(spark, []), clusters=4).count() == 0
 
 
+def test_k_means_gets_points_in_small_shares(spark, monkeypatch):
+    """One file of many entries isn't left to one task, and the groups found are the same."""
+    shares = []
+
+    class Watched(patterns.KMeans):
+        def fit(self, points):
+            shares.extend(points.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+            return super().fit(points)
+
+    monkeypatch.setattr(patterns, "KMeans", Watched)
+    monkeypatch.setattr(patterns, "TASK_ROWS", 100, raising=False)
+    ledger = entries(spark, [(i % 5, SUNDAY, 10 ** (i % 3), 0, 0, 0) for i in range(2000)]).coalesce(1)
+    found = patterns.cluster_transactions(ledger, clusters=3).collect()
+    assert {(row.entry_id % 3, row.cluster) for row in found} == {(i, i) for i in range(3)} and len(found) == 2000
+    assert sum(shares) == 2000 and max(shares) < 200
+
+
 def test_planted_days_score_highest(spark):
     rnd = random.Random(2)
     rows = [(account, SUNDAY - dt.timedelta(days=i), 10 * rnd.uniform(0.5, 1.5), 40 * rnd.uniform(0.5, 1.5), 0, 0)
