@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,18 @@ def write_quarantine(rows: DataFrame, path: str, load_id: str | None = None, rep
     return _append(rows, path, load_id or new_load_id(), replace)
 
 
+@contextmanager
+def months_side_by_side(spark: SparkSession, most: int = 8):
+    """Let a task write up to ``most`` months at once, instead of first sorting all its rows by month in memory."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    former = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, former)
+
+
 def overwrite_table(spark: SparkSession, rows: DataFrame, root: str, name: str, former: DataFrame | None = None) -> DataFrame:
     """Make ``rows`` the whole contents of a table and return the table read back.
 
@@ -98,7 +111,8 @@ def overwrite_table(spark: SparkSession, rows: DataFrame, root: str, name: str,
         replaced.add(part[0] if part[0] != name else "/".join(part[:2]))
     version = f"{table}/{VERSIONS}/{int(versions[-1]) + 1 if versions else 1:06d}"
     writer = rows.write.mode("errorifexists")
-    (writer.partitionBy(EXPENSE_MONTH) if EXPENSE_MONTH in rows.columns else writer).parquet(f"{version}/rows")
+    with months_side_by_side(spark):
+        (writer.partitionBy(EXPENSE_MONTH) if EXPENSE_MONTH in rows.columns else writer).parquet(f"{version}/rows")
     if not spark.read.schema(rows.schema).parquet(f"{version}/rows").inputFiles():  # no month, no file: keep the columns
         spark.createDataFrame([], rows.drop(EXPENSE_MONTH).schema).write.mode("append").parquet(f"{version}/rows")
     spark.createDataFrame([(part,) for part in sorted(replaced)], "value string").coalesce(1).write.text(f"{version}/replaced")

@@ -159,3 +159,16 @@ def test_a_stopped_rewrite_leaves_the_old_rows(spark, scratch):
     assert [row.entry_id for row in read_ledger(spark, scratch).collect()] == [1]
     assert [row.entry_id for row in sinks.overwrite_table(spark, entries(spark, [(3, 1, "newer")]), scratch, "daily_expenses").collect()] == [3]
     assert [row.entry_id for row in read_ledger(spark, scratch).collect()] == [3]
+
+
+def test_a_task_writes_many_months_without_sorting_them(spark, scratch):
+    """One file a month, also if a task has more months than it keeps open; the session's setting is left as it was."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    former = spark.conf.get(setting)
+    rows = spark.range(0, 2400, 1, 1).selectExpr("id AS entry_id", "add_months(date'2023-01-01', CAST(id % 24 AS INT)) AS expense_month")
+    with sinks.months_side_by_side(spark):
+        assert spark.conf.get(setting) == "8"
+        rows.write.partitionBy("expense_month").parquet(f"{scratch}/months")
+    assert spark.conf.get(setting) == former
+    assert len(list(Path(f"{scratch}/months").rglob("part-*.parquet"))) == 24
+    assert spark.read.parquet(f"{scratch}/months").groupBy("expense_month").count().where("count = 100").count() == 24
