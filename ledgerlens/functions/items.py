@@ -12,11 +12,12 @@ def item_name(description: Column) -> Column:
 
     Case, extra white space, ligatures and composed or decomposed accents make no difference;
     other accents, digits and punctuation do. Spark has no Unicode normalisation of its own, so
-    texts are handed to Python in batches: group by the plain description first, so that each
-    different text is brought to this form once.
+    texts are handed to Python in batches. Where texts repeat often, group by the plain description
+    first, so that each different text is brought to this form once.
     """
     @F.pandas_udf("string")
     def normalise(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: " ".join(unicodedata.normalize("NFKC", text or "").lower().split()))
 
-    return normalise(description)
+    # Spark would run a deterministic function once more for each filter on its result.
+    return normalise.asNondeterministic()(description)

@@ -1,7 +1,7 @@
 """What accounts spend their money on, by the items that their descriptions name.
 
-Rows are first summed by the description as typed, which Spark combines before the shuffle, and
-only the different texts are then brought to one form and summed again.
+Sums over whole periods are first taken by the description as typed, which Spark combines before the
+shuffle, and only the different texts are then brought to one form and summed again.
 """
 
 from __future__ import annotations
@@ -48,17 +48,18 @@ def recurring_expenses(ledger: DataFrame, min_months: int = 3, keys=("account_id
     """Items paid for in at least ``min_months`` calendar months in a row, one row per unbroken run.
 
     Entries of 0 and those without a description don't count. ``lowest_month`` and ``highest_month``
-    are the smallest and the largest sum of one month in the run.
+    are the smallest and the largest sum of one month in the run. Most items are paid for in too few months
+    to have a run, so these are left out before runs are summed.
     """
-    paid = with_row_total(ledger).where("total > 0 AND description IS NOT NULL")
-    typed = paid.groupBy(*keys, "description", LF.month_start(F.col("expense_date")).alias("month")).agg(
+    paid = with_row_total(ledger).where("total > 0 AND description IS NOT NULL").withColumn("item", item_name(F.col("description")))
+    months = paid.where("item != ''").groupBy(*keys, "item", LF.month_start(F.col("expense_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("entries"), F.sum("total").alias("amount"))
-    months = typed.withColumn("item", item_name(F.col("description"))).where("item != ''").groupBy(*keys, "item", "month").agg(
-        F.sum("entries").alias("entries"), F.sum("amount").alias("amount"))
     # Months in a row differ from their rank by the same number.
     number = F.year("month") * 12 + F.month("month")
-    run = number - F.row_number().over(Window.partitionBy(*keys, "item").orderBy("month"))
-    runs = months.withColumn("run", run).groupBy(*keys, "item", "run").agg(
+    by_month = Window.partitionBy(*keys, "item").orderBy("month")
+    paid_months = F.count(F.lit(1)).over(by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = months.withColumns({"run": number - F.row_number().over(by_month), "paid_months": paid_months})
+    runs = numbered.where(F.col("paid_months") >= min_months).groupBy(*keys, "item", "run").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).cast("int").alias("months"),
         F.sum("entries").alias("entries"), LF.money(F.sum("amount")).alias("amount"),
         LF.money(F.min("amount")).alias("lowest_month"), LF.money(F.max("amount")).alias("highest_month"))

@@ -86,6 +86,16 @@ def test_typing_differences_do_not_split_items(spark):
     assert {row["item"]: row.entries for row in found} == {"café au lait": 3, "cafe au lait": 1, "office": 2, "": 2}
 
 
+def test_recurring_expenses_sum_runs_only_of_items_paid_for_in_enough_months(spark):
+    rows = [(1, f"2024-0{month}-01", "1", "Rent") for month in (1, 2, 3, 5)] + [(1, "2024-01-01", "1", "Gift"), (1, "2024-02-01", "1", "gift")]
+    found = habits.recurring_expenses(entries(spark, rows))
+    assert [(row["item"], row.months) for row in found.collect()] == [("rent", 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [word for line in plan for word in ("Aggregate", "Filter", "Window", "ArrowEvalPython") if line.lstrip(" :+-").startswith(word)]
+    assert steps[:4] == ["Filter", "Aggregate", "Filter", "Window"]  # from the last step to the first
+    assert steps.count("ArrowEvalPython") == 1  # each description is brought to one form once
+
+
 def settings(spark, account, budget):
     return spark.createDataFrame([(account, budget, 5, "Custom", None, None, dt.datetime(2024, 1, 1))], ACCOUNT_SETTINGS)
 
